@@ -37,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
     never fall back to a machine-local temporary folder: on a cluster that
     folder would not be visible to the other executors.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
