@@ -75,3 +75,8 @@ FROM work_customers GROUP BY updated_on
 DOCUMENT_IDS_SQL = """
 SELECT DISTINCT customer_id, reverse(customer_id) AS doc_id FROM work_customers
 """
+
+CUSTOMER_REPORT_JSON_SQL = f"""
+SELECT doc_id, name, customer_id, is_enabled, CAST(to_json(summary) AS VARCHAR) AS summary, updated_on
+FROM ({CUSTOMER_REPORT_SQL})
+"""

@@ -27,9 +27,9 @@ def _norm(v):
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple((k, _norm(x)) for k, x in v.asDict().items())
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, float):
@@ -52,16 +52,38 @@ def duck_rows(con, sql, columns):
     return out
 
 
-def assert_same_rows(df, con, sql, json_columns=()):
-    """Rows of the Spark DataFrame equal the rows of the SQL, in any order."""
+def parse_json_lines(text):
+    """Each newline-terminated line of the text parsed as JSON."""
+    if text is None:
+        return None
+    assert text.endswith("\n"), "every line ends in a newline"
+    return tuple(_norm(json.loads(line)) for line in text.split("\n")[:-1])
+
+
+def assert_same_rows(df, con, sql, json_columns=(), json_lines_columns=()):
+    """Rows of the Spark DataFrame equal the rows of the SQL, in any order.
+
+    ``json_columns`` compare as parsed JSON; ``json_lines_columns`` hold
+    newline-terminated JSON lines and compare line by line, parsed.
+    """
     cols = df.columns
     left = spark_rows(df, cols)
     right = duck_rows(con, sql, cols)
-    if json_columns:
-        idx = [cols.index(c) for c in json_columns]
+    if json_columns or json_lines_columns:
+        plain = {cols.index(c) for c in json_columns}
+        lines = {cols.index(c) for c in json_lines_columns}
+
+        def parse_value(i, x):
+            if x is None:
+                return None
+            if i in plain:
+                return _norm(json.loads(x))
+            if i in lines:
+                return parse_json_lines(x)
+            return x
 
         def parse(rows):
-            return [tuple(_norm(json.loads(x)) if i in idx and x is not None else x for i, x in enumerate(r)) for r in rows]
+            return [tuple(parse_value(i, x) for i, x in enumerate(r)) for r in rows]
 
         left, right = parse(left), parse(right)
     lc, rc = Counter(left), Counter(right)

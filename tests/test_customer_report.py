@@ -22,6 +22,7 @@ CASES = [
     (jobs.customer_day_repeats, ref.CUSTOMER_DAY_REPEATS_SQL),
     (jobs.day_key_audit, ref.DAY_KEY_AUDIT_SQL),
     (jobs.document_ids, ref.DOCUMENT_IDS_SQL),
+    (jobs.customer_report_json, ref.CUSTOMER_REPORT_JSON_SQL),
 ]
 
 
