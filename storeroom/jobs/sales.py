@@ -84,3 +84,8 @@ def stage_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 sale stage rows in a fixed order."""
     return plan.stage_sample(_sales(spark, data_dir), 20)
+
+
+def original_sale_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale followed back through its original-sale links to the first sale of its chain."""
+    return plan.original_sale_roots(_sales(spark, data_dir))

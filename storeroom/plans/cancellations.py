@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from storeroom.functions.dates import parse_sale_date
+from storeroom.operators.chains import follow_links
 from storeroom.operators.dedup import greatest_first, latest_per_key
 
 # Type codes that mark a sale as cancelled.  Compared exactly: case and
@@ -227,3 +228,20 @@ def stage_sample(sales: DataFrame, n: int = 20) -> DataFrame:
         "sale_id", "sale_date", "original_sale_id", "type_code", "remark", "client_id", "loaded_at",
     )]
     return sales.select(*SALE_COLUMNS).orderBy(*order).limit(n)
+
+
+def original_sale_roots(sales: DataFrame) -> DataFrame:
+    """Each sale's chain of ``original_sale_id`` links followed back to its first sale.
+
+    Links come from the latest versions: a sale points to its original when
+    that id is set, is not the sale itself, and is a staged sale.  ``hops``
+    counts links followed; a chain that loops gets a NULL root.
+    """
+    latest = latest_sales(sales).where(F.col("sale_id").isNotNull() & (F.col("sale_id") != F.lit("")))
+    nodes = latest.select(F.col("sale_id").alias("id"))
+    parent = F.col("original_sale_id")
+    links = latest.where(
+        parent.isNotNull() & (parent != F.lit("")) & (parent != F.col("sale_id"))
+    ).select(F.col("sale_id").alias("id"), parent.alias("parent"))
+    links = links.join(nodes.select(F.col("id").alias("parent")), "parent", "left_semi")
+    return follow_links(nodes, links).select(F.col("id").alias("sale_id"), "root", "hops")
