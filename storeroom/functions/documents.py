@@ -48,6 +48,13 @@ def enabled_flag(text: Column | str) -> Column:
     )
 
 
+def order_item_json(qtd: Column | str = "qtd", product: Column | str = "product") -> Column:
+    """One counted line as ``{"qtd": n, "products": "p"}``; a NULL product gives NULL."""
+    q = F.col(qtd) if isinstance(qtd, str) else qtd
+    p = F.col(product) if isinstance(product, str) else product
+    return F.when(p.isNotNull(), F.to_json(F.struct(q.alias(ITEM_QTD), p.alias(ITEM_PRODUCTS))))
+
+
 def empty_summary() -> Column:
     return F.array().cast(SUMMARY_TYPE)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storeroom.functions.documents import order_item_json as item_json
 from storeroom.jobs.defaults import AS_OF, RUN_DATE
 from storeroom.plans import customer_report as plan
 from storeroom.sources.tables import read_table
@@ -72,3 +73,9 @@ def day_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.day_key_audit(
         {"work_orders": _orders(spark, data_dir), "work_customers": _customers(spark, data_dir)}
     )
+
+
+def order_item_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each counted inactive line of the run date rendered as a summary item in JSON."""
+    counts = plan.order_line_counts(_orders(spark, data_dir), RUN_DATE)
+    return counts.withColumn("item", item_json("qtd", "product"))

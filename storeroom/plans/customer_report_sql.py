@@ -80,3 +80,9 @@ CUSTOMER_REPORT_JSON_SQL = f"""
 SELECT doc_id, name, customer_id, is_enabled, CAST(to_json(summary) AS VARCHAR) AS summary, updated_on
 FROM ({CUSTOMER_REPORT_SQL})
 """
+
+ORDER_ITEM_JSON_SQL = f"""
+SELECT customer_id, order_id, product, qtd,
+       CASE WHEN product IS NOT NULL THEN CAST(json_object('qtd', qtd, 'products', product) AS VARCHAR) END AS item
+FROM ({ORDER_LINE_COUNTS_SQL})
+"""

@@ -236,10 +236,21 @@ def index_change_set(report: DataFrame, index: DataFrame) -> DataFrame:
     return decided.unionByName(rejected.select("doc_id", F.lit("reject").alias("change")))
 
 
+def keep_ids(df: DataFrame, key: str, ids: DataFrame, reversed_ids: bool = False) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is one of the ``doc_id`` values of ``ids``; no ids give no rows.
+
+    With ``reversed_ids`` the ids are document ids and ``key`` holds the
+    un-reversed value, so ``key`` is compared with each id reversed.  A
+    semi-join keeps the plan the same size however many ids there are.
+    """
+    wanted = reversed_doc_id("doc_id") if reversed_ids else F.col("doc_id")
+    keys = ids.select(wanted.alias("__id"))
+    return df.join(keys, F.col(key).cast("string") == F.col("__id"), "left_semi")
+
+
 def documents_to_insert(report: DataFrame, missing_ids: DataFrame) -> DataFrame:
     """Report rows whose customer id is a missing document id reversed; no ids give no rows."""
-    keys = missing_ids.select(reversed_doc_id("doc_id").alias("customer_id"))
-    return report.join(keys, "customer_id", "left_semi").select(*report.columns)
+    return keep_ids(report, "customer_id", missing_ids, reversed_ids=True)
 
 
 def pending_actions(actions: DataFrame, sent: DataFrame) -> DataFrame:

@@ -83,3 +83,18 @@ def test_reversed_ids_keep_leading_zeros(spark):
     customers = spark.createDataFrame([("120", "a", "true", "d"), ("500", "b", "true", "d")], CUSTOMERS)
     ids = {r.customer_id: r.doc_id for r in plan.document_ids(customers).collect()}
     assert ids == {"120": "021", "500": "005"}
+
+
+def test_order_item_json_matches_sql(spark, sf_dir, duck):
+    assert_same_rows(jobs.order_item_json(spark, sf_dir), duck, ref.ORDER_ITEM_JSON_SQL, json_columns=("item",)) > 0
+
+
+def test_file_inventory_lists_without_reading_content(spark, tmp_path):
+    from storeroom.sources.files import list_files
+
+    (tmp_path / "a.csv").write_text("1,2\n")
+    (tmp_path / "b.txt").write_text("x")
+    (tmp_path / "c.csv").write_text("")  # zero-byte files are not listed by the source
+    rows = list_files(spark, str(tmp_path), "*.csv").collect()
+    assert [(r.path.rsplit("/", 1)[-1], r.size_bytes) for r in rows] == [("a.csv", 4)]
+    assert "content" not in list_files(spark, str(tmp_path)).columns
