@@ -17,11 +17,11 @@ def nest_distinct(
 ) -> DataFrame:
     """Per ``keys``: the sorted set of (qtd, item) pairs with a non-NULL item.
 
-    Equal pairs collapse first in a map-side combined aggregation, so the
-    collecting step only sees each distinct pair once; a group whose items are
-    all NULL keeps its row with an empty array.  The array is the document's
-    content, so its size is the number of distinct pairs of one key.
+    ``collect_set`` aggregates partially on each map task, so equal pairs
+    collapse before the shuffle on ``keys`` and only one exchange is needed
+    after the counting step.  A group whose items are all NULL keeps its row
+    with an empty array.  The array is the document's content, so its size
+    is the number of distinct pairs of one key.
     """
-    pairs = df.select(*keys, qtd, item).distinct()
     element = F.when(F.col(item).isNotNull(), F.struct(F.col(qtd).alias("qtd"), F.col(item).alias("products")))
-    return pairs.groupBy(*keys).agg(F.array_sort(F.collect_list(element)).alias(name))
+    return df.groupBy(*keys).agg(F.array_sort(F.collect_set(element)).alias(name))
