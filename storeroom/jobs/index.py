@@ -14,7 +14,7 @@ from storeroom.jobs.defaults import DOC_TYPE, MAX_ACTIONS, RETRY_ROUNDS
 from storeroom.plans import index_load as plan
 from storeroom.functions.documents import action_header, update_body
 from storeroom.plans.customer_report import report_documents
-from storeroom.session import new_run_folder
+from storeroom.session import materialize, new_run_folder
 from storeroom.sources.bulk import NdjsonFileTransport, batch_actions, deliver
 from storeroom.sources.catalog import publish_version
 from storeroom.sources.tables import read_table
@@ -121,16 +121,16 @@ def customer_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_index_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-pass load against the current index, delivered as NDJSON bulk files.
 
-    Documents are built once and checkpointed, so both passes read the same
-    rows.  Receipts come from the index's state (a doc id absent from the
+    Documents are built once and written to the shared folder, so both
+    passes read the same rows.  Receipts come from the index's state (a doc id absent from the
     index is missing) and are written beside the delivered files.
     """
     folder = new_run_folder(spark, "customer-load")
     accepted, _ = plan.split_conflicts(customers.report(spark, data_dir))
-    documents = report_documents(accepted).checkpoint()
+    documents = materialize(report_documents(accepted), "load-documents")
     receipts_for = plan.index_table_receipts(_index(spark, data_dir), DOC_TYPE)
     actions, receipts = plan.two_pass_load(documents, receipts_for)
-    actions = actions.checkpoint()
+    actions = materialize(actions, "load-actions")
     for kind in ("update", "index"):
         lines = actions.where(F.col("action") == F.lit(kind)).select(
             "doc_id", F.concat(action_header(kind), F.lit("\n"), F.col("payload"), F.lit("\n")).alias("text")
@@ -161,7 +161,7 @@ def bulk_export_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", action_header("update").alias("header"), update_body(F.col("doc")).alias("body")
     )
     lines = actions.withColumn("text", F.concat("header", F.lit("\n"), "body", F.lit("\n")))
-    batched = batch_actions(lines, MAX_ACTIONS, order_by=("doc_id", "text")).checkpoint()
+    batched = materialize(batch_actions(lines, MAX_ACTIONS, order_by=("doc_id", "text")), "export-batches")
     deliver(batched, NdjsonFileTransport(f"{folder}/files"), f"{folder}/deliveries", text="text")
     return batched.select("doc_id", "batch_id", "header", "body")
 
@@ -170,6 +170,6 @@ def full_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole index as whole-document actions, written as NDJSON files of at most 500."""
     folder = new_run_folder(spark, "index-export")
     actions = plan.full_index_export(_index(spark, data_dir))
-    batched = batch_actions(actions, MAX_ACTIONS).checkpoint()
+    batched = materialize(batch_actions(actions, MAX_ACTIONS), "index-export-batches")
     deliver(batched, NdjsonFileTransport(f"{folder}/files"), f"{folder}/deliveries")
     return batched.select("doc_id", "action")

@@ -1,16 +1,19 @@
 """Following parent links to the root of each chain, in O(log n) distributed rounds.
 
-Each node has at most one parent.  Pointer doubling replaces every node's
-pointer by its pointer's pointer and adds the two hop counts, so after k
-rounds each node has looked 2^k links ahead; a chain of any length is
-resolved in about log2(n) joins.  Nodes whose pointer still moves once it
-has looked further ahead than there are nodes are on, or lead into, a cycle.
+Each node has at most one parent.  Pointer doubling replaces every linked
+node's pointer by its pointer's pointer and adds the two hop counts, so
+after k rounds each node has looked 2^k links ahead; a chain of any length
+is resolved in about log2(n) joins.  Only linked nodes take part: a pointer
+that reaches a node without a parent has found its root and stops moving.
+Pointers that still move once they have looked further ahead than there are
+linked nodes are on, or lead into, a cycle.
 
 For those, the cycle members are exactly the nodes reached after that many
 steps; a second doubling labels each cycle by its smallest member (giving
 the cycle's length as a count) and measures each tail node's distance to
-its cycle.  Every round is a join on the node id, checkpointed so the
-lineage stays short, and no step gathers a chain in one task.
+its cycle.  Every round is a join on the node id whose result is written to
+the shared folder, so the lineage stays one round long, and no step gathers
+a chain in one task.
 """
 
 from __future__ import annotations
@@ -19,29 +22,31 @@ import math
 
 from pyspark.sql import DataFrame, functions as F
 
+from storeroom.session import materialize
+
 
 def _rounds_needed(nodes: int) -> int:
-    return max(1, math.ceil(math.log2(max(nodes, 2)))) + 1
+    return max(1, math.ceil(math.log2(max(nodes, 2)))) + 2
 
 
-def _jump_until_terminal(pointers: DataFrame, max_rounds: int) -> DataFrame:
-    """Pointer doubling over ``(id, ptr, hops)``; terminal nodes point to themselves with 0 hops.
+def _jump(active: DataFrame, max_rounds: int) -> DataFrame:
+    """Pointer doubling over ``(id, ptr, hops)``.
 
-    Returns the table after ``max_rounds`` rounds, stopping early when no
-    pointer moves.
+    A pointer whose target is not in ``active`` has arrived and keeps its
+    value.  Stops early once no pointer moves.
     """
-    current = pointers
+    current = active
     for _ in range(max_rounds):
         target = current.select(
             F.col("id").alias("t_id"), F.col("ptr").alias("t_ptr"), F.col("hops").alias("t_hops")
         )
-        step = current.join(target, current["ptr"] == target["t_id"], "inner").select(
+        step = current.join(target, current["ptr"] == target["t_id"], "left").select(
             "id",
-            F.col("t_ptr").alias("ptr"),
-            (F.col("hops") + F.col("t_hops")).alias("hops"),
-            (F.col("t_ptr") != F.col("ptr")).alias("moved"),
+            F.coalesce(F.col("t_ptr"), F.col("ptr")).alias("ptr"),
+            (F.col("hops") + F.coalesce(F.col("t_hops"), F.lit(0))).alias("hops"),
+            F.col("t_id").isNotNull().alias("moved"),
         )
-        step = step.checkpoint()
+        step = materialize(step, "chain-round")
         current = step.select("id", "ptr", "hops")
         if step.where("moved").limit(1).count() == 0:
             break
@@ -57,44 +62,45 @@ def follow_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
     returns to a node already visited gets a NULL root, and ``hops`` is the
     number of distinct nodes on its path minus one.
     """
-    n = nodes.count()
-    rounds = _rounds_needed(n)
-    start = nodes.join(links, "id", "left").select(
-        "id",
-        F.coalesce(F.col("parent"), F.col("id")).alias("ptr"),
-        F.when(F.col("parent").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("hops"),
-    ).checkpoint()
-    # One more round than a chain of n nodes needs: whatever still moves is cyclic.
-    jumped = _jump_until_terminal(start, rounds + 1)
-    terminal = start.where(F.col("ptr") == F.col("id")).select(F.col("id").alias("ptr"))
-    resolved = jumped.join(terminal, "ptr", "left_semi").select("id", F.col("ptr").alias("root"), "hops")
-    cyclic = jumped.join(terminal, "ptr", "left_anti").select("id", "ptr").checkpoint()
+    start = materialize(links.select("id", F.col("parent").alias("ptr"), F.lit(1).cast("long").alias("hops")), "chain-links")
+    linked = start.count()
+    rounds = _rounds_needed(linked)
+    roots = nodes.join(start.select("id"), "id", "left_anti").select(
+        "id", F.col("id").alias("root"), F.lit(0).cast("long").alias("hops")
+    )
+    jumped = _jump(start, rounds)
+    moving = start.select(F.col("id").alias("ptr"))
+    arrived = jumped.join(moving, "ptr", "left_anti").select("id", F.col("ptr").alias("root"), "hops")
+    resolved = roots.unionByName(arrived)
+    cyclic = jumped.join(moving, "ptr", "left_semi").select("id", "ptr")
     if cyclic.limit(1).count() == 0:
         return resolved.select("id", "root", F.col("hops").cast("int").alias("hops"))
 
-    # Nodes reached after more steps than there are nodes lie on the cycles.
-    members = cyclic.select(F.col("ptr").alias("id")).distinct().checkpoint()
+    # After more steps than there are linked nodes, every pointer is on a cycle.
+    cyclic = materialize(cyclic, "chain-cyclic")
+    members = materialize(cyclic.select(F.col("ptr").alias("id")).distinct(), "chain-members")
     parent = start.select("id", F.col("ptr").alias("parent"))
     on_cycle = members.join(parent, "id", "inner")
     # Label each cycle by its smallest member: min over 2^k consecutive members.
     labels = on_cycle.select("id", F.col("parent").alias("ptr"), F.least("id", "parent").alias("label"))
-    for _ in range(rounds):
+    for _ in range(_rounds_needed(members.count())):
         t = labels.select(F.col("id").alias("t_id"), F.col("ptr").alias("t_ptr"), F.col("label").alias("t_label"))
-        labels = labels.join(t, labels["ptr"] == t["t_id"], "inner").select(
-            "id", F.col("t_ptr").alias("ptr"), F.least("label", "t_label").alias("label")
-        ).checkpoint()
+        labels = materialize(
+            labels.join(t, labels["ptr"] == t["t_id"], "inner").select(
+                "id", F.col("t_ptr").alias("ptr"), F.least("label", "t_label").alias("label")
+            ),
+            "chain-labels",
+        )
     lengths = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cycle_length"))
     member_length = labels.join(lengths, "label").select(F.col("id").alias("entry"), "cycle_length")
 
-    # Tail nodes walk to their cycle: make members terminal and double again.
-    tail_start = cyclic.select("id").join(parent, "id", "inner").join(
-        members.withColumn("is_member", F.lit(True)), "id", "left"
-    ).select(
-        "id",
-        F.when(F.col("is_member"), F.col("id")).otherwise(F.col("parent")).alias("ptr"),
-        F.when(F.col("is_member"), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("hops"),
-    ).checkpoint()
-    to_cycle = _jump_until_terminal(tail_start, rounds + 1)
+    # Tail nodes walk to their cycle, whose members now count as arrived.
+    tails = cyclic.select("id").join(members, "id", "left_anti").join(parent, "id", "inner").select(
+        "id", F.col("parent").alias("ptr"), F.lit(1).cast("long").alias("hops")
+    )
+    to_cycle = _jump(tails, rounds).unionByName(
+        members.select("id", F.col("id").alias("ptr"), F.lit(0).cast("long").alias("hops"))
+    )
     looped = to_cycle.join(member_length, to_cycle["ptr"] == member_length["entry"], "inner").select(
         "id", F.lit(None).cast("string").alias("root"), (F.col("hops") + F.col("cycle_length") - 1).alias("hops")
     )

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from storeroom.functions.dates import parse_sale_date
 from storeroom.operators.chains import follow_links
 from storeroom.operators.dedup import greatest_first, latest_per_key
+from storeroom.session import materialize
 
 # Type codes that mark a sale as cancelled.  Compared exactly: case and
 # surrounding spaces count.
@@ -237,7 +238,12 @@ def original_sale_roots(sales: DataFrame) -> DataFrame:
     that id is set, is not the sale itself, and is a staged sale.  ``hops``
     counts links followed; a chain that loops gets a NULL root.
     """
-    latest = latest_sales(sales).where(F.col("sale_id").isNotNull() & (F.col("sale_id") != F.lit("")))
+    latest = materialize(
+        latest_sales(sales)
+        .where(F.col("sale_id").isNotNull() & (F.col("sale_id") != F.lit("")))
+        .select("sale_id", "original_sale_id"),
+        "sale-links",
+    )
     nodes = latest.select(F.col("sale_id").alias("id"))
     parent = F.col("original_sale_id")
     links = latest.where(

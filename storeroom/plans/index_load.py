@@ -25,6 +25,7 @@ from storeroom.functions.documents import (
 )
 from storeroom.functions.receipts import DOCUMENT_MISSING, RECEIPT_COLUMNS, bracketed_ids, parse_receipts, parsed_items
 from storeroom.operators.dedup import greatest_first, latest_per_key
+from storeroom.sources.bulk import batch_actions, deliver
 
 DOCUMENT_FIELDS = ("name", "customer_id", "is_enabled", "summary", "updated_on")
 ACKNOWLEDGED = (200, 201)
@@ -285,6 +286,30 @@ def index_table_receipts(index: DataFrame, doc_type: str) -> ReceiptSource:
     return receipts
 
 
+def transport_receipts(transport, log_root: str, max_items: int) -> ReceiptSource:
+    """Receipts from really delivering the actions through ``transport``.
+
+    Actions are cut into batches of at most ``max_items``, each batch is
+    sent by an executor, the delivery log (with each response body) is
+    written once under ``log_root``, and the bodies are parsed into one
+    receipt per item.  Batch ids stand in for request ids.
+    """
+    passes = {"n": 0}
+
+    def receipts(actions: DataFrame) -> DataFrame:
+        passes["n"] += 1
+        header = F.to_json(F.create_map(F.col("action"), F.struct(F.col("doc_id").alias("_id"))))
+        lines = actions.select("doc_id", F.concat(header, F.lit("\n"), F.col("payload"), F.lit("\n")).alias("text"))
+        batched = batch_actions(lines, max_items, order_by=("doc_id", "text"))
+        log = deliver(batched, transport, f"{log_root}/pass-{passes['n']}", text="text")
+        responses = log.select(
+            F.col("batch_id").alias("request_id"), F.current_timestamp().alias("sent_at"), F.col("response").alias("body")
+        )
+        return parse_receipts(responses).select("doc_id", "action", "status", "error_type", "reason")
+
+    return receipts
+
+
 def two_pass_load(documents: DataFrame, receipts_for: ReceiptSource) -> tuple[DataFrame, DataFrame]:
     """``(actions, receipts)`` of the two-pass load over ``(doc_id, doc)`` rows.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  UTC keeps rendered timestamps stable; the
 # date logic itself never depends on the session zone (see functions.dates).
@@ -48,3 +48,14 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the shared folder for one run of one job."""
     return f"{shared_folder(spark)}/storeroom/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh Parquet folder under the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan
+    only once; executors lost later re-read the files instead of recomputing.
+    """
+    path = new_run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -49,6 +49,35 @@ class NdjsonFileTransport:
         return f"{self.folder}/batch-{batch_id:016d}.ndjson", None
 
 
+class HttpBulkTransport:
+    """Posts each batch to ``<base_url>/<index>[/<type>]/_bulk`` and returns the response body.
+
+    ``opener`` defaults to ``urllib.request.urlopen``; pass another callable
+    taking ``(request, timeout)`` to add authentication or a custom client.
+    A failed request raises, so the task is retried and the run fails if the
+    retries run out; delivery is at-least-once, and the index applies the
+    same action with the same id idempotently.
+    """
+
+    def __init__(self, base_url: str, index: str, doc_type: str | None = None, timeout: float = 240.0, opener=None):
+        path = f"{index}/{doc_type}/_bulk" if doc_type else f"{index}/_bulk"
+        self.url = f"{base_url.rstrip('/')}/{path}"
+        self.timeout = timeout
+        self.opener = opener
+
+    def __call__(self, batch_id: int, text: str) -> tuple[str, str | None]:
+        import urllib.request
+
+        request = urllib.request.Request(
+            self.url, data=text.encode("utf-8"), method="POST",
+            headers={"Content-Type": "application/x-ndjson"},
+        )
+        open_url = self.opener or urllib.request.urlopen
+        with open_url(request, timeout=self.timeout) as response:
+            body = response.read().decode("utf-8")
+        return self.url, body
+
+
 def batch_actions(actions: DataFrame, max_items: int, key: str = "doc_id", order_by: tuple[str, ...] = ("doc_id", "action")) -> DataFrame:
     """Assign batch ids of at most ``max_items`` actions, sized from the action count."""
     buckets = bucket_count(actions.count(), max_items)

@@ -115,3 +115,45 @@ def test_supplied_null_overwrites(spark):
     changes = spark.createDataFrame([("k", None), ("n", "new")], "doc_id string, name string")
     out = sorted(plan.upsert(target, changes, "doc_id", ["name"]).collect())
     assert [tuple(r) for r in out] == [("k", None, "seg"), ("n", "new", None)]
+
+
+def test_two_pass_load_over_a_bulk_transport(spark, tmp_path):
+    from storeroom.sources.bulk import HttpBulkTransport
+
+    def fake_open(request, timeout):
+        # Made-up index for the test: it holds every document except ids ending in "1".
+        import io
+        import json as js
+
+        lines = request.data.decode("utf-8").splitlines()
+        items = []
+        for header in lines[0::2]:
+            action, meta = next(iter(js.loads(header).items()))
+            missing = action == "update" and meta["_id"].endswith("1")
+            outcome = {"_id": meta["_id"], "status": 404 if missing else (201 if action == "index" else 200)}
+            if missing:
+                outcome["error"] = {"type": "document_missing_exception", "reason": "document missing"}
+            items.append({action: outcome})
+        body = js.dumps({"took": 1, "errors": True, "items": items}).encode("utf-8")
+
+        class Response(io.BytesIO):
+            def __enter__(self):
+                return self
+
+            def __exit__(self, *exc):
+                return False
+
+        return Response(body)
+
+    report = spark.createDataFrame(
+        [(f"{i}", "n", str(i), True, [], "20240201") for i in range(1, 30)],
+        "doc_id string, name string, customer_id string, is_enabled boolean, "
+        "summary array<struct<qtd:bigint,products:string>>, updated_on string",
+    )
+    transport = HttpBulkTransport("http://index.invalid:9200", "customers", "customer", opener=fake_open)
+    receipts_for = plan.transport_receipts(transport, str(tmp_path / "log"), max_items=7)
+    actions, receipts = plan.two_pass_load(report_documents(report), receipts_for)
+    inserted = sorted(r.doc_id for r in actions.where("action = 'index'").collect())
+    assert inserted == sorted(str(i) for i in range(1, 30) if str(i).endswith("1"))
+    statuses = sorted((r.action, r.status) for r in receipts.collect())
+    assert statuses.count(("index", 201)) == len(inserted) and len(statuses) == 29 + len(inserted)
