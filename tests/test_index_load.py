@@ -157,3 +157,31 @@ def test_two_pass_load_over_a_bulk_transport(spark, tmp_path):
     assert inserted == sorted(str(i) for i in range(1, 30) if str(i).endswith("1"))
     statuses = sorted((r.action, r.status) for r in receipts.collect())
     assert statuses.count(("index", 201)) == len(inserted) and len(statuses) == 29 + len(inserted)
+
+
+def test_retry_rounds_against_a_walk(spark):
+    import datetime as dt
+
+    t = dt.datetime(2024, 1, 10)
+    # Made-up receipts for the test: (doc_id, minutes after t, request, item, status, error type).
+    raw = [
+        ("a", 0, 1, 0, 429, None), ("a", 5, 2, 0, 200, None),
+        ("b", 0, 1, 1, 404, "document_missing_exception"), ("b", 5, 2, 1, 201, None),
+        ("c", 0, 1, 2, 400, "mapper_parsing_exception"),
+        ("d", 0, 1, 3, 429, None), ("d", 1, 2, 3, 429, None), ("d", 2, 3, 3, 429, None),
+        ("e", 0, 1, 4, 429, None),
+        ("f", 0, 1, 5, 409, "version_conflict_engine_exception"),
+    ]
+    rows = [(d, t + dt.timedelta(minutes=m), r, i, s, e) for d, m, r, i, s, e in raw]
+    receipts = spark.createDataFrame(
+        rows, "doc_id string, sent_at timestamp, request_id bigint, item_no int, status int, error_type string"
+    )
+    got = {r.doc_id: (r.rounds, r.accepted_round, r.last_status, r.outcome) for r in plan.retry_rounds(receipts, 3).collect()}
+    assert got == {
+        "a": (2, 2, 200, "accepted"),
+        "b": (2, 2, 201, "accepted"),
+        "c": (1, None, 400, "failed"),
+        "d": (3, None, 429, "exhausted"),
+        "e": (1, None, 429, "pending"),
+        "f": (1, None, 409, "failed"),
+    }
