@@ -29,10 +29,6 @@ PLACEHOLDER_SALE_DATE = "00.00.0000"
 
 SALE_COLUMNS = ("sale_id", "client_id", "original_sale_id", "type_code", "sale_date", "remark", "loaded_at")
 PRODUCT_COLUMNS = ("sale_id", "product_id", "barcode", "model", "load_date")
-SNAPSHOT_COLUMNS = (
-    "cancelled_sale_id", "original_sale_id", "cancelled_on", "reason",
-    "product_id", "barcode", "model", "flag", "run_date",
-)
 
 # After the sale date, versions are ranked by these columns, greatest first.
 SALE_TIE_BREAK = ("original_sale_id", "remark", "type_code", "client_id", "loaded_at")

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
-from storeroom.functions.dates import DAY_KEY_FORMAT, day_key, local_date, parse_day_key, retention_cutoff
+from storeroom.functions.dates import day_key, is_expired, local_date, parse_day_key
 from storeroom.operators.ranking import rank_by_day
 
 CSV_SUFFIX = ".csv"
@@ -38,9 +38,10 @@ def landing_csv_files(listing: DataFrame) -> DataFrame:
 
 def archive_candidates(listing: DataFrame, as_of: str | dt.date, archive_days: int, backup_root: str) -> DataFrame:
     """CSV files whose business day is strictly before the cutoff, with their target folder."""
-    cutoff = retention_cutoff(as_of, archive_days)
     files = landing_csv_files(listing)
-    aged = files.where(local_date("modified_at") < F.lit(cutoff)).withColumn("day_key", day_key("modified_at"))
+    aged = files.where(is_expired(local_date("modified_at"), as_of, archive_days)).withColumn(
+        "day_key", day_key("modified_at")
+    )
     root = backup_root.rstrip("/")
     return aged.withColumn("target", F.concat(F.lit(root + "/"), F.col("day_key")))
 
@@ -62,11 +63,10 @@ def expired_backups(folders: DataFrame, as_of: str | dt.date, purge_days: int) -
 
     Other names (``misc``, ``2023-10-05``, ``20231301``) are skipped.
     """
-    cutoff = retention_cutoff(as_of, purge_days)
     segment = F.substring_index(F.col("path"), "/", -1)
     day = parse_day_key(segment)
     return folders.select("path", segment.alias("day_key"), day.alias("__day")).where(
-        F.col("__day").isNotNull() & (F.col("__day") < F.lit(cutoff))
+        F.col("__day").isNotNull() & is_expired("__day", as_of, purge_days)
     ).select("path", "day_key")
 
 
@@ -183,16 +183,3 @@ def apply_plan(plan: DataFrame, status_path: str) -> DataFrame:
         raise RuntimeError(f"retention run failed for some paths: {details}")
     return log
 
-
-__all__ = [
-    "DAY_KEY_FORMAT",
-    "apply_plan",
-    "archive_plan",
-    "backup_folders_needed",
-    "landing_csv_files",
-    "landing_volume_daily",
-    "purge_plan",
-    "purge_schedule",
-    "retention_plan",
-    "run_day_keys",
-]
