@@ -160,7 +160,7 @@ def bulk_export_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     actions = report_documents(accepted).select(
         "doc_id", action_header("update").alias("header"), update_body(F.col("doc")).alias("body")
     )
-    lines = actions.withColumn("text", F.concat("header", F.lit("\n"), "body", F.lit("\n")))
+    lines = materialize(actions.withColumn("text", F.concat("header", F.lit("\n"), "body", F.lit("\n"))), "export-lines")
     batched = materialize(batch_actions(lines, MAX_ACTIONS, order_by=("doc_id", "text")), "export-batches")
     deliver(batched, NdjsonFileTransport(f"{folder}/files"), f"{folder}/deliveries", text="text")
     return batched.select("doc_id", "batch_id", "header", "body")

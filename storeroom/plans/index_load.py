@@ -214,27 +214,43 @@ def upsert(target: DataFrame, changes: DataFrame, key: str, fields: Sequence[str
             for c in target.columns
         ]
     )
-    new_rows = changes.join(target.select(key), key, "left_anti")
+    new_rows = changes.join(_present_keys(target, changes, key), key, "left_anti")
     inserted = new_rows.select(
         *[F.col(c) if (c == key or c in fields) else F.lit(None).cast(target.schema[c].dataType).alias(c) for c in target.columns]
     )
     return updated.unionByName(inserted)
 
 
+def _present_keys(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Keys of ``changes`` that ``target`` holds.
+
+    The big target is the streamed side of a semi-join against the small
+    key set, so the planner can broadcast the day's keys instead of hashing
+    or shuffling every key of the target.
+    """
+    return target.select(key).join(changes.select(key), key, "left_semi")
+
+
 def index_change_set(report: DataFrame, index: DataFrame) -> DataFrame:
-    """What the load would do to each doc id: insert, update, same or reject."""
+    """What the load would do to each doc id: insert, update, same or reject.
+
+    The index is only ever the streamed side: matched documents come from an
+    inner join with the day's documents, and the inserts are the day's ids
+    minus the matched ones.
+    """
     accepted, rejected = split_conflicts(report)
-    current = index.select("doc_id", *[F.col(f).alias(f"__cur_{f}") for f in DOCUMENT_FIELDS], F.lit(True).alias("__present"))
-    joined = accepted.join(current, "doc_id", "left")
+    current = index.select("doc_id", *[F.col(f).alias(f"__cur_{f}") for f in DOCUMENT_FIELDS])
+    matched = current.join(accepted, "doc_id", "inner")
     equal = None
     for f in DOCUMENT_FIELDS:
         cond = F.col(f).eqNullSafe(F.col(f"__cur_{f}"))
         equal = cond if equal is None else equal & cond
-    change = (
-        F.when(F.col("__present").isNull(), F.lit("insert")).when(equal, F.lit("same")).otherwise(F.lit("update"))
+    compared = matched.select("doc_id", F.when(equal, F.lit("same")).otherwise(F.lit("update")).alias("change"))
+    inserts = accepted.join(matched.select("doc_id"), "doc_id", "left_anti").select(
+        "doc_id", F.lit("insert").alias("change")
     )
-    decided = joined.select("doc_id", change.alias("change"))
-    return decided.unionByName(rejected.select("doc_id", F.lit("reject").alias("change")))
+    rejects = rejected.select("doc_id", F.lit("reject").alias("change"))
+    return compared.unionByName(inserts).unionByName(rejects)
 
 
 def keep_ids(df: DataFrame, key: str, ids: DataFrame, reversed_ids: bool = False) -> DataFrame:

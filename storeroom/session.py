@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,15 +34,20 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for job output and lineage cuts.
 
-    This is the folder the cluster names in ``spark.checkpoint.dir``.  Jobs
-    never fall back to a machine-local temporary folder: on a cluster that
-    folder would not be visible to the other executors.
+    This is the folder the cluster names in ``spark.checkpoint.dir``.  On a
+    cluster, jobs never fall back to a machine-local temporary folder, which
+    the other executors could not see; only a ``local`` session without the
+    setting gets a fresh folder of its own.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        # A local session runs on one machine, so a fresh local folder is shared by all its tasks.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="storeroom-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 
