@@ -286,9 +286,8 @@ def index_table_receipts(index: DataFrame, doc_type: str) -> ReceiptSource:
     Updates of absent ids fail with a missing-document error; other updates
     succeed (200); whole-document writes create or replace (201).
     """
-    present = index.select("doc_id", F.lit(True).alias("__present"))
-
     def receipts(actions: DataFrame) -> DataFrame:
+        present = _present_keys(index, actions, "doc_id").withColumn("__present", F.lit(True))
         joined = actions.select("doc_id", "action").join(present, "doc_id", "left")
         missing = (F.col("action") == F.lit("update")) & F.col("__present").isNull()
         return joined.select(

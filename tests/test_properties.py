@@ -44,3 +44,29 @@ def test_deduplication_windows_are_partitioned_and_limited_before_the_shuffle(sp
     plan = _plan(sales.latest_sales(spark, sf_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan
     assert "SinglePartition" not in plan
+
+
+SALES = "sale_id string, client_id string, original_sale_id string, type_code string, sale_date string, remark string, loaded_at timestamp"
+SMALL_TEXT = st.one_of(st.none(), st.sampled_from(["", "1", "2", "a", "00.00.0000", "31.01.2024", "01.02.2024"]))
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(st.tuples(SMALL_TEXT, SMALL_TEXT, SMALL_TEXT, SMALL_TEXT, SMALL_TEXT, SMALL_TEXT), min_size=1, max_size=25),
+    st.randoms(use_true_random=False),
+)
+def test_latest_sales_ignore_input_order(spark, rows, rnd):
+    import datetime as dt
+
+    from storeroom.plans.cancellations import latest_sales
+
+    data = [(*r, dt.datetime(2024, 1, 1)) for r in rows]
+    shuffled = list(data)
+    rnd.shuffle(shuffled)
+    a = latest_sales(spark.createDataFrame(data, SALES)).collect()
+    b = latest_sales(spark.createDataFrame(shuffled, SALES).repartition(3)).collect()
+    def key(row):
+        return tuple((v is None, "" if v is None else str(v)) for v in row)
+
+    assert sorted(a, key=key) == sorted(b, key=key)
+    assert len(a) == len({r[0] for r in data})
