@@ -81,16 +81,16 @@ def drop_partitions(spark: SparkSession, table: str, partition_column: str, valu
         if f.name != partition_column
     )
     for value in values:
-        if value not in existing:
+        if value not in existing or value in dropped:
             continue
         spark.sql(
             f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION ({_quote(partition_column)} = {_literal(value)}) "
             f"SELECT {nothing} WHERE false"
         )
-        spark.sql(
-            f"ALTER TABLE {_quote(table)} DROP IF EXISTS PARTITION ({_quote(partition_column)} = {_literal(value)})"
-        )
         dropped.append(value)
+    if dropped:
+        specs = ", ".join(f"PARTITION ({_quote(partition_column)} = {_literal(v)})" for v in dropped)
+        spark.sql(f"ALTER TABLE {_quote(table)} DROP IF EXISTS {specs}")
     return dropped
 
 
