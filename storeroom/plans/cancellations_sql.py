@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cancelled-orders plans.
+"""Expected results in SQL (DuckDB dialect) for the cancelled-orders plans.
 
 Each constant states, in plain SQL over the stage tables registered as
 views, what the matching DataFrame plan in ``cancellations`` returns.  The

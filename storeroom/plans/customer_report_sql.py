@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the customer report plans.
+"""Expected results in SQL (DuckDB dialect) for the customer report plans.
 
 Each constant states in plain SQL over the work tables what the matching
 DataFrame plan in ``customer_report`` returns; the tests compare the two.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the index-load plans.
+"""Expected results in SQL (DuckDB dialect) for the index-load plans.
 
 Each constant states in plain SQL over the raw tables what the matching
 DataFrame plan in ``index_load`` returns; the tests compare the two.  JSON

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the retention plans; the tests compare them.
+"""Expected results in SQL (DuckDB dialect) for the retention plans; the tests compare them.
 
 Parameters: as of 2024-02-01, archive after 10 days, purge after 180 days,
 at most 100 purges per run, backup root ``/lake/backup/study``.  The

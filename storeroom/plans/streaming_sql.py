@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final results of the streaming jobs.
+"""Expected results in SQL (DuckDB dialect) for the final results of the streaming jobs.
 
 A streaming job's result after all rows have arrived equals a batch query;
 these state it, and the tests compare the two.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the study migration plans; the tests compare them."""
+"""Expected results in SQL (DuckDB dialect) for the study migration plans; the tests compare them."""
 
 _QUANTITY = """CASE WHEN regexp_full_match(quantity, '\\s*-?[0-9]+\\s*')
                  THEN TRY_CAST(regexp_extract(quantity, '^\\s*(-?[0-9]+)\\s*$', 1) AS BIGINT) END"""

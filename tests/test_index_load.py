@@ -1,4 +1,4 @@
-"""Index-load plans against their reference SQL, plus delivery and load behaviour."""
+"""Index-load plans against their expected-results SQL, plus delivery and load behaviour."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,opts", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, job, sql, opts):
+def test_matches_sql(spark, sf_dir, duck, job, sql, opts):
     assert_same_rows(job(spark, sf_dir), duck, sql, **opts) > 0
 
 

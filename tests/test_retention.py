@@ -1,4 +1,4 @@
-"""Retention plans against their reference SQL, and applying a plan to real files."""
+"""Retention plans against their expected-results SQL, and applying a plan to real files."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
+def test_matches_sql(spark, sf_dir, duck, job, sql):
     assert_same_rows(job(spark, sf_dir), duck, sql) > 0
 
 

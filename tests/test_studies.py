@@ -1,4 +1,4 @@
-"""Study migration plans against their reference SQL, plus the alias switch."""
+"""Study migration plans against their expected-results SQL, plus the alias switch."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
+def test_matches_sql(spark, sf_dir, duck, job, sql):
     assert_same_rows(job(spark, sf_dir), duck, sql) > 0
 
 
