@@ -48,7 +48,7 @@ FROM ({BULK_RECEIPTS_SQL}) GROUP BY action, status, error_type
 """
 
 BULK_ERROR_RATES_DAILY_SQL = f"""
-SELECT strftime(sent_at - INTERVAL 3 HOUR, '%Y%m%d') AS day_key, count(*) AS items,
+SELECT strftime(timezone('UTC', sent_at) - INTERVAL 3 HOUR, '%Y%m%d') AS day_key, count(*) AS items,
        count(*) FILTER (WHERE status >= 300) AS errors,
        CAST(count(*) FILTER (WHERE status >= 300) AS DOUBLE) / count(*) AS error_rate
 FROM ({BULK_RECEIPTS_SQL}) GROUP BY 1

@@ -2,8 +2,9 @@
 
 Parameters: as of 2024-02-01, archive after 10 days, purge after 180 days,
 at most 100 purges per run, backup root ``/lake/backup/study``.  The
-session time zone is UTC, so ``ts - INTERVAL 3 HOUR`` gives the business
-day at UTC-03:00.
+instant is first read as UTC wall-clock time with ``timezone('UTC', ts)``, so
+``- INTERVAL 3 HOUR`` gives the business day at UTC-03:00 whatever the
+session's time zone.
 """
 
 LANDING_CSV_FILES_SQL = """
@@ -11,9 +12,9 @@ SELECT DISTINCT path, modified_at, size_bytes FROM landing_files WHERE suffix(pa
 """
 
 _CANDIDATES = f"""
-SELECT path, size_bytes, strftime(modified_at - INTERVAL 3 HOUR, '%Y%m%d') AS day_key
+SELECT path, size_bytes, strftime(timezone('UTC', modified_at) - INTERVAL 3 HOUR, '%Y%m%d') AS day_key
 FROM ({LANDING_CSV_FILES_SQL})
-WHERE CAST(modified_at - INTERVAL 3 HOUR AS DATE) < DATE '2024-02-01' - INTERVAL 10 DAY
+WHERE CAST(timezone('UTC', modified_at) - INTERVAL 3 HOUR AS DATE) < DATE '2024-02-01' - INTERVAL 10 DAY
 """
 
 ARCHIVE_PLAN_SQL = f"""
@@ -48,11 +49,11 @@ SELECT path, 'purge', CAST(NULL AS VARCHAR) FROM ({PURGE_PLAN_SQL})
 """
 
 RUN_DAY_KEYS_SQL = """
-SELECT DISTINCT path, modified_at, strftime(modified_at - INTERVAL 3 HOUR, '%Y%m%d') AS day_key FROM landing_files
+SELECT DISTINCT path, modified_at, strftime(timezone('UTC', modified_at) - INTERVAL 3 HOUR, '%Y%m%d') AS day_key FROM landing_files
 """
 
 LANDING_VOLUME_DAILY_SQL = """
-SELECT strftime(modified_at - INTERVAL 3 HOUR, '%Y%m%d') AS day_key, count(*) AS files,
+SELECT strftime(timezone('UTC', modified_at) - INTERVAL 3 HOUR, '%Y%m%d') AS day_key, count(*) AS files,
        CAST(sum(size_bytes) AS BIGINT) AS bytes, count(*) FILTER (WHERE suffix(path, '.csv')) AS csv_files
 FROM (SELECT DISTINCT * FROM landing_files) GROUP BY 1
 """

@@ -26,7 +26,7 @@ SELECT error_type, count(*) AS items, max(sent_at) AS last_sent_at FROM ({BULK_R
 """
 
 STREAM_LOAD_VOLUME_HOURLY_SQL = """
-SELECT date_trunc('hour', loaded_at) AS window_start, count(*) AS rows,
+SELECT to_timestamp(floor(epoch(loaded_at) / 3600) * 3600) AS window_start, count(*) AS rows,
        count(*) FILTER (WHERE type_code IN ('OP05', 'OP06', 'OP08')) AS cancellations
 FROM stage_sales GROUP BY 1
 """
