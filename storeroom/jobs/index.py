@@ -62,6 +62,11 @@ def bulk_error_rates_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.bulk_error_rates_daily(_receipts(spark, data_dir))
 
 
+def acknowledgement_latency_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per business day of first attempt: documents, acknowledged documents, slowest acknowledgement."""
+    return plan.acknowledgement_latency_daily(_receipts(spark, data_dir))
+
+
 def retry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents whose latest item was rejected for load."""
     return plan.retry_candidates(_receipts(spark, data_dir))

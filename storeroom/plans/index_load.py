@@ -119,6 +119,27 @@ def bulk_error_rates_daily(receipts: DataFrame) -> DataFrame:
     return daily.withColumn("error_rate", (F.col("errors") / F.col("items")).cast("double"))
 
 
+def acknowledgement_latency_daily(receipts: DataFrame) -> DataFrame:
+    """Per business day of a document's first attempt: documents, acknowledged ones, slowest acknowledgement.
+
+    A document's first attempt is its earliest receipt; its acknowledgement
+    is its earliest 200/201 receipt at or after that.  Latency is whole
+    seconds between the two.  One aggregation per document, then one per
+    day, both combining map-side.
+    """
+    acked = F.col("status").isin(list(ACKNOWLEDGED))
+    per_doc = receipts.groupBy("doc_id").agg(
+        F.min("sent_at").alias("first_attempt"),
+        F.min(F.when(acked, F.col("sent_at"))).alias("first_ack"),
+    )
+    latency = F.unix_seconds("first_ack") - F.unix_seconds("first_attempt")
+    return per_doc.groupBy(day_key("first_attempt").alias("day_key")).agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.count("first_ack").alias("acknowledged"),
+        F.max(latency).alias("max_latency_seconds"),
+    )
+
+
 def latest_receipt(receipts: DataFrame) -> DataFrame:
     """Each document's most recent receipt: greatest sent_at, request_id, item_no."""
     return latest_per_key(receipts, ["doc_id"], greatest_first("sent_at", "request_id", "item_no"))

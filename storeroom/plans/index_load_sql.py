@@ -151,3 +151,13 @@ SELECT doc_id, CAST(json_object('index', json_object('_id', doc_id)) AS VARCHAR)
                                    'segment', segment) AS VARCHAR) || chr(10) AS action
 FROM index_documents
 """
+
+ACKNOWLEDGEMENT_LATENCY_DAILY_SQL = f"""
+WITH per_doc AS (
+  SELECT doc_id, min(sent_at) AS first_attempt, min(sent_at) FILTER (WHERE status IN (200, 201)) AS first_ack
+  FROM ({BULK_RECEIPTS_SQL}) GROUP BY doc_id)
+SELECT strftime(timezone('UTC', first_attempt) - INTERVAL 3 HOUR, '%Y%m%d') AS day_key,
+       count(*) AS documents, count(first_ack) AS acknowledged,
+       max(CAST(floor(epoch(first_ack)) AS BIGINT) - CAST(floor(epoch(first_attempt)) AS BIGINT)) AS max_latency_seconds
+FROM per_doc GROUP BY 1
+"""

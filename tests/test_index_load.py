@@ -23,6 +23,7 @@ CASES = [
     (jobs.bulk_outcome_counts, ref.BULK_OUTCOME_COUNTS_SQL, {}),
     (jobs.bulk_error_rates_daily, ref.BULK_ERROR_RATES_DAILY_SQL, {}),
     (jobs.retry_candidates, ref.RETRY_CANDIDATES_SQL, {}),
+    (jobs.acknowledgement_latency_daily, ref.ACKNOWLEDGEMENT_LATENCY_DAILY_SQL, {}),
     (jobs.documents_to_insert, ref.DOCUMENTS_TO_INSERT_SQL, {}),
     (jobs.unacknowledged_documents, ref.UNACKNOWLEDGED_DOCUMENTS_SQL, {}),
     (jobs.index_change_set, ref.INDEX_CHANGE_SET_SQL, {}),
