@@ -117,7 +117,8 @@ def customer_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     written beside it.
     """
     folder = new_run_folder(spark, "customer-index")
-    accepted, rejected = plan.split_conflicts(customers.report(spark, data_dir))
+    report = materialize(customers.report(spark, data_dir), "upsert-report")
+    accepted, rejected = plan.split_conflicts(report)
     merged = plan.upsert(_index(spark, data_dir), accepted, "doc_id", plan.DOCUMENT_FIELDS)
     rejected.write.mode("errorifexists").parquet(f"{folder}/rejected")
     return publish_version(merged, f"{folder}/version", ["customer_index"])

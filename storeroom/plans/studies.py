@@ -124,10 +124,21 @@ def migrate(
     new_rows = spark.read.parquet(version_path).count()
     failed = {"quantity": int(checks["quantity"])}
     ok = new_rows == checks["rows"] and not any(failed.values())
+    audit = MigrationAudit(int(checks["rows"]), int(new_rows), failed, ok)
+    write_audit(spark, audit, f"{version_path.rstrip('/')}_audit")
     if ok:
         for alias in aliases:
             point_view(spark, alias, version_path)
-    return MigrationAudit(int(checks["rows"]), int(new_rows), failed, ok)
+    return audit
+
+
+def write_audit(spark: SparkSession, audit: MigrationAudit, path: str) -> None:
+    """Record the checks of a migration attempt: one row per check, with its value and outcome."""
+    rows = [("source_rows", audit.source_rows, True), ("new_rows", audit.new_rows, audit.new_rows == audit.source_rows)]
+    rows += [(f"failed_casts.{field}", count, count == 0) for field, count in sorted(audit.failed_casts.items())]
+    spark.createDataFrame(rows, "check string, value bigint, passed boolean").coalesce(1).write.mode(
+        "errorifexists"
+    ).parquet(path)
 
 
 def alias_targets(spark: SparkSession, audit: MigrationAudit, aliases: Sequence[str] = STUDY_ALIASES) -> DataFrame:

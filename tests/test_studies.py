@@ -59,4 +59,6 @@ def test_aliases_move_only_after_checks_pass(spark, tmp_path):
     bad.write.parquet(bad_source)
     audit = plan.migrate(spark, spark.read.parquet(bad_source), bad_source, str(tmp_path / "v3"), aliases)
     assert not audit.switched and audit.failed_casts == {"quantity": 1}
+    report = {r.check: (r.value, r.passed) for r in spark.read.parquet(str(tmp_path / "v3_audit")).collect()}
+    assert report == {"source_rows": (2, True), "new_rows": (2, True), "failed_casts.quantity": (1, False)}
     assert spark.table("t_studies").count() == 1  # still the version shown before
