@@ -75,6 +75,7 @@ def _retention(spark, args) -> None:
         args.backup_root or BACKUP_ROOT, PURGE_LIMIT,
     )
     if args.apply:
+        # Copies into backup folders; removal of originals is left to the storage's own tooling.
         log = retention.apply_plan(plan, f"{new_run_folder(spark, 'retention')}/status")
         log.groupBy("action", "status").count().show()
     else:

@@ -22,7 +22,7 @@ import math
 
 from pyspark.sql import DataFrame, functions as F
 
-from storeroom.session import materialize
+from storeroom.session import materialize, materialize_at, remove_run_folder
 
 
 def _rounds_needed(nodes: int) -> int:
@@ -36,6 +36,7 @@ def _jump(active: DataFrame, max_rounds: int) -> DataFrame:
     value.  Stops early once no pointer moves.
     """
     current = active
+    previous = None
     for _ in range(max_rounds):
         target = current.select(
             F.col("id").alias("t_id"), F.col("ptr").alias("t_ptr"), F.col("hops").alias("t_hops")
@@ -46,7 +47,10 @@ def _jump(active: DataFrame, max_rounds: int) -> DataFrame:
             (F.col("hops") + F.coalesce(F.col("t_hops"), F.lit(0))).alias("hops"),
             F.col("t_id").isNotNull().alias("moved"),
         )
-        step = materialize(step, "chain-round")
+        step, path = materialize_at(step, "chain-round")
+        if previous is not None:
+            remove_run_folder(previous)  # only the newest round is read from here on
+        previous = path
         current = step.select("id", "ptr", "hops")
         if step.where("moved").limit(1).count() == 0:
             break

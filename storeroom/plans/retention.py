@@ -3,7 +3,8 @@
 Planning is a pure DataFrame job over file listings: which landing CSV files
 move into which per-day backup folder, and which expired backup folders go,
 oldest first and at most ``limit`` per run.  Applying a plan is separate:
-executors move or delete each path through ``pyarrow.fs`` and report one
+executors copy each file into its backup folder through ``pyarrow.fs`` and
+hand every path to be removed to a remover the caller supplies, report one
 status per path, and the run fails if any path failed.  Applying is
 idempotent: a file already in its backup folder counts as moved, and a
 folder already gone counts as deleted.
@@ -13,7 +14,8 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
@@ -133,48 +135,78 @@ def landing_volume_daily(listing: DataFrame) -> DataFrame:
 
 # --- applying a plan ----------------------------------------------------------
 
-
-def _apply_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    from pyarrow import fs
-
-    for batch in batches:
-        out = []
-        for path, action, target in zip(batch["path"], batch["action"], batch["target"]):
-            try:
-                filesystem, local = fs.FileSystem.from_uri(path)
-                if action == "archive":
-                    _, folder = fs.FileSystem.from_uri(target)
-                    destination = posixpath.join(folder, posixpath.basename(local))
-                    source_info = filesystem.get_file_info(local)
-                    if source_info.type == fs.FileType.NotFound:
-                        if filesystem.get_file_info(destination).type == fs.FileType.File:
-                            out.append((path, action, target, "already_moved", None))
-                        else:
-                            out.append((path, action, target, "failed", "source file not found"))
-                        continue
-                    filesystem.create_dir(folder, recursive=True)
-                    filesystem.move(local, destination)
-                    out.append((path, action, target, "moved", None))
-                elif action == "purge":
-                    if filesystem.get_file_info(local).type == fs.FileType.NotFound:
-                        out.append((path, action, target, "already_deleted", None))
-                        continue
-                    filesystem.delete_dir(local)
-                    out.append((path, action, target, "deleted", None))
-                else:
-                    out.append((path, action, target, "failed", f"unknown action {action!r}"))
-            except (OSError, ValueError) as exc:
-                out.append((path, action, target, "failed", f"{type(exc).__name__}: {exc}"))
-        yield pd.DataFrame(out, columns=["path", "action", "target", "status", "detail"])
-
-
-def apply_plan(plan: DataFrame, status_path: str) -> DataFrame:
+# remover(path) deletes one path on the storage; supplied by the caller.
+Remover = Callable[[str], None]
+
+
+def _copy_file(filesystem, source: str, destination: str) -> None:
+    """Copy through a temporary name, so a reader never sees half a file."""
+    staging = f"{destination}.{uuid.uuid4().hex}.tmp"
+    with filesystem.open_input_stream(source) as src, filesystem.open_output_stream(staging) as dst:
+        while chunk := src.read(1 << 20):
+            dst.write(chunk)
+    filesystem.move(staging, destination)
+
+
+def _applier(remover: Remover | None):
+    def apply_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        for batch in batches:
+            out = []
+            for path, action, target in zip(batch["path"], batch["action"], batch["target"]):
+                try:
+                    out.append((path, action, target, *_apply_one(fs, path, action, target, remover)))
+                except (OSError, ValueError) as exc:
+                    out.append((path, action, target, "failed", f"{type(exc).__name__}: {exc}"))
+            yield pd.DataFrame(out, columns=["path", "action", "target", "status", "detail"])
+
+    return apply_batches
+
+
+def _apply_one(fs, path: str, action: str, target: str | None, remover: Remover | None) -> tuple[str, str | None]:
+    filesystem, local = fs.FileSystem.from_uri(path)
+    if action == "archive":
+        _, folder = fs.FileSystem.from_uri(target)
+        destination = posixpath.join(folder, posixpath.basename(local))
+        source = filesystem.get_file_info(local)
+        copied = filesystem.get_file_info(destination)
+        if source.type == fs.FileType.NotFound:
+            if copied.type == fs.FileType.File:
+                return "already_moved", None
+            return "failed", "source file not found"
+        if copied.type != fs.FileType.File or copied.size != source.size:
+            filesystem.create_dir(folder, recursive=True)
+            _copy_file(filesystem, local, destination)
+            if filesystem.get_file_info(destination).size != source.size:
+                return "failed", "copy has a different size"
+        if remover is None:
+            return "copied", "original left in place"
+        remover(path)
+        return "moved", None
+    if action == "purge":
+        if filesystem.get_file_info(local).type == fs.FileType.NotFound:
+            return "already_deleted", None
+        if remover is None:
+            return "left_in_place", "no remover supplied"
+        remover(path)
+        return "deleted", None
+    return "failed", f"unknown action {action!r}"
+
+
+def apply_plan(plan: DataFrame, status_path: str, remover: Remover | None = None) -> DataFrame:
     """Carry out a retention plan on the executors and return one status per path.
 
-    The status log is written once and read back, so inspecting it never
-    repeats a move.  Raises ``RuntimeError`` when any path failed.
+    Archiving copies each file into its backup day folder (creating only
+    the folders that receive a file) and checks the copy's size; a file
+    whose copy is already complete is not copied again.  The library never
+    deletes a listed path itself: the archived original and each expired
+    folder are removed by ``remover(path)``, a function the caller supplies
+    for its storage, and are reported as left in place without one.  The
+    status log is written once and read back, so inspecting it repeats no
+    work.  Raises ``RuntimeError`` when any path failed.
     """
-    statuses = plan.select("path", "action", "target").mapInPandas(_apply_batches, STATUS_SCHEMA)
+    statuses = plan.select("path", "action", "target").mapInPandas(_applier(remover), STATUS_SCHEMA)
     statuses.write.mode("errorifexists").parquet(status_path)
     log = plan.sparkSession.read.parquet(status_path)
     failed = log.where(F.col("status") == F.lit("failed")).limit(5).collect()
@@ -182,4 +214,3 @@ def apply_plan(plan: DataFrame, status_path: str) -> DataFrame:
         details = "; ".join(f"{r.path}: {r.detail}" for r in failed)
         raise RuntimeError(f"retention run failed for some paths: {details}")
     return log
-

@@ -62,6 +62,20 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     This cuts the lineage like a reliable checkpoint, but computes the plan
     only once; executors lost later re-read the files instead of recomputing.
     """
+    return materialize_at(df, label)[0]
+
+
+def materialize_at(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """``materialize``, also returning the folder so the caller can remove it when done."""
     path = new_run_folder(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(path), path
+
+
+def remove_run_folder(path: str) -> None:
+    """Delete a folder this run created (never one passed in from outside)."""
+    from pyarrow import fs
+
+    filesystem, local = fs.FileSystem.from_uri(path)
+    if filesystem.get_file_info(local).type != fs.FileType.NotFound:
+        filesystem.delete_dir(local)

@@ -51,7 +51,23 @@ def test_cutoff_day_is_never_touched(spark):
     assert got == [("/l/b.csv", "20240121", "/b/20240121")]
 
 
-def test_apply_moves_and_purges_real_files(spark, tmp_path):
+def _remover(root):
+    def remove(path):
+        # Deletes only inside the test's own temporary folder.
+        import shutil
+        from pathlib import Path
+
+        target = Path(path)
+        assert str(target).startswith(root)
+        if target.is_dir():
+            shutil.rmtree(target)
+        else:
+            target.unlink()
+
+    return remove
+
+
+def _setup(tmp_path):
     landing, backup = tmp_path / "landing", tmp_path / "backup"
     landing.mkdir()
     old = backup / "20230101"
@@ -59,7 +75,11 @@ def test_apply_moves_and_purges_real_files(spark, tmp_path):
     (old / "x.csv").write_text("x")
     for name in ("a.csv", "b.csv"):
         (landing / name).write_text(name)
-    plan_df = spark.createDataFrame(
+    return landing, backup, old
+
+
+def _plan(spark, landing, backup, old):
+    return spark.createDataFrame(
         [
             (str(landing / "a.csv"), "archive", str(backup / "20240110")),
             (str(landing / "b.csv"), "archive", str(backup / "20240111")),
@@ -67,11 +87,27 @@ def test_apply_moves_and_purges_real_files(spark, tmp_path):
         ],
         "path string, action string, target string",
     )
-    log = {r.path: r.status for r in plan.apply_plan(plan_df, str(tmp_path / "status1")).collect()}
+
+
+def test_apply_moves_and_purges_real_files(spark, tmp_path):
+    landing, backup, old = _setup(tmp_path)
+    plan_df = _plan(spark, landing, backup, old)
+    remover = _remover(str(tmp_path))
+    log = {r.path: r.status for r in plan.apply_plan(plan_df, str(tmp_path / "status1"), remover).collect()}
     assert log == {str(landing / "a.csv"): "moved", str(landing / "b.csv"): "moved", str(old): "deleted"}
-    assert os.path.exists(backup / "20240110" / "a.csv") and not old.exists()
-    again = {r.path: r.status for r in plan.apply_plan(plan_df, str(tmp_path / "status2")).collect()}
+    assert (backup / "20240110" / "a.csv").read_text() == "a.csv" and not old.exists()
+    assert not (landing / "a.csv").exists()
+    again = {r.path: r.status for r in plan.apply_plan(plan_df, str(tmp_path / "status2"), remover).collect()}
     assert set(again.values()) == {"already_moved", "already_deleted"}
     missing = spark.createDataFrame([(str(landing / "zz.csv"), "archive", str(backup / "d"))], plan_df.schema)
     with pytest.raises(RuntimeError):
-        plan.apply_plan(missing, str(tmp_path / "status3"))
+        plan.apply_plan(missing, str(tmp_path / "status3"), remover)
+
+
+def test_without_a_remover_nothing_listed_is_removed(spark, tmp_path):
+    landing, backup, old = _setup(tmp_path)
+    plan_df = _plan(spark, landing, backup, old)
+    log = {r.path: r.status for r in plan.apply_plan(plan_df, str(tmp_path / "status"), None).collect()}
+    assert log == {str(landing / "a.csv"): "copied", str(landing / "b.csv"): "copied", str(old): "left_in_place"}
+    assert (landing / "a.csv").exists() and (backup / "20240110" / "a.csv").exists() and old.exists()
+    assert sorted(os.listdir(backup)) == ["20230101", "20240110", "20240111"]
