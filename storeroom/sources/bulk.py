@@ -88,7 +88,8 @@ def deliver(batched: DataFrame, transport: Transport, log_path: str, text: str =
     """Send every batch through ``transport``; write and return the delivery log.
 
     ``batched`` needs ``batch_id``, ``batch_pos`` and the ``text`` column
-    holding each action's lines.  One log row per batch.
+    holding each action's lines.  One log row per batch; ``log_path`` must
+    not exist yet.
     """
 
     def send(group: pd.DataFrame) -> pd.DataFrame:
@@ -107,7 +108,7 @@ def deliver(batched: DataFrame, transport: Transport, log_path: str, text: str =
         )
 
     log = batched.select("batch_id", "batch_pos", text).groupBy("batch_id").applyInPandas(send, DELIVERY_SCHEMA)
-    log.write.mode("overwrite").parquet(log_path)
+    log.write.mode("errorifexists").parquet(log_path)
     spark: SparkSession = batched.sparkSession
     return spark.read.parquet(log_path)
 

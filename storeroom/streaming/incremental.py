@@ -54,6 +54,7 @@ def stream_parquet(spark: SparkSession, folder: str, schema, glob: str | None =
 
 def _write_changes(output: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
+        # A batch replayed after a failure rewrites only the folder this query wrote for it.
         batch.write.mode("overwrite").parquet(f"{output}/changes/batch_id={batch_id}")
 
     return sink
