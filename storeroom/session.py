@@ -9,12 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  UTC keeps rendered timestamps stable; the
 # date logic itself never depends on the session zone (see functions.dates).
+# AQE coalesces shuffle partitions towards the advisory size and splits
+# skewed join partitions, so spark.sql.shuffle.partitions can be set high
+# (about total shuffle bytes / 256 MB, thousands at 100 TB) without leaving
+# many tiny tasks on small days.  Streaming state lives in RocksDB, off the
+# JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 
