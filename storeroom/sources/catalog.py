@@ -3,6 +3,11 @@
 All writes go through Spark SQL on a catalog table whose files live at a
 given location:
 
+- ``replace_partition`` computes one partition's rows straight into the
+  table folder with dynamic partition overwrite: Spark stages the files and
+  swaps the partition only when the job commits, so readers see the old
+  rows until the new ones are complete.  The same job counts the rows; an
+  empty result then empties the partition.
 - ``overwrite_partition`` replaces exactly one partition with a static
   ``INSERT OVERWRITE ... PARTITION`` spec.  An empty result empties that
   partition, and every other partition is untouched.
@@ -17,7 +22,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 
 def _quote(name: str) -> str:
@@ -48,6 +55,33 @@ def path_exists(path: str) -> bool:
     return filesystem.get_file_info(local).type != fs.FileType.NotFound
 
 
+def replace_partition(df: DataFrame, table: str, location: str, partition_column: str, value: str) -> int:
+    """Replace partition ``partition_column=value`` of ``table`` (stored at ``location``) with ``df``.
+
+    Returns the number of rows written.  Only that partition changes: the
+    rows are labelled with ``value`` before the write, and dynamic overwrite
+    leaves every partition the job did not write as it was.
+    """
+    spark = df.sparkSession
+    data_columns = [f.name for f in spark.table(table).schema.fields if f.name != partition_column]
+    counter = Observation(f"partition_rows_{uuid.uuid4().hex}")
+    rows = df.select(*data_columns, F.lit(value).alias(partition_column)).observe(
+        counter, F.count(F.lit(1)).alias("rows")
+    )
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_column).parquet(
+        location
+    )
+    written = int(counter.get["rows"])
+    if written == 0:
+        overwrite_partition(df.where(F.lit(False)), table, partition_column, value)
+    else:
+        spark.sql(
+            f"ALTER TABLE {_quote(table)} ADD IF NOT EXISTS PARTITION ({_quote(partition_column)} = {_literal(value)})"
+        )
+    spark.catalog.refreshTable(table)
+    return written
+
+
 def overwrite_partition(df: DataFrame, table: str, partition_column: str, value: str) -> None:
     """Replace partition ``partition_column=value`` of ``table`` with the rows of ``df``.
 
