@@ -94,20 +94,21 @@ def cancelled_orders(
 ) -> DataFrame:
     """One row per current cancellation and each of its latest products.
 
-    Products are narrowed to cancelled sales before their own
-    deduplication.  That is exact, because the product key contains the
-    sale id, and it means only the products of cancelled sales are ranked.
-    The three steps (semi-join, product window, join) share one
-    hash partitioning on the sale id, so the products shuffle once.
+    The cancellations (one row per sale id) join the raw product loads on
+    the sale id, and the latest load per (sale, product) is then picked
+    among the joined rows.  That equals ranking the product stage first,
+    because the product key contains the sale id, but it ranks only the
+    loads of cancelled sales, computes the cancellations once, and the
+    window reuses the join's sale-id partitioning instead of shuffling
+    again.
     """
-    cancelled = cancelled_sales(sales, codes, calendar)
-    keys = cancelled.select(F.col("cancelled_sale_id").alias("sale_id"))
-    wanted = products.select(*PRODUCT_COLUMNS).join(keys, "sale_id", "left_semi")
-    latest = latest_products(wanted)
-    joined = cancelled.join(latest, cancelled["cancelled_sale_id"] == latest["sale_id"], "inner")
-    return joined.select(
+    cancelled = cancelled_sales(sales, codes, calendar).drop("client_id", "type_code")
+    loads = products.select(*PRODUCT_COLUMNS)
+    joined = cancelled.join(loads, cancelled["cancelled_sale_id"] == loads["sale_id"], "inner")
+    latest = latest_per_key(joined, ["sale_id", "product_id"], greatest_first("load_date", "model", "barcode"))
+    return latest.select(
         "cancelled_sale_id",
-        cancelled["original_sale_id"],
+        "original_sale_id",
         "cancelled_on",
         "reason",
         "product_id",
