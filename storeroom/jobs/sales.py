@@ -62,11 +62,9 @@ def orphan_product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.orphan_product_rows(_sales(spark, data_dir), _products(spark, data_dir))
 
 
-def cancellation_counts(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+def cancellation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancelled lines per month and cancellation code."""
-    sales, products = _sales(spark, data_dir), _products(spark, data_dir)
-    snapshot = plan.cancelled_orders(sales, products, run_date)
-    return plan.cancellation_counts(snapshot, plan.cancelled_sales(sales))
+    return plan.cancellation_counts(plan.cancelled_order_lines(_sales(spark, data_dir), _products(spark, data_dir)))
 
 
 def top_cancelled_products(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:

@@ -85,14 +85,13 @@ def cancelled_sales(
     )
 
 
-def cancelled_orders(
+def cancelled_order_lines(
     sales: DataFrame,
     products: DataFrame,
-    run_date: str,
     codes: Sequence[str] = CANCELLATION_CODES,
     calendar: bool = False,
 ) -> DataFrame:
-    """One row per current cancellation and each of its latest products.
+    """Current cancellations joined to their latest product loads, with the sale's type code.
 
     The cancellations (one row per sale id) join the raw product loads on
     the sale id, and the latest load per (sale, product) is then picked
@@ -102,11 +101,21 @@ def cancelled_orders(
     window reuses the join's sale-id partitioning instead of shuffling
     again.
     """
-    cancelled = cancelled_sales(sales, codes, calendar).drop("client_id", "type_code")
+    cancelled = cancelled_sales(sales, codes, calendar).drop("client_id")
     loads = products.select(*PRODUCT_COLUMNS)
     joined = cancelled.join(loads, cancelled["cancelled_sale_id"] == loads["sale_id"], "inner")
-    latest = latest_per_key(joined, ["sale_id", "product_id"], greatest_first("load_date", "model", "barcode"))
-    return latest.select(
+    return latest_per_key(joined, ["sale_id", "product_id"], greatest_first("load_date", "model", "barcode"))
+
+
+def cancelled_orders(
+    sales: DataFrame,
+    products: DataFrame,
+    run_date: str,
+    codes: Sequence[str] = CANCELLATION_CODES,
+    calendar: bool = False,
+) -> DataFrame:
+    """One row per current cancellation and each of its latest products, labelled with the run date."""
+    return cancelled_order_lines(sales, products, codes, calendar).select(
         "cancelled_sale_id",
         "original_sale_id",
         "cancelled_on",
@@ -169,13 +178,15 @@ def orphan_product_rows(sales: DataFrame, products: DataFrame) -> DataFrame:
     return latest_products(products.join(known, "sale_id", "left_anti"))
 
 
-def cancellation_counts(snapshot: DataFrame, cancelled: DataFrame) -> DataFrame:
-    """Cancelled lines per month of the cancellation date and cancellation code."""
-    codes = cancelled.select("cancelled_sale_id", "type_code")
+def cancellation_counts(lines: DataFrame) -> DataFrame:
+    """Cancelled lines per month of the cancellation date and cancellation code.
+
+    ``lines`` are ``cancelled_order_lines``: the snapshot rows with their
+    sale's type code, so the cancellations are computed once.
+    """
     month = F.date_format(parse_sale_date("cancelled_on"), "yyyyMM")
     return (
-        snapshot.join(codes, "cancelled_sale_id", "inner")
-        .withColumn("month", month)
+        lines.withColumn("month", month)
         .groupBy("month", "type_code")
         .agg(
             F.countDistinct("cancelled_sale_id").alias("sales"),

@@ -155,14 +155,21 @@ def unacknowledged_documents(report: DataFrame, receipts: DataFrame) -> DataFram
     """The day's documents no receipt acknowledged (200/201), with their latest status.
 
     Receipts accumulate over many days; they are narrowed to the day's ids
-    with a semi-join before any ranking.
+    with a semi-join, then one aggregation per document finds whether any
+    receipt acknowledged it and which receipt is the latest (greatest
+    sent_at, request_id, item_no), combining map-side.
     """
     ids = report.select("doc_id").distinct()
-    relevant = receipts.select("doc_id", "sent_at", "request_id", "item_no", "status").join(ids, "doc_id", "left_semi")
-    acknowledged = relevant.where(F.col("status").isin(list(ACKNOWLEDGED))).select("doc_id")
-    pending = ids.join(acknowledged, "doc_id", "left_anti")
-    latest = latest_receipt(relevant).select("doc_id", F.col("status").alias("last_status"))
-    return pending.join(latest, "doc_id", "left")
+    relevant = receipts.join(ids, "doc_id", "left_semi")
+    per_doc = relevant.groupBy("doc_id").agg(
+        F.max(F.col("status").isin(list(ACKNOWLEDGED))).alias("acknowledged"),
+        F.max(F.struct("sent_at", "request_id", "item_no", "status")).alias("latest"),
+    )
+    return (
+        ids.join(per_doc, "doc_id", "left")
+        .where(~F.coalesce(F.col("acknowledged"), F.lit(False)))
+        .select("doc_id", F.col("latest.status").alias("last_status"))
+    )
 
 
 def retry_rounds(receipts: DataFrame, max_rounds: int) -> DataFrame:
