@@ -103,6 +103,11 @@ def index_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.index_change_set(customers.report(spark, data_dir), _index(spark, data_dir))
 
 
+def index_segment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per index segment: documents and the share the daily load updates."""
+    return plan.index_segment_coverage(customers.report(spark, data_dir), _index(spark, data_dir))
+
+
 def conflict_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day's report with exact repeats collapsed and conflicting ids left out."""
     accepted, _ = plan.split_conflicts(customers.report(spark, data_dir))

@@ -293,6 +293,21 @@ def keep_ids(df: DataFrame, key: str, ids: DataFrame, reversed_ids: bool = False
     return df.join(keys, F.col(key).cast("string") == F.col("__id"), "left_semi")
 
 
+def index_segment_coverage(report: DataFrame, index: DataFrame) -> DataFrame:
+    """Per segment of the index: documents, how many the day's load updates, and that share.
+
+    Only accepted documents (no conflicting ids) update the index.  The
+    index is the streamed side: the day's matched ids come from a semi-join
+    against the small key set.
+    """
+    accepted, _ = split_conflicts(report)
+    touched = _present_keys(index, accepted, "doc_id").withColumn("__touched", F.lit(True))
+    counts = index.select("doc_id", "segment").join(touched, "doc_id", "left").groupBy("segment").agg(
+        F.count(F.lit(1)).alias("documents"), F.count("__touched").alias("updated")
+    )
+    return counts.withColumn("updated_share", (F.col("updated") / F.col("documents")).cast("double"))
+
+
 def documents_to_insert(report: DataFrame, missing_ids: DataFrame) -> DataFrame:
     """Report rows whose customer id is a missing document id reversed; no ids give no rows."""
     return keep_ids(report, "customer_id", missing_ids, reversed_ids=True)

@@ -161,3 +161,11 @@ SELECT strftime(timezone('UTC', first_attempt) - INTERVAL 3 HOUR, '%Y%m%d') AS d
        max(CAST(floor(epoch(first_ack)) AS BIGINT) - CAST(floor(epoch(first_attempt)) AS BIGINT)) AS max_latency_seconds
 FROM per_doc GROUP BY 1
 """
+
+INDEX_SEGMENT_COVERAGE_SQL = f"""
+{_ACCEPTED}
+SELECT i.segment, count(*) AS documents, count(a.doc_id) AS updated,
+       CAST(count(a.doc_id) AS DOUBLE) / count(*) AS updated_share
+FROM index_documents i LEFT JOIN acc a ON a.doc_id = i.doc_id
+GROUP BY i.segment
+"""

@@ -27,6 +27,7 @@ CASES = [
     (jobs.documents_to_insert, ref.DOCUMENTS_TO_INSERT_SQL, {}),
     (jobs.unacknowledged_documents, ref.UNACKNOWLEDGED_DOCUMENTS_SQL, {}),
     (jobs.index_change_set, ref.INDEX_CHANGE_SET_SQL, {}),
+    (jobs.index_segment_coverage, ref.INDEX_SEGMENT_COVERAGE_SQL, {}),
     (jobs.customer_index_upsert, ref.CUSTOMER_INDEX_UPSERT_SQL, {}),
     (jobs.load_action_counts, ref.LOAD_ACTION_COUNTS_SQL, {}),
     (jobs.customer_index_load, ref.CUSTOMER_INDEX_LOAD_SQL, {"json_columns": ("payload",)}),
