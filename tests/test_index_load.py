@@ -187,3 +187,27 @@ def test_retry_rounds_against_a_walk(spark):
         "e": (1, None, 429, "pending"),
         "f": (1, None, 409, "failed"),
     }
+
+
+def test_retry_rounds_on_the_responses_match_a_walk(spark, sf_dir):
+    receipts = jobs.bulk_receipts(spark, sf_dir).collect()
+    per_doc = {}
+    for r in receipts:
+        per_doc.setdefault(r.doc_id, []).append(r)
+    expected = {}
+    for doc, items in per_doc.items():
+        items = sorted(items, key=lambda r: (r.sent_at, r.request_id, r.item_no))[:5]
+        accepted = next((i + 1 for i, r in enumerate(items) if r.status in (200, 201)), None)
+        last = items[-1]
+        retryable = last.status == 429 or last.error_type == "document_missing_exception"
+        if accepted is not None:
+            outcome = "accepted"
+        elif not retryable:
+            outcome = "failed"
+        elif len(items) >= 5:
+            outcome = "exhausted"
+        else:
+            outcome = "pending"
+        expected[doc] = (len(items), accepted, last.status, outcome)
+    got = {r.doc_id: (r.rounds, r.accepted_round, r.last_status, r.outcome) for r in jobs.bulk_retry_rounds(spark, sf_dir).collect()}
+    assert got == expected
