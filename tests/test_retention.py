@@ -111,3 +111,18 @@ def test_without_a_remover_nothing_listed_is_removed(spark, tmp_path):
     assert log == {str(landing / "a.csv"): "copied", str(landing / "b.csv"): "copied", str(old): "left_in_place"}
     assert (landing / "a.csv").exists() and (backup / "20240110" / "a.csv").exists() and old.exists()
     assert sorted(os.listdir(backup)) == ["20230101", "20240110", "20240111"]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo", "Asia/Kolkata"])
+def test_day_keys_do_not_depend_on_the_session_zone(spark, zone):
+    from storeroom.functions.dates import day_key, month_key
+
+    df = spark.createDataFrame([(1705373999,), (1705374000,)], "s long").selectExpr("timestamp_seconds(s) AS ts")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = [(r.d, r.m) for r in df.select(day_key("ts").alias("d"), month_key("ts").alias("m")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    # 2024-01-16 02:59:59 UTC and 03:00:00 UTC fall on either side of midnight at UTC-03:00.
+    assert got == [("20240115", "202401"), ("20240116", "202401")]
