@@ -9,13 +9,16 @@ checkpoint this gives exactly-once results across stops and restarts.
 
 Every stateful value kept here only grows (a greatest version, a count), so
 the current result is the greatest emitted value per key, which
-``resolve_*`` reads back from the change log with one aggregation.  No
+``resolve_*`` reads back from the change log with one aggregation.
+``compact_changes`` folds the log the same way, so reads start from the
+folded log and only the batches after it.  No
 watermark is set: late rows must still count, so state is kept per key for
 as long as the key can change.
 """
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -77,11 +80,55 @@ def run_to_completion(changes: DataFrame, output: str, mode: str = "update") ->
     return query
 
 
+def _complete_folders(output: str, parent: str, prefix: str) -> list[tuple[int, str]]:
+    """``(number, path)`` of the folders ``<output>/<parent>/<prefix><number>`` whose write finished."""
+    from pyarrow import fs
+
+    folder = f"{output}/{parent}"
+    if not path_exists(folder):
+        return []
+    filesystem, root = fs.FileSystem.from_uri(folder)
+    found = []
+    for info in filesystem.get_file_info(fs.FileSelector(root)):
+        name = info.base_name
+        if info.type != fs.FileType.Directory or not name.startswith(prefix) or not name[len(prefix):].isdigit():
+            continue
+        if filesystem.get_file_info(posixpath.join(info.path, "_SUCCESS")).type == fs.FileType.File:
+            found.append((int(name[len(prefix):]), f"{folder}/{name}"))
+    return sorted(found)
+
+
 def read_changes(spark: SparkSession, output: str, schema) -> DataFrame:
-    """All change rows written so far (empty when no batch has run)."""
-    if not path_exists(f"{output}/changes"):
+    """The change rows still needed: the newest folded log plus every batch after it.
+
+    Empty when no batch has run.  Without a folded log this is every batch.
+    """
+    folded = _complete_folders(output, "compacted", "upto=")
+    after = folded[-1][0] if folded else -1
+    paths = [folded[-1][1]] if folded else []
+    paths += [path for batch, path in _complete_folders(output, "changes", "batch_id=") if batch > after]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{output}/changes")
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def compact_changes(spark: SparkSession, output: str, schema, keys: Sequence[str]) -> int | None:
+    """Fold the change log into one row per key and return the last batch it covers.
+
+    Every value kept here only grows, so the greatest value per key is the
+    current one and folding loses nothing.  Later reads start from the
+    newest folded log and skip the batches it covers; the folders already
+    written stay where they are.
+    """
+    batches = _complete_folders(output, "changes", "batch_id=")
+    if not batches:
+        return None
+    last = batches[-1][0]
+    current = read_changes(spark, output, schema)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    folded = current.groupBy(*keys).agg(*[F.max(v).alias(v) for v in values]) if values else current.dropDuplicates(list(keys))
+    folded.select(*[f.name for f in schema.fields]).write.mode("errorifexists").parquet(f"{output}/compacted/upto={last}")
+    return last
 
 
 # --- latest version per key ------------------------------------------------------

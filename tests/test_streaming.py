@@ -74,3 +74,25 @@ def test_resent_request_counts_once(spark, small_dir, tmp_path):
     twice = {r.error_type: r.items for r in inc.resolve_error_counts(inc.read_changes(spark, out, changes.schema)).collect()}
     once = {r.error_type: r.items for r in jobs.stream_bulk_error_counts(spark, small_dir).collect()}
     assert twice == once
+
+
+def test_folded_change_log_gives_the_same_result(spark, small_dir, tmp_path):
+    staged, source = str(tmp_path / "staged"), str(tmp_path / "source")
+    os.makedirs(source)
+    files = _split(spark, small_dir, "stage_sales", staged, 6)
+    schema = read_table(spark, small_dir, "stage_sales").schema
+    output = str(tmp_path / "out")
+    for batch in (files[:2], files[2:4], files[4:]):
+        for name in batch:
+            shutil.copy(os.path.join(staged, name), os.path.join(source, name))
+        changes = inc.latest_sale_changes(inc.stream_parquet(spark, source, schema, glob="*.parquet"))
+        inc.run_to_completion(changes, output)
+        if batch is not files[4:]:
+            assert inc.compact_changes(spark, output, changes.schema, ["sale_id"]) is not None
+    log = inc.read_changes(spark, output, changes.schema)
+    result = inc.resolve_latest_sales(log)
+    expected = plan.latest_sales(read_table(spark, small_dir, "stage_sales"))
+    assert Counter(spark_rows(result, expected.columns)) == Counter(spark_rows(expected))
+    # The read covers the newest folded log and the batches after it, not the whole log.
+    whole_log = spark.read.parquet(os.path.join(output, "changes")).count()
+    assert log.count() < whole_log
