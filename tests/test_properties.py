@@ -70,3 +70,20 @@ def test_latest_sales_ignore_input_order(spark, rows, rnd):
 
     assert sorted(a, key=key) == sorted(b, key=key)
     assert len(a) == len({r[0] for r in data})
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.integers(min_value=0, max_value=400), st.integers(min_value=1, max_value=60), st.integers(min_value=1, max_value=5))
+def test_batches_cover_every_row_once(spark, rows, max_items, buckets):
+    from pyspark.sql import functions as F
+
+    from storeroom.operators.batching import assign_batches
+
+    df = spark.range(rows).select(F.format_string("k%04d", "id").alias("doc_id"))
+    got = assign_batches(df, max_items, "doc_id", ["doc_id"], buckets).collect()
+    assert sorted(r.doc_id for r in got) == sorted(f"k{i:04d}" for i in range(rows))
+    sizes = {}
+    for r in got:
+        sizes.setdefault(r.batch_id, set()).add(r.batch_pos)
+    assert all(len(positions) <= max_items for positions in sizes.values())
+    assert all(positions == set(range(len(positions))) for positions in sizes.values())
