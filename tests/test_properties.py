@@ -87,3 +87,22 @@ def test_batches_cover_every_row_once(spark, rows, max_items, buckets):
         sizes.setdefault(r.batch_id, set()).add(r.batch_pos)
     assert all(len(positions) <= max_items for positions in sizes.values())
     assert all(positions == set(range(len(positions))) for positions in sizes.values())
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.dictionaries(st.sampled_from("abcdefgh"), st.tuples(st.one_of(st.none(), st.text(max_size=3)), st.text(max_size=3)), max_size=6),
+    st.dictionaries(st.sampled_from("abcdefghij"), st.one_of(st.none(), st.text(max_size=3)), max_size=6),
+)
+def test_upsert_matches_a_plain_merge(spark, target, changes):
+    from storeroom.plans.index_load import upsert
+
+    target_df = spark.createDataFrame([(k, n, s) for k, (n, s) in target.items()], "doc_id string, name string, segment string")
+    changes_df = spark.createDataFrame(list(changes.items()), "doc_id string, name string")
+    expected = {k: (n, s) for k, (n, s) in target.items()}
+    for k, n in changes.items():
+        expected[k] = (n, target[k][1] if k in target else None)
+    once = upsert(target_df, changes_df, "doc_id", ["name"])
+    twice = upsert(once, changes_df, "doc_id", ["name"])
+    assert {r.doc_id: (r.name, r.segment) for r in once.collect()} == expected
+    assert sorted(map(tuple, twice.collect()), key=str) == sorted(map(tuple, once.collect()), key=str)
