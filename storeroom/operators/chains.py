@@ -49,7 +49,7 @@ def _jump(active: DataFrame, max_rounds: int) -> DataFrame:
         )
         step, path = materialize_at(step, "chain-round")
         if previous is not None:
-            remove_run_folder(previous)  # only the newest round is read from here on
+            remove_run_folder(active.sparkSession, previous)  # only the newest round is read from here on
         previous = path
         current = step.select("id", "ptr", "hops")
         if step.where("moved").limit(1).count() == 0:

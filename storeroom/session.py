@@ -82,10 +82,13 @@ def materialize_at(df: DataFrame, label: str) -> tuple[DataFrame, str]:
     return df.sparkSession.read.parquet(path), path
 
 
-def remove_run_folder(path: str) -> None:
-    """Delete a folder this run created (never one passed in from outside)."""
-    from pyarrow import fs
+def file_system(spark: SparkSession, path: str):
+    """Spark's own file system for ``path`` (local disk, HDFS, object store) and the path on it."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
+
 
-    filesystem, local = fs.FileSystem.from_uri(path)
-    if filesystem.get_file_info(local).type != fs.FileType.NotFound:
-        filesystem.delete_dir(local)
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (never one passed in from outside)."""
+    files, jvm_path = file_system(spark, path)
+    files.delete(jvm_path, True)
