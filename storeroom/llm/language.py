@@ -30,17 +30,17 @@ class LanguageModel:
     """Log frequencies by language; n-grams and whole words (``^word$``) share one table."""
 
     languages: list[str]
-    scores: dict[str, np.ndarray]
+    rows: dict[str, int]  # where each entry's scores lie
+    scores: np.ndarray
 
     def word(self, word: str) -> np.ndarray:
         marked = f"^{word}$"
-        known = self.scores.get(marked)
-        if known is not None:
-            return known
+        if marked in self.rows:
+            return self.scores[self.rows[marked]]
         for length in range(min(LONGEST_GRAM, len(marked)), 0, -1):
-            grams = [self.scores[g] for i in range(len(marked) - length + 1) if (g := marked[i : i + length]) in self.scores]
+            grams = [self.rows[g] for i in range(len(marked) - length + 1) if (g := marked[i : i + length]) in self.rows]
             if grams:
-                return np.mean(grams, axis=0)
+                return self.scores[grams].mean(axis=0)
         return np.zeros(len(self.languages))
 
 
@@ -72,16 +72,16 @@ def learn_languages(
     kept = counts.withColumn("rank", F.row_number().over(top)).where(F.col("rank") <= entries).drop("rank").toPandas()
     languages = sorted(kept["lang"].unique())
     column = {lang: i for i, lang in enumerate(languages)}
-    scores: dict[str, np.ndarray] = {}
-    for length, part in kept.groupby("length"):
-        totals = np.zeros(len(languages))
-        table: dict[str, np.ndarray] = {}
-        for lang, gram, count in zip(part["lang"], part["gram"], part["count"]):
-            table.setdefault(gram, np.zeros(len(languages)))[column[lang]] += count
-            totals[column[lang]] += count
-        for gram, found in table.items():
-            scores[gram] = np.log((found + 0.5) / (totals + 0.5 * len(table)))
-    return LanguageModel(languages, scores)
+    rows: dict[str, int] = {}
+    places = np.array([rows.setdefault(gram, len(rows)) for gram in kept["gram"]], dtype=np.int64)
+    columns = kept["lang"].map(column).to_numpy(dtype=np.int64)
+    lengths = np.zeros(len(rows), dtype=np.int64)
+    lengths[places] = kept["length"]
+    scores = np.full((len(rows), len(languages)), 0.5)
+    scores[places, columns] += kept["count"]
+    for length in np.unique(lengths):  # frequencies are relative to entries of the same kind
+        scores[lengths == length] /= scores[lengths == length].sum(axis=0)
+    return LanguageModel(languages, rows, np.log(scores))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
