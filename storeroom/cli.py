@@ -31,7 +31,7 @@ def _customer_load(spark, args) -> None:
     from storeroom.jobs.defaults import DOC_TYPE, MAX_ACTIONS
     from storeroom.plans import customer_report, index_load
     from storeroom.session import materialize
-    from storeroom.sources.bulk import HttpBulkTransport
+    from storeroom.sources.bulk import HttpBulkTransport, NdjsonFileTransport, batch_actions, deliver
     from storeroom.sources.tables import read_table
 
     report = customer_report.customer_report(
@@ -42,11 +42,13 @@ def _customer_load(spark, args) -> None:
     folder = new_run_folder(spark, f"customer-load-{args.run_date}")
     rejected.write.parquet(f"{folder}/rejected")
     documents = materialize(customer_report.report_documents(accepted), "load-documents")
-    if args.bulk_url:
-        transport = HttpBulkTransport(args.bulk_url, args.index, DOC_TYPE)
-        receipts_for = index_load.transport_receipts(transport, f"{folder}/deliveries", MAX_ACTIONS)
-    else:
-        receipts_for = index_load.index_table_receipts(read_table(spark, args.data, "index_documents"), DOC_TYPE)
+    if not args.bulk_url:
+        actions = index_load.bulk_actions(accepted, "update")
+        log = deliver(batch_actions(actions, MAX_ACTIONS), NdjsonFileTransport(f"{folder}/files"), f"{folder}/deliveries")
+        print(f"{log.count()} files written to {folder}/files, not acknowledged by any index")
+        return
+    transport = HttpBulkTransport(args.bulk_url, args.index, DOC_TYPE)
+    receipts_for = index_load.transport_receipts(transport, f"{folder}/deliveries", MAX_ACTIONS)
     actions, receipts = index_load.two_pass_load(documents, receipts_for)
     receipts.write.parquet(f"{folder}/receipts")
     index_load.action_counts(actions).show()
@@ -75,7 +77,7 @@ def _retention(spark, args) -> None:
         args.backup_root or BACKUP_ROOT, PURGE_LIMIT,
     )
     if args.apply:
-        # Copies into backup folders; removal of originals is left to the storage's own tooling.
+        # Expired folders are reported; their removal is left to the storage's own tooling.
         log = retention.apply_plan(plan, f"{new_run_folder(spark, 'retention')}/status")
         log.groupBy("action", "status").count().show()
     else:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storeroom.jobs.defaults import ARCHIVE_DAYS, AS_OF_ISO, BACKUP_ROOT, PURGE_DAYS, PURGE_LIMIT
 from storeroom.plans import retention as plan
-from storeroom.sources.files import list_files
 from storeroom.sources.tables import read_table
 
 
@@ -62,8 +61,3 @@ def run_day_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily landing volume by business day."""
     return plan.landing_volume_daily(_landing(spark, data_dir))
-
-
-def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Parquet files of the data folder with modification times and sizes, listed by the executors."""
-    return list_files(spark, data_dir, "*.parquet")

@@ -318,6 +318,8 @@ def pending_actions(actions: DataFrame, sent: DataFrame) -> DataFrame:
     return actions.join(sent.select("doc_id", "action"), ["doc_id", "action"], "left_anti")
 
 
+UNREADABLE_RESPONSE = "unreadable_response"
+
 # --- the two-pass load -------------------------------------------------------
 
 ReceiptSource = Callable[[DataFrame], DataFrame]
@@ -357,13 +359,20 @@ def transport_receipts(transport, log_root: str, max_items: int) -> ReceiptSourc
     def receipts(actions: DataFrame) -> DataFrame:
         passes["n"] += 1
         header = F.to_json(F.create_map(F.col("action"), F.struct(F.col("doc_id").alias("_id"))))
-        lines = actions.select("doc_id", F.concat(header, F.lit("\n"), F.col("payload"), F.lit("\n")).alias("text"))
+        lines = actions.select("doc_id", "action", F.concat(header, F.lit("\n"), F.col("payload"), F.lit("\n")).alias("text"))
         batched = batch_actions(lines, max_items, order_by=("doc_id", "text"))
         log = deliver(batched, transport, f"{log_root}/pass-{passes['n']}", text="text")
         responses = log.select(
             F.col("batch_id").alias("request_id"), F.current_timestamp().alias("sent_at"), F.col("response").alias("body")
         )
-        return parse_receipts(responses).select("doc_id", "action", "status", "error_type", "reason")
+        read = parse_receipts(responses)
+        # An answer that can't be read acknowledges nothing: each action of such a batch failed.
+        unread = batched.join(read.select(F.col("request_id").alias("batch_id")).distinct(), "batch_id", "left_anti")
+        failed = unread.select(
+            "doc_id", "action", F.lit(None).cast("int").alias("status"), F.lit(UNREADABLE_RESPONSE).alias("error_type"),
+            F.lit("the response could not be read").alias("reason"),
+        )
+        return read.select("doc_id", "action", "status", "error_type", "reason").unionByName(failed)
 
     return receipts
 

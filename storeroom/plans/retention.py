@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
-import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -139,15 +138,6 @@ def landing_volume_daily(listing: DataFrame) -> DataFrame:
 Remover = Callable[[str], None]
 
 
-def _copy_file(filesystem, source: str, destination: str) -> None:
-    """Copy through a temporary name, so a reader never sees half a file."""
-    staging = f"{destination}.{uuid.uuid4().hex}.tmp"
-    with filesystem.open_input_stream(source) as src, filesystem.open_output_stream(staging) as dst:
-        while chunk := src.read(1 << 20):
-            dst.write(chunk)
-    filesystem.move(staging, destination)
-
-
 def _applier(remover: Remover | None):
     def apply_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
@@ -169,20 +159,13 @@ def _apply_one(fs, path: str, action: str, target: str | None, remover: Remover
     if action == "archive":
         _, folder = fs.FileSystem.from_uri(target)
         destination = posixpath.join(folder, posixpath.basename(local))
-        source = filesystem.get_file_info(local)
-        copied = filesystem.get_file_info(destination)
-        if source.type == fs.FileType.NotFound:
-            if copied.type == fs.FileType.File:
-                return "already_moved", None
-            return "failed", "source file not found"
-        if copied.type != fs.FileType.File or copied.size != source.size:
-            filesystem.create_dir(folder, recursive=True)
-            _copy_file(filesystem, local, destination)
-            if filesystem.get_file_info(destination).size != source.size:
-                return "failed", "copy has a different size"
-        if remover is None:
-            return "copied", "original left in place"
-        remover(path)
+        taken = filesystem.get_file_info(destination).type != fs.FileType.NotFound
+        if filesystem.get_file_info(local).type == fs.FileType.NotFound:
+            return ("already_moved", None) if taken else ("failed", "source file not found")
+        if taken:
+            return "failed", "the backup folder has a file of that name"
+        filesystem.create_dir(folder, recursive=True)
+        filesystem.move(local, destination)
         return "moved", None
     if action == "purge":
         if filesystem.get_file_info(local).type == fs.FileType.NotFound:
@@ -194,19 +177,20 @@ def _apply_one(fs, path: str, action: str, target: str | None, remover: Remover
     return "failed", f"unknown action {action!r}"
 
 
-def apply_plan(plan: DataFrame, status_path: str, remover: Remover | None = None) -> DataFrame:
+def apply_plan(plan: DataFrame, status_path: str, remover: Remover | None = None, tasks: int = 64) -> DataFrame:
     """Carry out a retention plan on the executors and return one status per path.
 
-    Archiving copies each file into its backup day folder (creating only
-    the folders that receive a file) and checks the copy's size; a file
-    whose copy is already complete is not copied again.  The library never
-    deletes a listed path itself: the archived original and each expired
-    folder are removed by ``remover(path)``, a function the caller supplies
-    for its storage, and are reported as left in place without one.  The
-    status log is written once and read back, so inspecting it repeats no
-    work.  Raises ``RuntimeError`` when any path failed.
+    Archiving renames each file into its backup day folder within the file
+    system, creating only the folders that receive a file.  A name already
+    taken there is a failure: nothing is overwritten and the original stays.
+    The library never deletes a listed path itself: each expired folder is
+    handed to ``remover(path)``, a function the caller supplies for its
+    storage, and reported as left in place without one.  Paths are spread over
+    ``tasks`` tasks.  The status log is written once and read back, so
+    inspecting it repeats no work.  Raises ``RuntimeError`` when any path failed.
     """
-    statuses = plan.select("path", "action", "target").mapInPandas(_applier(remover), STATUS_SCHEMA)
+    spread = plan.select("path", "action", "target").repartition(tasks, "path")
+    statuses = spread.mapInPandas(_applier(remover), STATUS_SCHEMA)
     statuses.write.mode("errorifexists").parquet(status_path)
     log = plan.sparkSession.read.parquet(status_path)
     failed = log.where(F.col("status") == F.lit("failed")).limit(5).collect()

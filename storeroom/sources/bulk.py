@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from storeroom.operators.batching import assign_batches, bucket_count
 
@@ -84,12 +84,14 @@ def batch_actions(actions: DataFrame, max_items: int, key: str = "doc_id", order
     return assign_batches(actions, max_items, key, list(order_by), buckets)
 
 
-def deliver(batched: DataFrame, transport: Transport, log_path: str, text: str = "action") -> DataFrame:
+def deliver(
+    batched: DataFrame, transport: Transport, log_path: str, text: str = "action", tasks: int = 32
+) -> DataFrame:
     """Send every batch through ``transport``; write and return the delivery log.
 
     ``batched`` needs ``batch_id``, ``batch_pos`` and the ``text`` column
     holding each action's lines.  One log row per batch; ``log_path`` must
-    not exist yet.
+    not exist yet.  ``tasks`` tasks send at the same time.
     """
 
     def send(group: pd.DataFrame) -> pd.DataFrame:
@@ -107,12 +109,8 @@ def deliver(batched: DataFrame, transport: Transport, log_path: str, text: str =
             }
         )
 
-    log = batched.select("batch_id", "batch_pos", text).groupBy("batch_id").applyInPandas(send, DELIVERY_SCHEMA)
+    spread = batched.select("batch_id", "batch_pos", text).repartition(tasks, "batch_id")
+    log = spread.groupBy("batch_id").applyInPandas(send, DELIVERY_SCHEMA)
     log.write.mode("errorifexists").parquet(log_path)
     spark: SparkSession = batched.sparkSession
     return spark.read.parquet(log_path)
-
-
-def ndjson_lines(df: DataFrame, header: str = "header", body: str = "body") -> DataFrame:
-    """Join a header and a body column into one action text ending in newlines."""
-    return df.withColumn("action", F.concat(F.col(header), F.lit("\n"), F.col(body), F.lit("\n")))

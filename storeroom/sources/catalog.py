@@ -26,11 +26,18 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
+from storeroom.session import file_system
+
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _quote_table(name: str) -> str:
+    """``table`` or ``database.table``, quoted part by part."""
+    return ".".join(map(_quote, name.split(".")))
+
+
 def _literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -38,25 +45,32 @@ def _literal(value: str) -> str:
 def ensure_partitioned_table(
     spark: SparkSession, table: str, schema: str, partition_column: str, location: str
 ) -> None:
-    """Register ``table`` over ``location`` (creating it if new) and load its existing partitions."""
+    """Create ``table`` over ``location`` unless the catalog has it already, and load its existing partitions.
+
+    An existing table keeps the folder that the catalog names.
+    """
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({schema}) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {_quote_table(table)} ({schema}) USING parquet "
         f"PARTITIONED BY ({_quote(partition_column)}) LOCATION {_literal(location)}"
     )
-    if path_exists(location):
-        spark.sql(f"ALTER TABLE {_quote(table)} RECOVER PARTITIONS")
+    if path_exists(spark, table_location(spark, table)):
+        spark.sql(f"ALTER TABLE {_quote_table(table)} RECOVER PARTITIONS")
+
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists at ``path``, on whatever file system Spark uses for it."""
+    files, jvm_path = file_system(spark, path)
+    return files.exists(jvm_path)
 
-def path_exists(path: str) -> bool:
-    """Whether a file or folder exists at ``path`` (any filesystem pyarrow can open)."""
-    from pyarrow import fs
 
-    filesystem, local = fs.FileSystem.from_uri(path)
-    return filesystem.get_file_info(local).type != fs.FileType.NotFound
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that the catalog names for ``table``."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote_table(table)}").where("col_name = 'Location'")
+    return rows.first()["data_type"]
 
 
-def replace_partition(df: DataFrame, table: str, location: str, partition_column: str, value: str) -> int:
-    """Replace partition ``partition_column=value`` of ``table`` (stored at ``location``) with ``df``.
+def replace_partition(df: DataFrame, table: str, partition_column: str, value: str) -> int:
+    """Replace partition ``partition_column=value`` of ``table`` with ``df``, in the table's own folder.
 
     Returns the number of rows written.  Only that partition changes: the
     rows are labelled with ``value`` before the write, and dynamic overwrite
@@ -69,14 +83,14 @@ def replace_partition(df: DataFrame, table: str, location: str, partition_column
         counter, F.count(F.lit(1)).alias("rows")
     )
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_column).parquet(
-        location
+        table_location(spark, table)
     )
     written = int(counter.get["rows"])
     if written == 0:
         overwrite_partition(df.where(F.lit(False)), table, partition_column, value)
     else:
         spark.sql(
-            f"ALTER TABLE {_quote(table)} ADD IF NOT EXISTS PARTITION ({_quote(partition_column)} = {_literal(value)})"
+            f"ALTER TABLE {_quote_table(table)} ADD IF NOT EXISTS PARTITION ({_quote(partition_column)} = {_literal(value)})"
         )
     spark.catalog.refreshTable(table)
     return written
@@ -94,7 +108,7 @@ def overwrite_partition(df: DataFrame, table: str, partition_column: str, value:
     df.select(*data_columns).createOrReplaceTempView(view)
     try:
         spark.sql(
-            f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION ({_quote(partition_column)} = {_literal(value)}) "
+            f"INSERT OVERWRITE TABLE {_quote_table(table)} PARTITION ({_quote(partition_column)} = {_literal(value)}) "
             f"SELECT {', '.join(_quote(c) for c in data_columns)} FROM {_quote(view)}"
         )
     finally:
@@ -118,20 +132,20 @@ def drop_partitions(spark: SparkSession, table: str, partition_column: str, valu
         if value not in existing or value in dropped:
             continue
         spark.sql(
-            f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION ({_quote(partition_column)} = {_literal(value)}) "
+            f"INSERT OVERWRITE TABLE {_quote_table(table)} PARTITION ({_quote(partition_column)} = {_literal(value)}) "
             f"SELECT {nothing} WHERE false"
         )
         dropped.append(value)
     if dropped:
         specs = ", ".join(f"PARTITION ({_quote(partition_column)} = {_literal(v)})" for v in dropped)
-        spark.sql(f"ALTER TABLE {_quote(table)} DROP IF EXISTS {specs}")
+        spark.sql(f"ALTER TABLE {_quote_table(table)} DROP IF EXISTS {specs}")
     return dropped
 
 
 def partition_values(spark: SparkSession, table: str, partition_column: str) -> list[str]:
     """Values of the table's partitions: a list bounded by the number of partitions, not rows."""
     prefix = f"{partition_column}="
-    rows = spark.sql(f"SHOW PARTITIONS {_quote(table)}").collect()
+    rows = spark.sql(f"SHOW PARTITIONS {_quote_table(table)}").collect()
     return [r[0][len(prefix):] for r in rows if r[0].startswith(prefix)]
 
 
@@ -146,5 +160,5 @@ def publish_version(df: DataFrame, version_path: str, views: Iterable[str]) -> D
 
 
 def point_view(spark: SparkSession, view: str, path: str) -> None:
-    """Make ``view`` show the Parquet table at ``path``."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quote(view)} AS SELECT * FROM parquet.{_quote(path)}")
+    """Make the catalog view ``view`` show the Parquet table at ``path``, for later sessions too."""
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote_table(view)} AS SELECT * FROM parquet.{_quote(path)}")

@@ -18,7 +18,6 @@ as long as the key can change.
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -34,7 +33,7 @@ from storeroom.plans.cancellations import (
     SALE_TIE_BREAK,
 )
 from storeroom.plans.retention import CSV_SUFFIX
-from storeroom.sources.catalog import path_exists
+from storeroom.session import file_system
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -47,12 +46,9 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def stream_parquet(spark: SparkSession, folder: str, schema, glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """Read the Parquet files of ``folder`` as a stream, ``files_per_batch`` files per micro-batch."""
-    reader = spark.readStream.format("parquet").schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(folder)
+def stream_parquet(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
+    """Read the Parquet files at ``path`` (a folder or a pattern) as a stream, ``files_per_batch`` files per micro-batch."""
+    return spark.readStream.format("parquet").schema(schema).option("maxFilesPerTrigger", files_per_batch).load(path)
 
 
 def _write_changes(output: str):
@@ -80,20 +76,18 @@ def run_to_completion(changes: DataFrame, output: str, mode: str = "update") ->
     return query
 
 
-def _complete_folders(output: str, parent: str, prefix: str) -> list[tuple[int, str]]:
+def _complete_folders(spark: SparkSession, output: str, parent: str, prefix: str) -> list[tuple[int, str]]:
     """``(number, path)`` of the folders ``<output>/<parent>/<prefix><number>`` whose write finished."""
-    from pyarrow import fs
-
     folder = f"{output}/{parent}"
-    if not path_exists(folder):
+    files, root = file_system(spark, folder)
+    if not files.exists(root):
         return []
-    filesystem, root = fs.FileSystem.from_uri(folder)
     found = []
-    for info in filesystem.get_file_info(fs.FileSelector(root)):
-        name = info.base_name
-        if info.type != fs.FileType.Directory or not name.startswith(prefix) or not name[len(prefix):].isdigit():
+    for info in files.listStatus(root):
+        name = info.getPath().getName()
+        if not info.isDirectory() or not name.startswith(prefix) or not name[len(prefix):].isdigit():
             continue
-        if filesystem.get_file_info(posixpath.join(info.path, "_SUCCESS")).type == fs.FileType.File:
+        if files.exists(file_system(spark, f"{folder}/{name}/_SUCCESS")[1]):
             found.append((int(name[len(prefix):]), f"{folder}/{name}"))
     return sorted(found)
 
@@ -103,10 +97,10 @@ def read_changes(spark: SparkSession, output: str, schema) -> DataFrame:
 
     Empty when no batch has run.  Without a folded log this is every batch.
     """
-    folded = _complete_folders(output, "compacted", "upto=")
+    folded = _complete_folders(spark, output, "compacted", "upto=")
     after = folded[-1][0] if folded else -1
     paths = [folded[-1][1]] if folded else []
-    paths += [path for batch, path in _complete_folders(output, "changes", "batch_id=") if batch > after]
+    paths += [path for batch, path in _complete_folders(spark, output, "changes", "batch_id=") if batch > after]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -120,7 +114,7 @@ def compact_changes(spark: SparkSession, output: str, schema, keys: Sequence[str
     newest folded log and skip the batches it covers; the folders already
     written stay where they are.
     """
-    batches = _complete_folders(output, "changes", "batch_id=")
+    batches = _complete_folders(spark, output, "changes", "batch_id=")
     if not batches:
         return None
     last = batches[-1][0]

@@ -30,7 +30,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf_dir, duck, job, sql):
-    assert_same_rows(job(spark, sf_dir), duck, sql) > 0
+    assert assert_same_rows(job(spark, sf_dir), duck, sql) > 0
 
 
 SALE_SCHEMA = "sale_id string, client_id string, original_sale_id string, type_code string, sale_date string, remark string, loaded_at timestamp"

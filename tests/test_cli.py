@@ -15,7 +15,7 @@ def test_cancelled_orders_command(spark, small_dir, capsys):
 def test_customer_load_command(spark, small_dir, capsys):
     cli.main(["customer-load", "--data", small_dir, "--run-date", "20240115", "--as-of", "20240201"])
     out = capsys.readouterr().out
-    assert "update" in out and "receipts written" in out
+    assert "not acknowledged" in out and "receipts" not in out
 
 
 def test_retention_plan_command(spark, small_dir, capsys):

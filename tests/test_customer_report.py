@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf_dir, duck, job, sql):
-    assert_same_rows(job(spark, sf_dir), duck, sql) > 0
+    assert assert_same_rows(job(spark, sf_dir), duck, sql) > 0
 
 
 ORDERS = "customer_id string, order_id string, product string, is_active string, updated_on string"
@@ -86,15 +86,4 @@ def test_reversed_ids_keep_leading_zeros(spark):
 
 
 def test_order_item_json_matches_sql(spark, sf_dir, duck):
-    assert_same_rows(jobs.order_item_json(spark, sf_dir), duck, ref.ORDER_ITEM_JSON_SQL, json_columns=("item",)) > 0
-
-
-def test_file_inventory_lists_without_reading_content(spark, tmp_path):
-    from storeroom.sources.files import list_files
-
-    (tmp_path / "a.csv").write_text("1,2\n")
-    (tmp_path / "b.txt").write_text("x")
-    (tmp_path / "c.csv").write_text("")  # zero-byte files are not listed by the source
-    rows = list_files(spark, str(tmp_path), "*.csv").collect()
-    assert [(r.path.rsplit("/", 1)[-1], r.size_bytes) for r in rows] == [("a.csv", 4)]
-    assert "content" not in list_files(spark, str(tmp_path)).columns
+    assert assert_same_rows(jobs.order_item_json(spark, sf_dir), duck, ref.ORDER_ITEM_JSON_SQL, json_columns=("item",)) > 0

@@ -39,7 +39,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,opts", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf_dir, duck, job, sql, opts):
-    assert_same_rows(job(spark, sf_dir), duck, sql, **opts) > 0
+    assert assert_same_rows(job(spark, sf_dir), duck, sql, **opts) > 0
 
 
 def test_bulk_export_batches_and_files(spark, sf_dir):
@@ -211,3 +211,20 @@ def test_retry_rounds_on_the_responses_match_a_walk(spark, sf_dir):
         expected[doc] = (len(items), accepted, last.status, outcome)
     got = {r.doc_id: (r.rounds, r.accepted_round, r.last_status, r.outcome) for r in jobs.bulk_retry_rounds(spark, sf_dir).collect()}
     assert got == expected
+
+
+def test_unreadable_responses_leave_failed_receipts(spark, tmp_path):
+    from storeroom.plans import index_load
+
+    actions = spark.createDataFrame([(str(i), "update", "{}") for i in range(10)], "doc_id string, action string, payload string")
+    send = index_load.transport_receipts(lambda batch, text: ("page", "<html>busy</html>"), f"{tmp_path}/log", 4)
+    receipts = send(actions).collect()
+    assert sorted(r.doc_id for r in receipts) == [str(i) for i in range(10)]
+    assert {r.error_type for r in receipts} == {"unreadable_response"}
+
+
+def test_index_views_outlive_the_session(spark, small_dir):
+    from storeroom.jobs.index import customer_index_upsert
+
+    rows = customer_index_upsert(spark, small_dir).count()
+    assert spark.newSession().table("customer_index").count() == rows > 0

@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf_dir, duck, job, sql):
-    assert_same_rows(job(spark, sf_dir), duck, sql) > 0
+    assert assert_same_rows(job(spark, sf_dir), duck, sql) > 0
 
 
 def test_business_day_boundary(spark):
@@ -104,13 +104,22 @@ def test_apply_moves_and_purges_real_files(spark, tmp_path):
         plan.apply_plan(missing, str(tmp_path / "status3"), remover)
 
 
-def test_without_a_remover_nothing_listed_is_removed(spark, tmp_path):
+def test_without_a_remover_expired_folders_stay(spark, tmp_path):
     landing, backup, old = _setup(tmp_path)
     plan_df = _plan(spark, landing, backup, old)
     log = {r.path: r.status for r in plan.apply_plan(plan_df, str(tmp_path / "status"), None).collect()}
-    assert log == {str(landing / "a.csv"): "copied", str(landing / "b.csv"): "copied", str(old): "left_in_place"}
-    assert (landing / "a.csv").exists() and (backup / "20240110" / "a.csv").exists() and old.exists()
-    assert sorted(os.listdir(backup)) == ["20230101", "20240110", "20240111"]
+    assert log == {str(landing / "a.csv"): "moved", str(landing / "b.csv"): "moved", str(old): "left_in_place"}
+    assert old.exists() and sorted(os.listdir(backup)) == ["20230101", "20240110", "20240111"]
+
+
+def test_a_taken_name_is_a_failure(spark, tmp_path):
+    landing, backup, old = _setup(tmp_path)
+    (backup / "20240110").mkdir()
+    (backup / "20240110" / "a.csv").write_text("other")
+    with pytest.raises(RuntimeError, match="has a file of that name"):
+        plan.apply_plan(_plan(spark, landing, backup, old), str(tmp_path / "status"))
+    assert (landing / "a.csv").read_text() == "a.csv"
+    assert (backup / "20240110" / "a.csv").read_text() == "other"
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo", "Asia/Kolkata"])

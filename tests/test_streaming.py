@@ -52,7 +52,7 @@ def test_restart_resumes_without_losing_or_repeating_rows(spark, small_dir, tmp_
     for batch in (files[:3], files[3:]):
         for name in batch:
             shutil.copy(os.path.join(staged, name), os.path.join(source, name))
-        stream = inc.stream_parquet(spark, source, schema, glob="*.parquet")
+        stream = inc.stream_parquet(spark, source, schema)
         changes = inc.latest_sale_changes(stream)
         inc.run_to_completion(changes, output)
     result = inc.resolve_latest_sales(inc.read_changes(spark, output, changes.schema))
@@ -67,7 +67,7 @@ def test_resent_request_counts_once(spark, small_dir, tmp_path):
     source = str(tmp_path / "responses")
     responses.write.parquet(f"{source}/a")
     responses.write.parquet(f"{source}/b")  # every request arrives twice
-    stream = inc.stream_parquet(spark, f"{source}/*", responses.schema, glob="*.parquet")
+    stream = inc.stream_parquet(spark, f"{source}/*", responses.schema)
     changes = inc.error_count_changes(stream)
     out = str(tmp_path / "out")
     inc.run_to_completion(changes, out)
@@ -85,7 +85,7 @@ def test_folded_change_log_gives_the_same_result(spark, small_dir, tmp_path):
     for batch in (files[:2], files[2:4], files[4:]):
         for name in batch:
             shutil.copy(os.path.join(staged, name), os.path.join(source, name))
-        changes = inc.latest_sale_changes(inc.stream_parquet(spark, source, schema, glob="*.parquet"))
+        changes = inc.latest_sale_changes(inc.stream_parquet(spark, source, schema))
         inc.run_to_completion(changes, output)
         if batch is not files[4:]:
             assert inc.compact_changes(spark, output, changes.schema, ["sale_id"]) is not None
@@ -96,3 +96,12 @@ def test_folded_change_log_gives_the_same_result(spark, small_dir, tmp_path):
     # The read covers the newest folded log and the batches after it, not the whole log.
     whole_log = spark.read.parquet(os.path.join(output, "changes")).count()
     assert log.count() < whole_log
+
+
+def test_a_folder_of_part_files_gives_the_same_rows(spark, small_dir, tmp_path):
+    from storeroom.jobs import streams
+
+    spark.read.parquet(f"{small_dir}/stage_sales.parquet").repartition(3).write.parquet(f"{tmp_path}/stage_sales.parquet")
+    one = streams.stream_load_volume_hourly(spark, small_dir).collect()
+    parts = streams.stream_load_volume_hourly(spark, str(tmp_path), files_per_batch=2).collect()
+    assert one and sorted(one) == sorted(parts)
