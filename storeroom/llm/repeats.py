@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from storeroom.llm.anchors import RollingHash, mix, window_groups
 from storeroom.session import materialize
 
+JOINED_BYTES = 4_000_000  # texts are hashed together, about this much at a time
 STRETCH = "doc long, start long, stop long"  # suffix starts from start to stop, both included
 
 
@@ -43,40 +44,34 @@ def _groups(pieces: DataFrame, length: int, gram: int) -> DataFrame:
 
     def group(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, at, data in zip(batch["doc"], batch["at"], batch["bytes"]):
+            part = (batch["bytes"].str.len().cumsum() // JOINED_BYTES).to_numpy()
+            for number in np.unique(part):
+                rows = batch[part == number]
+                data = np.frombuffer(b"".join(rows["bytes"]), dtype=np.uint8)
                 if len(data) < length:
                     continue
-                hashes = RollingHash(np.frombuffer(data, dtype=np.uint8))
+                ends = rows["bytes"].str.len().cumsum().to_numpy()
+                begins = np.r_[0, ends[:-1]]
+                hashes = RollingHash(data)
                 anchor, place, first, last = window_groups(hashes, length, gram)
+                # Keep the starts whose slices lie in one piece: the one that holds their anchor.
+                piece = np.searchsorted(ends, place, side="right")
+                first, last = np.maximum(first, begins[piece]), np.minimum(last, ends[piece] - length)
+                inside = first <= last
+                anchor, place, first, last, piece = (x[inside] for x in (anchor, place, first, last, piece))
                 stretch = hashes.slices(first, last + length) ^ mix((place - first).astype(np.uint64))
+                shift = rows["at"].to_numpy()[piece] - begins[piece]
                 yield pd.DataFrame(
                     {
                         "anchor": anchor.view(np.int64),
                         "stretch": stretch.view(np.int64),
-                        "doc": doc,
-                        "start": first + at,
-                        "stop": last + at,
+                        "doc": rows["doc"].to_numpy()[piece],
+                        "start": first + shift,
+                        "stop": last + shift,
                     }
                 )
 
-    return pieces.mapInPandas(_merged(group), f"anchor long, stretch long, {STRETCH}")
-
-
-def _merged(function, rows: int = 50_000):
-    """Join the many small frames that ``function`` yields into fewer, larger ones."""
-
-    def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting, count = [], 0
-        for frame in function(batches):
-            waiting.append(frame)
-            count += len(frame)
-            if count >= rows:
-                yield pd.concat(waiting, ignore_index=True)
-                waiting, count = [], 0
-        if waiting:
-            yield pd.concat(waiting, ignore_index=True)
-
-    return merged
+    return pieces.mapInPandas(group, f"anchor long, stretch long, {STRETCH}")
 
 
 def _judged(groups: DataFrame, keep_first: bool) -> DataFrame:
@@ -104,14 +99,17 @@ def _cut(texts: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unpack = zstandard.ZstdDecompressor()
         for batch in batches:
+            rows = []
             for doc, data, spans in zip(batch["doc"], batch["bytes"], batch["open"]):
                 text = unpack.decompress(data)
-                yield pd.DataFrame(
-                    [(doc, s["start"], text[s["start"] : s["stop"] + length]) for s in spans],
-                    columns=["doc", "at", "bytes"],
-                )
-
-    return texts.join(per_doc, "doc").mapInPandas(_merged(cut, 5_000), "doc long, at long, bytes binary")
+                rows += [(doc, s["start"], text[s["start"] : s["stop"] + length]) for s in spans]
+                if len(rows) > 20_000:
+                    yield pd.DataFrame(rows, columns=["doc", "at", "bytes"])
+                    rows = []
+            if rows:
+                yield pd.DataFrame(rows, columns=["doc", "at", "bytes"])
+
+    return texts.join(per_doc, "doc").mapInPandas(cut, "doc long, at long, bytes binary")
 
 
 def repeated_stretches(texts: DataFrame, length: int = 200, keep_first: bool = True) -> DataFrame:
