@@ -33,15 +33,27 @@ class LanguageModel:
     rows: dict[str, int]  # where each entry's scores lie
     scores: np.ndarray
 
-    def word(self, word: str) -> np.ndarray:
-        marked = f"^{word}$"
-        if marked in self.rows:
-            return self.scores[self.rows[marked]]
-        for length in range(min(LONGEST_GRAM, len(marked)), 0, -1):
-            grams = [self.rows[g] for i in range(len(marked) - length + 1) if (g := marked[i : i + length]) in self.rows]
-            if grams:
-                return self.scores[grams].mean(axis=0)
-        return np.zeros(len(self.languages))
+    def words(self, words: Iterable[str]) -> np.ndarray:
+        """One row of scores per word; zeros where not even a single character was seen."""
+        found: list[int] = []
+        sizes: list[int] = []
+        row = self.rows.get
+        for word in words:
+            marked = f"^{word}$"
+            whole = row(marked)
+            if whole is not None:
+                found.append(whole)
+                sizes.append(1)
+                continue
+            before = len(found)
+            for length in range(min(LONGEST_GRAM, len(marked)), 0, -1):
+                found += [r for i in range(len(marked) - length + 1) if (r := row(marked[i : i + length])) is not None]
+                if len(found) > before:
+                    break
+            sizes.append(len(found) - before)
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        sums = [np.bincount(owner, self.scores[found, i], len(sizes)) for i in range(len(self.languages))]
+        return np.transpose(sums) / np.maximum(sizes, 1)[:, None]
 
 
 def learn_languages(
@@ -109,11 +121,12 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     block = words[at : at + REMEMBERED]
                     if len(number) > REMEMBERED:
                         number.clear()
-                    for word in set(block).difference(number):
-                        if len(number) == len(table):
+                    new = list(set(block).difference(number))
+                    if new:
+                        while len(number) + len(new) > len(table):
                             table = np.concatenate([table, np.zeros_like(table)])
-                        table[len(number)] = model.word(word)
-                        number[word] = len(number)
+                        table[len(number) : len(number) + len(new)] = model.words(new)
+                        number.update(zip(new, range(len(number), len(number) + len(new))))
                     total += table[list(map(number.__getitem__, block))].sum(axis=0)
                 belief = np.exp(total - total.max())
                 best = int(total.argmax())
