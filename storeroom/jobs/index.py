@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from storeroom.jobs import customers
 from storeroom.jobs.defaults import DOC_TYPE, MAX_ACTIONS, RETRY_ROUNDS
 from storeroom.plans import index_load as plan
-from storeroom.functions.documents import action_header, update_body
+from storeroom.functions.documents import action_header, action_text, update_body
 from storeroom.plans.customer_report import report_documents
 from storeroom.session import materialize, new_run_folder
 from storeroom.sources.bulk import NdjsonFileTransport, batch_actions, deliver
@@ -77,6 +77,24 @@ def bulk_retry_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.retry_rounds(_receipts(spark, data_dir), RETRY_ROUNDS)
 
 
+def bulk_resend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The actions to send again after a load, delivered as NDJSON bulk files.
+
+    Actions that failed for good are written beside the files.
+    """
+    folder = new_run_folder(spark, "bulk-resend")
+    requests = read_table(spark, data_dir, "bulk_requests")
+    last = materialize(plan.last_sent_actions(requests, _receipts(spark, data_dir)), "last-sent")
+    again = plan.actions_to_resend(last)
+    text = F.when(F.col("action") == "update", action_text(*plan.action_lines("update"))).otherwise(
+        action_text(*plan.action_lines("index"))
+    )
+    batched = batch_actions(again.select("doc_id", text.alias("text")), MAX_ACTIONS, order_by=("doc_id", "text"))
+    deliver(batched, NdjsonFileTransport(f"{folder}/files"), f"{folder}/deliveries", text="text")
+    plan.failed_for_good(last).write.mode("errorifexists").parquet(f"{folder}/failed")
+    return again
+
+
 def documents_to_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day's documents the index reported missing: the second-pass insert set."""
     missing = plan.missing_document_ids(_receipts(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storeroom.jobs.defaults import RUN_DATE
 from storeroom.plans import cancellations as plan
+from storeroom.plans import products, snapshot_changes
 from storeroom.sources.tables import read_table
 
 
@@ -87,3 +88,23 @@ def stage_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def original_sale_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale followed back through its original-sale links to the first sale of its chain."""
     return plan.original_sale_roots(_sales(spark, data_dir))
+
+
+def product_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One valid barcode per product, repaired where the stage damaged it."""
+    return products.product_barcodes(_products(spark, data_dir))
+
+
+def product_cancel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each product's sales end in a cancellation."""
+    return products.product_cancel_rates(_sales(spark, data_dir), _products(spark, data_dir))
+
+
+def snapshot_day_diff(spark: SparkSession, data_dir: str, old_day: str = RUN_DATE, new_day: str = "20240116") -> DataFrame:
+    """Rows added to and removed from the cancelled orders between two runs."""
+    return snapshot_changes.day_diff(read_table(spark, data_dir, "order_snapshots"), old_day, new_day)
+
+
+def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept snapshots of cancelled orders folded into validity periods."""
+    return snapshot_changes.history(read_table(spark, data_dir, "order_snapshots"))

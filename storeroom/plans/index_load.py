@@ -172,6 +172,39 @@ def unacknowledged_documents(report: DataFrame, receipts: DataFrame) -> DataFram
     )
 
 
+def last_sent_actions(requests: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Each document's last action in the request log, with the index's answer (``answered`` false if there is none).
+
+    Log rows that repeat give equal actions, of which one is kept.
+    """
+    sent = requests.select("request_id", "sent_at", F.posexplode("actions").alias("item_no", "sent"))
+    sent = sent.select("request_id", "sent_at", "item_no", "sent.*").where("doc_id IS NOT NULL")
+    last = latest_per_key(sent, ["doc_id"], greatest_first("sent_at", "request_id", "item_no"))
+    answers = receipts.select("request_id", "item_no", "status", "error_type", F.lit(True).alias("answered"))
+    return last.join(answers, ["request_id", "item_no"], "left").withColumn("answered", F.coalesce("answered", F.lit(False)))
+
+
+def resend_cause() -> Column:
+    """Why a last action must be sent again: missing, rejected or unanswered; NULL if it need not or cannot."""
+    missing = (F.col("action") == "update") & (F.col("error_type") == DOCUMENT_MISSING)
+    return (
+        F.when(~F.col("answered"), "unanswered").when(missing, "missing").when(F.col("status") == REJECTED_FOR_LOAD, "rejected")
+    )
+
+
+def actions_to_resend(last_sent: DataFrame) -> DataFrame:
+    """The next requests' actions; documents that an update missed are inserted whole."""
+    again = last_sent.withColumn("cause", resend_cause()).where("cause IS NOT NULL")
+    action = F.when(F.col("cause") == "missing", "index").otherwise(F.col("action"))
+    return again.select("doc_id", action.alias("action"), "cause", *DOCUMENT_FIELDS)
+
+
+def failed_for_good(last_sent: DataFrame) -> DataFrame:
+    """Last actions refused for a reason that sending them again would not mend."""
+    refused = F.col("answered") & ~F.coalesce(F.col("status").isin(list(ACKNOWLEDGED)), F.lit(False))
+    return last_sent.where(refused & resend_cause().isNull()).select("doc_id", "action", "status", "error_type")
+
+
 def retry_rounds(receipts: DataFrame, max_rounds: int) -> DataFrame:
     """Per document, the resend rounds its receipts show and how they ended.
 

@@ -169,3 +169,22 @@ SELECT i.segment, count(*) AS documents, count(a.doc_id) AS updated,
 FROM index_documents i LEFT JOIN acc a ON a.doc_id = i.doc_id
 GROUP BY i.segment
 """
+
+BULK_RESEND_SQL = f"""
+WITH receipts AS ({BULK_RECEIPTS_SQL}),
+items AS (
+  SELECT request_id, sent_at, unnest(range(len(actions))) AS item_no, unnest(actions) AS a
+  FROM (SELECT DISTINCT * FROM bulk_requests)),
+last AS (
+  SELECT * FROM items WHERE a.doc_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY a.doc_id ORDER BY sent_at DESC, request_id DESC, item_no DESC) = 1),
+answered AS (
+  SELECT l.a, CASE
+    WHEN r.request_id IS NULL THEN 'unanswered'
+    WHEN l.a.action = 'update' AND r.error_type = 'document_missing_exception' THEN 'missing'
+    WHEN r.status = 429 THEN 'rejected' END AS cause
+  FROM last l LEFT JOIN receipts r ON l.request_id = r.request_id AND l.item_no = r.item_no)
+SELECT a.doc_id AS doc_id, CASE WHEN cause = 'missing' THEN 'index' ELSE a.action END AS action, cause, a.name AS name,
+       a.customer_id AS customer_id, a.is_enabled AS is_enabled, a.summary AS summary, a.updated_on AS updated_on
+FROM answered WHERE cause IS NOT NULL
+"""

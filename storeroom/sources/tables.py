@@ -22,7 +22,11 @@ TABLE_COLUMNS: dict[str, tuple[str, ...]] = {
     "index_documents": (
         "doc_id", "name", "customer_id", "is_enabled", "summary", "updated_on", "segment",
     ),
+    "bulk_requests": ("request_id", "sent_at", "actions"),
     "bulk_responses": ("request_id", "sent_at", "body"),
+    "order_snapshots": (
+        "run_date", "cancelled_sale_id", "original_sale_id", "cancelled_on", "reason", "product_id", "barcode", "model", "flag",
+    ),
     "studies": ("doc_id", "name", "quantity", "updated_on", "legacy_code", "tags"),
     "landing_files": ("path", "modified_at", "size_bytes"),
     "backup_dirs": ("path", "modified_at"),
