@@ -10,15 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from storeroom.jobs import customers
-from storeroom.jobs.defaults import DOC_TYPE, MAX_ACTIONS, RETRY_ROUNDS
+from storeroom.jobs.defaults import AS_OF, DOC_TYPE, MAX_ACTIONS, RETRY_ROUNDS, RUN_DATE
 from storeroom.plans import index_load as plan
+from storeroom.functions.dates import is_valid_day_key
 from storeroom.functions.documents import action_header, action_text, update_body
-from storeroom.plans.customer_report import report_documents
-from storeroom.session import materialize, new_run_folder
+from storeroom.plans.customer_report import customer_report_backfill, report_documents
+from storeroom.session import intermediate_tables, materialize, new_run_folder, remove_run_folder, shared_folder
 from storeroom.sources.bulk import NdjsonFileTransport, batch_actions, deliver
-from storeroom.sources.catalog import publish_version
+from storeroom.sources.catalog import point_view, publish_version, view_property
 from storeroom.sources.tables import read_table
 
+LOADED_DAY = "loaded_day"  # the view property that says which day a caught-up index stands at
+
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bulk_responses")
@@ -73,7 +76,7 @@ def retry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bulk_retry_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resend rounds per document and how they ended, within the round limit."""
+    """Each document's series of resends and how they ended."""
     return plan.retry_rounds(_receipts(spark, data_dir), RETRY_ROUNDS)
 
 
@@ -132,19 +135,73 @@ def conflict_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted
 
 
-def customer_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_index_upsert(
+    spark: SparkSession, data_dir: str, view: str = "customer_index", run_date: str = RUN_DATE, as_of: str = AS_OF
+) -> DataFrame:
     """Merge the day's documents into the index and publish the new index version.
 
-    The new version is written under the shared folder and the view
-    ``customer_index`` is pointed at it; rejected (conflicting) ids are
-    written beside it.
+    The new version is written under the shared folder and ``view`` is
+    pointed at it; rejected (conflicting) ids are written beside it.
     """
     folder = new_run_folder(spark, "customer-index")
-    report = materialize(customers.report(spark, data_dir), "upsert-report")
-    accepted, rejected = plan.split_conflicts(report)
-    merged = plan.upsert(_index(spark, data_dir), accepted, "doc_id", plan.DOCUMENT_FIELDS)
-    rejected.write.mode("errorifexists").parquet(f"{folder}/rejected")
-    return publish_version(merged, f"{folder}/version", ["customer_index"])
+    with intermediate_tables(spark):
+        report = materialize(customers.report(spark, data_dir, run_date, as_of), "upsert-report")
+        accepted, rejected = plan.split_conflicts(report)
+        merged = plan.upsert(_index(spark, data_dir), accepted, "doc_id", plan.DOCUMENT_FIELDS)
+        rejected.write.mode("errorifexists").parquet(f"{folder}/rejected")
+        return publish_version(merged, f"{folder}/version", [view])
+
+
+def customer_index_catch_up(
+    spark: SparkSession, data_dir: str, view: str = "customer_index_caught_up", resume: bool = False
+) -> DataFrame:
+    """Load every day of the work orders in order, each into the index version that the day before published.
+
+    The documents of all days are built together; then each day is merged,
+    written as a new version and published under ``view``, which also carries
+    the day it stands at.  With ``resume`` a stopped run goes on after that
+    day, from that version; otherwise it starts from the index table.
+    Conflicting ids are listed per day under ``rejected``.  Of the versions
+    that a run wrote, the last two stay.
+    """
+    folder = new_run_folder(spark, "catch-up")
+    reached = view_property(spark, view, LOADED_DAY) if resume else None
+    orders = read_table(spark, data_dir, "work_orders").where(is_valid_day_key("updated_on"))
+    if reached:
+        orders = orders.where(F.col("updated_on") > reached)
+    days = [r[0] for r in orders.select("updated_on").distinct().orderBy("updated_on").collect()]  # bounded by the calendar
+    with intermediate_tables(spark):
+        reports = customer_report_backfill(orders, read_table(spark, data_dir, "work_customers"), "")
+        reports = materialize(reports.withColumn("updated_on", F.col("run_date")), "catch-up-reports")
+        accepted, rejected = plan.split_conflicts(reports, "run_date", "doc_id")
+        accepted.write.partitionBy("run_date").parquet(f"{folder}/changes")
+        rejected.write.parquet(f"{folder}/rejected")
+    changes = spark.read.schema(accepted.schema).parquet(f"{folder}/changes")
+    current = spark.table(view) if reached else _index(spark, data_dir)
+    if not days and not reached:
+        return publish_version(current, f"{folder}/unchanged", [view])
+    versions: list[str] = []
+    for day in days:
+        merged = plan.upsert(current, changes.where(F.col("run_date") == day).drop("run_date"), "doc_id", plan.DOCUMENT_FIELDS)
+        versions.append(f"{folder}/{day}")
+        current = publish_version(merged, versions[-1], [])
+        point_view(spark, view, versions[-1], {LOADED_DAY: day})
+        if len(versions) > 2:
+            remove_run_folder(spark, versions.pop(0))
+    return current
+
+
+def index_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the index from its backup and the confirmed actions of the request log, as a new version.
+
+    Actions whose outcome is unknown are listed beside it.
+    """
+    folder = new_run_folder(spark, "index-recovery")
+    requests = read_table(spark, data_dir, "bulk_requests")
+    with intermediate_tables(spark):
+        receipts = materialize(_receipts(spark, data_dir), "recovery-receipts")
+        plan.unknown_outcomes(requests, receipts).write.parquet(f"{folder}/unknown")
+        return publish_version(plan.recovered_index(_index(spark, data_dir), requests, receipts), f"{folder}/version", [])
 
 
 def customer_index_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,17 +213,18 @@ def customer_index_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = new_run_folder(spark, "customer-load")
     accepted, _ = plan.split_conflicts(customers.report(spark, data_dir))
-    documents = materialize(report_documents(accepted), "load-documents")
-    receipts_for = plan.index_table_receipts(_index(spark, data_dir), DOC_TYPE)
-    actions, receipts = plan.two_pass_load(documents, receipts_for)
-    actions = materialize(actions, "load-actions")
-    for kind in ("update", "index"):
-        lines = actions.where(F.col("action") == F.lit(kind)).select(
-            "doc_id", F.concat(action_header(kind), F.lit("\n"), F.col("payload"), F.lit("\n")).alias("text")
-        )
-        batched = batch_actions(lines, MAX_ACTIONS, order_by=("doc_id", "text"))
-        deliver(batched, NdjsonFileTransport(f"{folder}/{kind}"), f"{folder}/{kind}-deliveries", text="text")
-    receipts.write.mode("errorifexists").parquet(f"{folder}/receipts")
+    with intermediate_tables(spark):
+        documents = materialize(report_documents(accepted), "load-documents")
+        receipts_for = plan.index_table_receipts(_index(spark, data_dir), DOC_TYPE)
+        actions, receipts = plan.two_pass_load(documents, receipts_for)
+        actions = publish_version(actions, f"{folder}/actions", [])
+        for kind in ("update", "index"):
+            lines = actions.where(F.col("action") == F.lit(kind)).select(
+                "doc_id", F.concat(action_header(kind), F.lit("\n"), F.col("payload"), F.lit("\n")).alias("text")
+            )
+            batched = batch_actions(lines, MAX_ACTIONS, order_by=("doc_id", "text"))
+            deliver(batched, NdjsonFileTransport(f"{folder}/{kind}"), f"{folder}/{kind}-deliveries", text="text")
+        receipts.write.mode("errorifexists").parquet(f"{folder}/receipts")
     return actions
 
 
@@ -181,17 +239,22 @@ def load_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_export_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load's first-pass update actions as NDJSON files of at most 500 actions each.
 
-    Returns one row per action with its batch id and its two lines, exactly
-    as written.
+    The files lie in a folder named by the run date and a checksum of all
+    actions: a rerun writes the same files again, and changed actions never
+    mix with an earlier export.  Returns one row per action with its batch
+    id and its two lines, exactly as written.
     """
     folder = new_run_folder(spark, "bulk-export")
     accepted, _ = plan.split_conflicts(customers.report(spark, data_dir))
     actions = report_documents(accepted).select(
         "doc_id", action_header("update").alias("header"), update_body(F.col("doc")).alias("body")
     )
-    lines = materialize(actions.withColumn("text", F.concat("header", F.lit("\n"), "body", F.lit("\n"))), "export-lines")
-    batched = materialize(batch_actions(lines, MAX_ACTIONS, order_by=("doc_id", "text")), "export-batches")
-    deliver(batched, NdjsonFileTransport(f"{folder}/files"), f"{folder}/deliveries", text="text")
+    with intermediate_tables(spark):
+        lines = materialize(actions.withColumn("text", F.concat("header", F.lit("\n"), "body", F.lit("\n"))), "export-lines")
+        checksum = lines.agg(F.hex(F.expr("bit_xor(xxhash64(text))"))).first()[0] or "empty"
+        batched = publish_version(batch_actions(lines, MAX_ACTIONS, order_by=("doc_id", "text")), f"{folder}/actions", [])
+    files = f"{shared_folder(spark)}/storeroom/exports/customer-updates-{RUN_DATE}-{checksum.lower()}"
+    deliver(batched, NdjsonFileTransport(files), f"{folder}/deliveries", text="text")
     return batched.select("doc_id", "batch_id", "header", "body")
 
 
@@ -199,6 +262,6 @@ def full_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole index as whole-document actions, written as NDJSON files of at most 500."""
     folder = new_run_folder(spark, "index-export")
     actions = plan.full_index_export(_index(spark, data_dir))
-    batched = materialize(batch_actions(actions, MAX_ACTIONS), "index-export-batches")
+    batched = publish_version(batch_actions(actions, MAX_ACTIONS), f"{folder}/actions", [])
     deliver(batched, NdjsonFileTransport(f"{folder}/files"), f"{folder}/deliveries")
     return batched.select("doc_id", "action")

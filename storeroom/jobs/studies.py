@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storeroom.plans import studies as plan
@@ -33,19 +35,21 @@ def studies_keyword_overflow(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.keyword_overflow(_studies(spark, data_dir))
 
 
-def _migrate(spark: SparkSession, data_dir: str) -> tuple[plan.MigrationAudit, str]:
+def migrate_studies(
+    spark: SparkSession, data_dir: str, aliases: Sequence[str] = plan.STUDY_ALIASES
+) -> tuple[plan.MigrationAudit, str]:
+    """Run one migration; returns its checks and where the new version lies."""
     version_path = f"{new_run_folder(spark, 'studies')}/version"
-    audit = plan.migrate(spark, _studies(spark, data_dir), table_path(data_dir, "studies"), version_path)
-    return audit, version_path
+    return plan.migrate(spark, _studies(spark, data_dir), table_path(data_dir, "studies"), version_path, aliases), version_path
 
 
 def studies_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the study index: write and check the new version, then move the aliases if it passed."""
-    _, version_path = _migrate(spark, data_dir)
+    _, version_path = migrate_studies(spark, data_dir)
     return spark.read.parquet(version_path)
 
 
 def studies_alias_switch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the two study aliases point after a migration attempt."""
-    audit, _ = _migrate(spark, data_dir)
+    audit, _ = migrate_studies(spark, data_dir)
     return plan.alias_targets(spark, audit)

@@ -22,7 +22,7 @@ import math
 
 from pyspark.sql import DataFrame, functions as F
 
-from storeroom.session import materialize, materialize_at, remove_run_folder
+from storeroom.session import materialize
 
 
 def _rounds_needed(nodes: int) -> int:
@@ -33,28 +33,27 @@ def _jump(active: DataFrame, max_rounds: int) -> DataFrame:
     """Pointer doubling over ``(id, ptr, hops)``.
 
     A pointer whose target is not in ``active`` has arrived and keeps its
-    value.  Stops early once no pointer moves.
+    value; it is set aside and only looked up from then on, so each round
+    joins and writes just the pointers that still move.  Stops once none does.
     """
-    current = active
-    previous = None
+    moving, arrived = active, None
     for _ in range(max_rounds):
-        target = current.select(
-            F.col("id").alias("t_id"), F.col("ptr").alias("t_ptr"), F.col("hops").alias("t_hops")
-        )
-        step = current.join(target, current["ptr"] == target["t_id"], "left").select(
-            "id",
-            F.coalesce(F.col("t_ptr"), F.col("ptr")).alias("ptr"),
-            (F.col("hops") + F.coalesce(F.col("t_hops"), F.lit(0))).alias("hops"),
-            F.col("t_id").isNotNull().alias("moved"),
+        known = moving if arrived is None else arrived.unionByName(moving)
+        target = known.select(F.col("id").alias("t_id"), F.col("ptr").alias("t_ptr"), F.col("hops").alias("t_hops"))
+        step = materialize(
+            moving.join(target, moving["ptr"] == target["t_id"], "left").select(
+                "id",
+                F.coalesce(F.col("t_ptr"), F.col("ptr")).alias("ptr"),
+                (F.col("hops") + F.coalesce(F.col("t_hops"), F.lit(0))).alias("hops"),
+                F.col("t_id").isNotNull().alias("moved"),
+            ),
+            "chain-round",
         )
-        step, path = materialize_at(step, "chain-round")
-        if previous is not None:
-            remove_run_folder(active.sparkSession, previous)  # only the newest round is read from here on
-        previous = path
-        current = step.select("id", "ptr", "hops")
-        if step.where("moved").limit(1).count() == 0:
-            break
-    return current
+        done, moving = step.where("NOT moved").drop("moved"), step.where("moved").drop("moved")
+        arrived = done if arrived is None else arrived.unionByName(done)
+        if moving.limit(1).count() == 0:
+            return arrived
+    return arrived.unionByName(moving)
 
 
 def follow_links(nodes: DataFrame, links: DataFrame) -> DataFrame:

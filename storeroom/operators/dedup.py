@@ -31,3 +31,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     """
     window = Window.partitionBy(*keys).orderBy(*order_by)
     return df.withColumn(_RANK, F.row_number().over(window)).where(F.col(_RANK) == 1).drop(_RANK)
+
+
+def row_digest(*columns: str) -> Column:
+    """A 32-byte digest that tells rows apart by these columns, NULL and '' included.
+
+    Grouping by it instead of by the columns keeps long text out of the shuffle.
+    """
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in columns])), 256))

@@ -15,9 +15,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from storeroom.functions.dates import parse_sale_date
+from storeroom.functions.dates import DAY_KEY_FORMAT, local_date, parse_day_key, parse_sale_date, to_date
 from storeroom.operators.chains import follow_links
-from storeroom.operators.dedup import greatest_first, latest_per_key
+from storeroom.operators.dedup import greatest_first, latest_per_key, row_digest
 from storeroom.session import materialize
 
 # Type codes that mark a sale as cancelled.  Compared exactly: case and
@@ -128,6 +128,50 @@ def cancelled_orders(
     )
 
 
+def cancelled_orders_by_day(
+    sales: DataFrame, products: DataFrame, first_day: str, last_day: str, codes: Sequence[str] = CANCELLATION_CODES
+) -> DataFrame:
+    """The snapshot of every day from ``first_day`` to ``last_day``, each from what had arrived by its end.
+
+    Sale versions count from the business day they were loaded, product loads
+    from their load day, or always if that is no real day.  Every version is
+    the latest one for a span of days; the spans of a sale and its products
+    are joined once and only the result is spread over its days, so the
+    stage is read and shuffled once however many days are asked for.
+    """
+    first, last = (F.lit(to_date(day)) for day in (first_day, last_day))
+    versions = _latest_spans(
+        sales.where(F.col("sale_id") != ""), ["sale_id"], local_date("loaded_at"), ("sale_date", *SALE_TIE_BREAK), first, last
+    )
+    loads = _latest_spans(
+        products.where(F.col("sale_id") != ""), ["sale_id", "product_id"], parse_day_key("load_date"),
+        ("load_date", "model", "barcode"), first, last,
+    ).withColumnsRenamed({"since": "load_since", "until": "load_until"})
+    both = blank_placeholder_dates(versions.where(F.col("type_code").isin(list(codes)))).join(loads, "sale_id")
+    since, until = F.greatest("since", "load_since"), F.least("until", "load_until")
+    days = both.where(since <= until).withColumn("day", F.explode(F.sequence(since, until)))
+    return days.select(
+        F.col("sale_id").alias("cancelled_sale_id"), "original_sale_id", F.col("sale_date").alias("cancelled_on"),
+        F.col("remark").alias("reason"), "product_id", "barcode", "model", F.lit(0).cast("int").alias("flag"),
+        F.date_format("day", DAY_KEY_FORMAT).alias("run_date"),
+    )
+
+
+def _latest_spans(rows: DataFrame, keys: list[str], arrived: Column, ranking: Sequence[str], first: Column, last: Column) -> DataFrame:
+    """The greatest row per key by ``ranking`` among those arrived so far, with the days ``since`` .. ``until`` it stays so.
+
+    Rows of one key and day are reduced to the greatest before the shuffle.
+    """
+    since = F.greatest(arrived, first)  # ignores NULL: such rows count from the start
+    per_day = rows.groupBy(*keys, since.alias("since")).agg(F.max(F.struct(*ranking)).alias("latest")).where(F.col("since") <= last)
+    in_time = Window.partitionBy(*keys).orderBy("since")
+    return per_day.select(
+        *keys, "since",
+        F.coalesce(F.date_sub(F.lead("since").over(in_time), 1), last).alias("until"),
+        F.max("latest").over(in_time).alias("latest"),
+    ).select(*keys, "since", "until", "latest.*")
+
+
 # --- stage audits -----------------------------------------------------------
 
 
@@ -136,20 +180,22 @@ def reinstated_sales(sales: DataFrame, codes: Sequence[str] = CANCELLATION_CODES
 
     One aggregation per sale: the latest version is found with ``max`` over a
     struct whose fields follow the version ranking (struct ordering puts NULL
-    lowest, which is exactly 'greatest first, NULL last'), and the count of
-    distinct cancelling rows comes from the same pass after an exact
-    de-duplication of the stage.  Both aggregates combine map-side.
+    lowest, which is exactly 'greatest first, NULL last').  Before that, the
+    rows of a sale are brought down to one per distinct cancelling row, told
+    apart by digest, and one for all others.  Both steps combine map-side.
     """
     ranked = F.struct(
         *[F.col(c) for c in ("sale_date", *SALE_TIE_BREAK)], F.col("type_code").alias("latest_type")
     )
     is_cancel = F.col("type_code").isin(list(codes))
-    distinct_rows = sales.select(*SALE_COLUMNS).where(
-        F.col("sale_id").isNotNull() & (F.col("sale_id") != F.lit(""))
-    ).distinct()
-    per_sale = distinct_rows.groupBy("sale_id").agg(
-        F.max(ranked).alias("latest"),
-        F.count(F.when(is_cancel, F.lit(1))).alias("cancel_versions"),
+    versions = (
+        sales.select(*SALE_COLUMNS)
+        .where(F.col("sale_id") != F.lit(""))
+        .groupBy("sale_id", F.when(is_cancel, row_digest(*SALE_COLUMNS)).alias("cancel_version"))
+        .agg(F.max(ranked).alias("latest"))
+    )
+    per_sale = versions.groupBy("sale_id").agg(
+        F.max("latest").alias("latest"), F.count("cancel_version").alias("cancel_versions")
     )
     latest_type = F.col("latest.latest_type")
     return per_sale.where(
@@ -160,10 +206,12 @@ def reinstated_sales(sales: DataFrame, codes: Sequence[str] = CANCELLATION_CODES
 def sale_version_summary(sales: DataFrame) -> DataFrame:
     """Per sale id: versions, distinct versions, distinct type codes and last load time.
 
-    Exact duplicates are first counted per distinct row (one map-side
-    combined aggregation), then rolled up per sale.
+    Exact duplicates are first counted per distinct row, told apart by digest
+    so that long remarks are not shuffled, then rolled up per sale.
     """
-    per_row = sales.select(*SALE_COLUMNS).groupBy(*SALE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    per_row = sales.groupBy("sale_id", row_digest(*SALE_COLUMNS).alias("version")).agg(
+        F.count(F.lit(1)).alias("copies"), F.min("type_code").alias("type_code"), F.max("loaded_at").alias("loaded_at")
+    )
     return per_row.groupBy("sale_id").agg(
         F.sum("copies").cast("bigint").alias("versions"),
         F.count(F.lit(1)).alias("distinct_versions"),
@@ -182,17 +230,19 @@ def cancellation_counts(lines: DataFrame) -> DataFrame:
     """Cancelled lines per month of the cancellation date and cancellation code.
 
     ``lines`` are ``cancelled_order_lines``: the snapshot rows with their
-    sale's type code, so the cancellations are computed once.
+    sale's type code, so the cancellations are computed once.  A sale has one
+    month and code, so its first line stands for it, found within the lines'
+    own partitioning; products are counted after one aggregation per product.
     """
     month = F.date_format(parse_sale_date("cancelled_on"), "yyyyMM")
-    return (
-        lines.withColumn("month", month)
-        .groupBy("month", "type_code")
-        .agg(
-            F.countDistinct("cancelled_sale_id").alias("sales"),
-            F.count(F.lit(1)).alias("lines"),
-            F.countDistinct("product_id").alias("products"),
-        )
+    line = F.row_number().over(Window.partitionBy("sale_id").orderBy("product_id"))
+    per_product = (
+        lines.select("type_code", "product_id", month.alias("month"), (line == 1).cast("int").alias("is_first"))
+        .groupBy("month", "type_code", "product_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("is_first").alias("sales"))
+    )
+    return per_product.groupBy("month", "type_code").agg(
+        F.sum("sales").alias("sales"), F.sum("lines").alias("lines"), F.count("product_id").alias("products")
     )
 
 
@@ -213,7 +263,7 @@ def stage_exact_duplicates(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, distinct rows and repeated rows of each named table."""
     parts = []
     for name, df in tables.items():
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+        per_row = df.groupBy(row_digest(*df.columns).alias("row")).agg(F.count(F.lit(1)).alias("copies"))
         parts.append(
             per_row.agg(
                 F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("rows"),

@@ -123,3 +123,28 @@ ORDER BY sale_id NULLS FIRST, sale_date NULLS FIRST, original_sale_id NULLS FIRS
          remark NULLS FIRST, client_id NULLS FIRST, loaded_at NULLS FIRST
 LIMIT 20
 """
+
+SNAPSHOT_BACKFILL_SQL = f"""
+WITH days AS (SELECT CAST(d AS DATE) AS day, strftime(d, '%Y%m%d') AS run_date
+              FROM range(DATE '2024-01-01', DATE '2024-02-01', INTERVAL 1 DAY) AS t(d)),
+sales AS (
+  SELECT run_date, s.* FROM days JOIN stage_sales s
+    ON CAST(s.loaded_at AS TIMESTAMP) < CAST(day AS TIMESTAMP) + INTERVAL 1 DAY + INTERVAL 3 HOUR
+  QUALIFY row_number() OVER (
+    PARTITION BY run_date, sale_id
+    ORDER BY sale_date DESC NULLS LAST, original_sale_id DESC NULLS LAST, remark DESC NULLS LAST,
+             type_code DESC NULLS LAST, client_id DESC NULLS LAST, loaded_at DESC NULLS LAST) = 1),
+loads AS (
+  SELECT *, CASE WHEN regexp_full_match(load_date, '[0-9]{{8}}') THEN try_strptime(load_date, '%Y%m%d') END AS arrived
+  FROM stage_products),
+products AS (
+  SELECT run_date, l.* FROM days JOIN loads l ON l.arrived IS NULL OR l.arrived <= day
+  QUALIFY row_number() OVER (
+    PARTITION BY run_date, sale_id, product_id
+    ORDER BY load_date DESC NULLS LAST, model DESC NULLS LAST, barcode DESC NULLS LAST) = 1)
+SELECT s.sale_id AS cancelled_sale_id, s.original_sale_id,
+       CASE WHEN s.sale_date = '00.00.0000' THEN '' ELSE s.sale_date END AS cancelled_on, s.remark AS reason,
+       p.product_id, p.barcode, p.model, CAST(0 AS INTEGER) AS flag, s.run_date
+FROM sales s JOIN products p ON p.run_date = s.run_date AND p.sale_id = s.sale_id
+WHERE s.type_code IN {CODES} AND s.sale_id <> ''
+"""

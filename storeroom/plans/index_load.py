@@ -172,14 +172,18 @@ def unacknowledged_documents(report: DataFrame, receipts: DataFrame) -> DataFram
     )
 
 
+def sent_actions(requests: DataFrame) -> DataFrame:
+    """One row per action of the request log that names a document; repeated log rows repeat their actions."""
+    sent = requests.select("request_id", "sent_at", F.posexplode("actions").alias("item_no", "sent"))
+    return sent.select("request_id", "sent_at", "item_no", "sent.*").where("doc_id IS NOT NULL")
+
+
 def last_sent_actions(requests: DataFrame, receipts: DataFrame) -> DataFrame:
     """Each document's last action in the request log, with the index's answer (``answered`` false if there is none).
 
     Log rows that repeat give equal actions, of which one is kept.
     """
-    sent = requests.select("request_id", "sent_at", F.posexplode("actions").alias("item_no", "sent"))
-    sent = sent.select("request_id", "sent_at", "item_no", "sent.*").where("doc_id IS NOT NULL")
-    last = latest_per_key(sent, ["doc_id"], greatest_first("sent_at", "request_id", "item_no"))
+    last = latest_per_key(sent_actions(requests), ["doc_id"], greatest_first("sent_at", "request_id", "item_no"))
     answers = receipts.select("request_id", "item_no", "status", "error_type", F.lit(True).alias("answered"))
     return last.join(answers, ["request_id", "item_no"], "left").withColumn("answered", F.coalesce("answered", F.lit(False)))
 
@@ -206,35 +210,39 @@ def failed_for_good(last_sent: DataFrame) -> DataFrame:
 
 
 def retry_rounds(receipts: DataFrame, max_rounds: int) -> DataFrame:
-    """Per document, the resend rounds its receipts show and how they ended.
-
-    Each receipt of a document is one round, in sending order.  A rejected
-    (429) or missing (404 ``document_missing_exception``) item is resent in
-    the next round; other errors are final.  ``outcome`` is ``accepted``
-    when a round within the limit was acknowledged, ``exhausted`` when the
-    limit was used up without that, ``failed`` when the latest round within
-    the limit ended in a non-retryable error, and ``pending`` when a retry
-    is still due.
+    """Each document's resends, split into series that end when nothing more is to be sent.
+
+    Each receipt of a document is one round, in sending order.  A series ends
+    with an acknowledged round (``accepted``), an error that sending again
+    would not mend (``failed``) or its ``max_rounds``-th round (``exhausted``);
+    the next receipt starts a new one.  A last series that still waits for a
+    resend is ``pending``.  Every receipt belongs to exactly one series, so
+    ``last_status`` of a document's last series is its last status.
     """
     order = Window.partitionBy("doc_id").orderBy("sent_at", "request_id", "item_no")
-    rounds = receipts.select(
-        "doc_id", "sent_at", "request_id", "item_no", "status", "error_type",
-        F.row_number().over(order).alias("round"),
-    ).where(F.col("round") <= F.lit(max_rounds))
-    retryable = (F.col("status") == F.lit(REJECTED_FOR_LOAD)) | (F.col("error_type") == F.lit(DOCUMENT_MISSING))
-    per_doc = rounds.groupBy("doc_id").agg(
-        F.count(F.lit(1)).cast("int").alias("rounds"),
-        F.min(F.when(F.col("status").isin(list(ACKNOWLEDGED)), F.col("round"))).cast("int").alias("accepted_round"),
-        F.max(F.struct("round", "status", retryable.alias("retryable"))).alias("last"),
-    )
-    outcome = (
-        F.when(F.col("accepted_round").isNotNull(), F.lit("accepted"))
-        .when(~F.col("last.retryable") | F.col("last.retryable").isNull(), F.lit("failed"))
-        .when(F.col("rounds") >= F.lit(max_rounds), F.lit("exhausted"))
-        .otherwise(F.lit("pending"))
+    accepted = F.coalesce(F.col("status").isin(list(ACKNOWLEDGED)), F.lit(False))
+    retryable = F.coalesce((F.col("status") == REJECTED_FOR_LOAD) | (F.col("error_type") == DOCUMENT_MISSING), F.lit(False))
+    outcome = F.when(accepted, "accepted").when(~retryable, "failed")
+    settled = F.count(F.col("outcome")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    rounds = receipts.select("doc_id", "sent_at", "request_id", "item_no", "status", outcome.alias("outcome")).withColumn("settled", settled)
+    number = F.row_number().over(Window.partitionBy("doc_id", "settled").orderBy("sent_at", "request_id", "item_no"))
+    series = (
+        rounds.withColumn("number", number)
+        .groupBy("doc_id", "settled", F.floor((F.col("number") - 1) / max_rounds).alias("attempt"))
+        .agg(
+            F.count(F.lit(1)).cast("int").alias("rounds"),
+            F.min("sent_at").alias("first_sent_at"),
+            F.max(F.struct("number", "sent_at", "status", "outcome")).alias("last"),
+        )
     )
-    return per_doc.select(
-        "doc_id", "rounds", "accepted_round", F.col("last.status").alias("last_status"), outcome.alias("outcome")
+    return series.select(
+        "doc_id",
+        F.row_number().over(Window.partitionBy("doc_id").orderBy("settled", "attempt")).alias("series"),
+        "rounds",
+        "first_sent_at",
+        F.col("last.sent_at").alias("last_sent_at"),
+        F.col("last.status").alias("last_status"),
+        F.coalesce("last.outcome", F.when(F.col("rounds") >= max_rounds, "exhausted").otherwise("pending")).alias("outcome"),
     )
 
 
@@ -245,17 +253,18 @@ def _row(fields: Sequence[str]) -> Column:
     return F.struct(*[F.col(f) for f in fields])
 
 
-def split_conflicts(report: DataFrame, key: str = "doc_id", fields: Sequence[str] = DOCUMENT_FIELDS) -> tuple[DataFrame, DataFrame]:
-    """``(accepted, rejected)``: exact repeats collapse; a key with two different rows is rejected.
+def split_conflicts(report: DataFrame, *keys: str, fields: Sequence[str] = DOCUMENT_FIELDS) -> tuple[DataFrame, DataFrame]:
+    """``(accepted, rejected)``: exact repeats collapse; a key (by default ``doc_id``) with two different rows is rejected.
 
     One aggregation per key keeps the smallest and greatest row; the key is
     unambiguous exactly when the two are equal.  Both aggregates combine
     map-side, so repeated keys never gather in one task.
     """
-    per_key = report.groupBy(key).agg(F.min(_row(fields)).alias("lo"), F.max(_row(fields)).alias("hi"))
+    keys = keys or ("doc_id",)
+    per_key = report.groupBy(*keys).agg(F.min(_row(fields)).alias("lo"), F.max(_row(fields)).alias("hi"))
     same = F.col("lo").eqNullSafe(F.col("hi"))
-    accepted = per_key.where(same).select(key, *[F.col(f"lo.{f}").alias(f) for f in fields])
-    rejected = per_key.where(~same).select(key)
+    accepted = per_key.where(same).select(*keys, *[F.col(f"lo.{f}").alias(f) for f in fields])
+    rejected = per_key.where(~same).select(*keys)
     return accepted, rejected
 
 
@@ -292,6 +301,38 @@ def _present_keys(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return target.select(key).join(changes.select(key), key, "left_semi")
 
 
+def recovered_index(backup: DataFrame, requests: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The index rebuilt from a backup and the logged actions that the index confirmed.
+
+    Per document only the last confirmed action matters, as each sets all
+    document fields; one aggregation finds it and whether any action replaced
+    the whole document, which clears the columns that actions never supply.
+    Both combine map-side, so a document sent very often is no burden.
+    """
+    confirmed = receipts.where(F.col("status").isin(list(ACKNOWLEDGED))).select("request_id", "item_no")
+    applied = sent_actions(requests).where(F.col("action").isin("update", "index")).join(confirmed, ["request_id", "item_no"], "left_semi")
+    per_doc = applied.groupBy("doc_id").agg(
+        F.max_by(_row(DOCUMENT_FIELDS), F.struct("sent_at", "request_id", "item_no")).alias("__last"),
+        F.max(F.col("action") == "index").alias("__replaced"),
+    )
+    columns = []
+    for name in backup.columns:
+        if name in DOCUMENT_FIELDS:
+            columns.append(F.when(F.col("__replaced").isNotNull(), F.col(f"__last.{name}")).otherwise(F.col(name)).alias(name))
+        elif name == "doc_id":
+            columns.append(F.col(name))
+        else:
+            columns.append(F.when(~F.coalesce("__replaced", F.lit(False)), F.col(name)).alias(name))
+    return backup.join(per_doc, "doc_id", "full_outer").select(*columns)
+
+
+def unknown_outcomes(requests: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Logged actions that no readable response answers: the index may or may not hold them."""
+    answered = receipts.select("request_id", "item_no")
+    unknown = sent_actions(requests).join(answered, ["request_id", "item_no"], "left_anti")
+    return unknown.select("request_id", "item_no", "sent_at", "action", "doc_id").distinct()
+
+
 def index_change_set(report: DataFrame, index: DataFrame) -> DataFrame:
     """What the load would do to each doc id: insert, update, same or reject.
 

@@ -5,7 +5,7 @@ DataFrame plan in ``index_load`` returns; the tests compare the two.  JSON
 text columns are compared after parsing.
 """
 
-from storeroom.plans.customer_report_sql import CUSTOMER_REPORT_SQL
+from storeroom.plans.customer_report_sql import CUSTOMER_REPORT_BACKFILL_SQL, CUSTOMER_REPORT_SQL
 
 BULK_RECEIPTS_SQL = """
 WITH r AS (SELECT DISTINCT request_id, sent_at, body FROM bulk_responses),
@@ -188,3 +188,40 @@ SELECT a.doc_id AS doc_id, CASE WHEN cause = 'missing' THEN 'index' ELSE a.actio
        a.customer_id AS customer_id, a.is_enabled AS is_enabled, a.summary AS summary, a.updated_on AS updated_on
 FROM answered WHERE cause IS NOT NULL
 """
+
+_MERGED = """
+SELECT coalesce(i.doc_id, l.doc_id) AS doc_id,
+       CASE WHEN l.doc_id IS NOT NULL THEN l.name ELSE i.name END AS name,
+       CASE WHEN l.doc_id IS NOT NULL THEN l.customer_id ELSE i.customer_id END AS customer_id,
+       CASE WHEN l.doc_id IS NOT NULL THEN l.is_enabled ELSE i.is_enabled END AS is_enabled,
+       CASE WHEN l.doc_id IS NOT NULL THEN l.summary ELSE i.summary END AS summary,
+       CASE WHEN l.doc_id IS NOT NULL THEN l.updated_on ELSE i.updated_on END AS updated_on,
+       CASE WHEN l.replaced THEN NULL ELSE i.segment END AS segment
+FROM index_documents i FULL JOIN last l ON l.doc_id = i.doc_id
+"""
+
+CUSTOMER_INDEX_CATCH_UP_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT run_date, doc_id, name, customer_id, is_enabled, summary FROM ({CUSTOMER_REPORT_BACKFILL_SQL})
+  WHERE regexp_full_match(run_date, '[0-9]{{8}}') AND try_strptime(run_date, '%Y%m%d') IS NOT NULL),
+accepted AS (SELECT * FROM r QUALIFY count(*) OVER (PARTITION BY run_date, doc_id) = 1),
+last AS (
+  SELECT *, run_date AS updated_on, false AS replaced FROM accepted
+  QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY run_date DESC) = 1)
+{_MERGED}
+"""
+
+INDEX_RECOVERY_SQL = f"""
+WITH receipts AS ({BULK_RECEIPTS_SQL}),
+items AS (
+  SELECT request_id, sent_at, unnest(range(len(actions))) AS item_no, unnest(actions) AS a
+  FROM (SELECT DISTINCT * FROM bulk_requests)),
+confirmed AS (
+  SELECT i.request_id, i.sent_at, i.item_no, unnest(i.a) FROM items i
+  JOIN receipts r ON r.request_id = i.request_id AND r.item_no = i.item_no
+  WHERE r.status IN (200, 201) AND i.a.doc_id IS NOT NULL AND i.a.action IN ('update', 'index')),
+last AS (
+  SELECT *, bool_or(action = 'index') OVER (PARTITION BY doc_id) AS replaced FROM confirmed
+  QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY sent_at DESC, request_id DESC, item_no DESC) = 1)
+{_MERGED}
+"""

@@ -3,7 +3,7 @@
 Planning is a pure DataFrame job over file listings: which landing CSV files
 move into which per-day backup folder, and which expired backup folders go,
 oldest first and at most ``limit`` per run.  Applying a plan is separate:
-executors copy each file into its backup folder through ``pyarrow.fs`` and
+executors rename each file into its backup folder through ``pyarrow.fs`` and
 hand every path to be removed to a remover the caller supplies, report one
 status per path, and the run fails if any path failed.  Applying is
 idempotent: a file already in its backup folder counts as moved, and a
@@ -17,10 +17,12 @@ import posixpath
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, Window, functions as F
 
 from storeroom.functions.dates import day_key, is_expired, local_date, parse_day_key
 from storeroom.operators.ranking import rank_by_day
+from storeroom.sources.paths import open_path
 
 CSV_SUFFIX = ".csv"
 STATUS_SCHEMA = "path string, action string, target string, status string, detail string"
@@ -140,27 +142,27 @@ Remover = Callable[[str], None]
 
 def _applier(remover: Remover | None):
     def apply_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs
-
         for batch in batches:
             out = []
-            for path, action, target in zip(batch["path"], batch["action"], batch["target"]):
+            for path, action, target, claims in batch[["path", "action", "target", "claims"]].itertuples(index=False):
                 try:
-                    out.append((path, action, target, *_apply_one(fs, path, action, target, remover)))
+                    done = _apply_one(path, action, target, remover) if claims else ("failed", "another file takes that name")
                 except (OSError, ValueError) as exc:
-                    out.append((path, action, target, "failed", f"{type(exc).__name__}: {exc}"))
+                    done = "failed", f"{type(exc).__name__}: {exc}"
+                out.append((path, action, target, *done))
             yield pd.DataFrame(out, columns=["path", "action", "target", "status", "detail"])
 
     return apply_batches
 
 
-def _apply_one(fs, path: str, action: str, target: str | None, remover: Remover | None) -> tuple[str, str | None]:
-    filesystem, local = fs.FileSystem.from_uri(path)
+def _apply_one(path: str, action: str, target: str | None, remover: Remover | None) -> tuple[str, str | None]:
+    filesystem, local = open_path(path)
+    exists = lambda place: filesystem.get_file_info(place).type != fs.FileType.NotFound
     if action == "archive":
-        _, folder = fs.FileSystem.from_uri(target)
+        _, folder = open_path(target)
         destination = posixpath.join(folder, posixpath.basename(local))
-        taken = filesystem.get_file_info(destination).type != fs.FileType.NotFound
-        if filesystem.get_file_info(local).type == fs.FileType.NotFound:
+        taken = exists(destination)
+        if not exists(local):
             return ("already_moved", None) if taken else ("failed", "source file not found")
         if taken:
             return "failed", "the backup folder has a file of that name"
@@ -168,7 +170,7 @@ def _apply_one(fs, path: str, action: str, target: str | None, remover: Remover
         filesystem.move(local, destination)
         return "moved", None
     if action == "purge":
-        if filesystem.get_file_info(local).type == fs.FileType.NotFound:
+        if not exists(local):
             return "already_deleted", None
         if remover is None:
             return "left_in_place", "no remover supplied"
@@ -177,22 +179,29 @@ def _apply_one(fs, path: str, action: str, target: str | None, remover: Remover
     return "failed", f"unknown action {action!r}"
 
 
-def apply_plan(plan: DataFrame, status_path: str, remover: Remover | None = None, tasks: int = 64) -> DataFrame:
-    """Carry out a retention plan on the executors and return one status per path.
+def carry_out(plan: DataFrame, status_path: str, remover: Remover | None = None, tasks: int = 64) -> DataFrame:
+    """Carry out a retention plan on the executors and return one status per path, failures included.
 
     Archiving renames each file into its backup day folder within the file
     system, creating only the folders that receive a file.  A name already
     taken there is a failure: nothing is overwritten and the original stays.
+    Of several files that would take one name, the first by path moves.
     The library never deletes a listed path itself: each expired folder is
     handed to ``remover(path)``, a function the caller supplies for its
     storage, and reported as left in place without one.  Paths are spread over
     ``tasks`` tasks.  The status log is written once and read back, so
-    inspecting it repeats no work.  Raises ``RuntimeError`` when any path failed.
+    inspecting it repeats no work.
     """
-    spread = plan.select("path", "action", "target").repartition(tasks, "path")
-    statuses = spread.mapInPandas(_applier(remover), STATUS_SCHEMA)
-    statuses.write.mode("errorifexists").parquet(status_path)
-    log = plan.sparkSession.read.parquet(status_path)
+    same_name = Window.partitionBy("action", "target", F.substring_index("path", "/", -1)).orderBy("path")
+    claims = (F.col("action") != "archive") | (F.row_number().over(same_name) == 1)
+    spread = plan.select("path", "action", "target", claims.alias("claims")).repartition(tasks, "path")
+    spread.mapInPandas(_applier(remover), STATUS_SCHEMA).write.mode("errorifexists").parquet(status_path)
+    return plan.sparkSession.read.parquet(status_path)
+
+
+def apply_plan(plan: DataFrame, status_path: str, remover: Remover | None = None, tasks: int = 64) -> DataFrame:
+    """``carry_out``, raising ``RuntimeError`` when any path failed."""
+    log = carry_out(plan, status_path, remover, tasks)
     failed = log.where(F.col("status") == F.lit("failed")).limit(5).collect()
     if failed:
         details = "; ".join(f"{r.path}: {r.detail}" for r in failed)

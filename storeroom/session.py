@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +31,8 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+_in_block: ContextVar[list[str] | None] = ContextVar("intermediate_tables", default=None)
+
 
 def build_session(
     master: str | None = None, app_name: str = "storeroom", conf: dict[str, str] | None = None
@@ -72,7 +77,23 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     This cuts the lineage like a reliable checkpoint, but computes the plan
     only once; executors lost later re-read the files instead of recomputing.
     """
-    return materialize_at(df, label)[0]
+    table, path = materialize_at(df, label)
+    if (block := _in_block.get()) is not None:
+        block.append(path)
+    return table
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes inside the block when it ends; results must lie elsewhere by then."""
+    written: list[str] = []
+    token = _in_block.set(written)
+    try:
+        yield
+    finally:
+        _in_block.reset(token)
+        for path in written:
+            remove_run_folder(spark, path)
 
 
 def materialize_at(df: DataFrame, label: str) -> tuple[DataFrame, str]:

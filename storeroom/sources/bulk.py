@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from storeroom.operators.batching import assign_batches, bucket_count
+from storeroom.sources.paths import open_path
 
 DELIVERY_SCHEMA = "batch_id bigint, target string, actions bigint, bytes bigint, response string"
 
@@ -37,9 +38,7 @@ class NdjsonFileTransport:
         self.folder = folder.rstrip("/")
 
     def __call__(self, batch_id: int, text: str) -> tuple[str, str | None]:
-        from pyarrow import fs
-
-        filesystem, root = fs.FileSystem.from_uri(self.folder)
+        filesystem, root = open_path(self.folder)
         filesystem.create_dir(root, recursive=True)
         final = posixpath.join(root, f"batch-{batch_id:016d}.ndjson")
         staging = posixpath.join(root, f".batch-{batch_id:016d}.{uuid.uuid4().hex}.tmp")

@@ -20,7 +20,7 @@ given location:
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import uuid
 
@@ -70,28 +70,31 @@ def table_location(spark: SparkSession, table: str) -> str:
 
 
 def replace_partition(df: DataFrame, table: str, partition_column: str, value: str) -> int:
-    """Replace partition ``partition_column=value`` of ``table`` with ``df``, in the table's own folder.
+    """Replace partition ``partition_column=value`` of ``table`` with ``df``; returns the number of rows written."""
+    return replace_partitions(df.withColumn(partition_column, F.lit(value)), table, partition_column, [value])[value]
 
-    Returns the number of rows written.  Only that partition changes: the
-    rows are labelled with ``value`` before the write, and dynamic overwrite
-    leaves every partition the job did not write as it was.
+
+def replace_partitions(df: DataFrame, table: str, partition_column: str, values: Sequence[str]) -> dict[str, int]:
+    """Replace the named partitions of ``table`` with the rows of ``df``, in the table's own folder.
+
+    Returns the rows written per partition; one without rows is emptied.
+    Only the named partitions change: dynamic overwrite leaves every
+    partition that the job did not write as it was.
     """
     spark = df.sparkSession
     data_columns = [f.name for f in spark.table(table).schema.fields if f.name != partition_column]
     counter = Observation(f"partition_rows_{uuid.uuid4().hex}")
-    rows = df.select(*data_columns, F.lit(value).alias(partition_column)).observe(
-        counter, F.count(F.lit(1)).alias("rows")
-    )
+    per_value = [F.count(F.when(F.col(partition_column) == value, F.lit(1))).alias(value) for value in values]
+    rows = df.where(F.col(partition_column).isin(list(values))).select(*data_columns, partition_column).observe(counter, *per_value)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_column).parquet(
         table_location(spark, table)
     )
-    written = int(counter.get["rows"])
-    if written == 0:
+    written = {value: int(counter.get[value]) for value in values}
+    for value in (v for v, n in written.items() if n == 0):
         overwrite_partition(df.where(F.lit(False)), table, partition_column, value)
-    else:
-        spark.sql(
-            f"ALTER TABLE {_quote_table(table)} ADD IF NOT EXISTS PARTITION ({_quote(partition_column)} = {_literal(value)})"
-        )
+    specs = " ".join(f"PARTITION ({_quote(partition_column)} = {_literal(v)})" for v, n in written.items() if n)
+    if specs:
+        spark.sql(f"ALTER TABLE {_quote_table(table)} ADD IF NOT EXISTS {specs}")
     spark.catalog.refreshTable(table)
     return written
 
@@ -159,6 +162,19 @@ def publish_version(df: DataFrame, version_path: str, views: Iterable[str]) -> D
     return version
 
 
-def point_view(spark: SparkSession, view: str, path: str) -> None:
-    """Make the catalog view ``view`` show the Parquet table at ``path``, for later sessions too."""
-    spark.sql(f"CREATE OR REPLACE VIEW {_quote_table(view)} AS SELECT * FROM parquet.{_quote(path)}")
+def point_view(spark: SparkSession, view: str, source: str, properties: dict[str, str] | None = None) -> None:
+    """Make the catalog view ``view`` show the Parquet table at a path, or another catalog table, for later sessions too.
+
+    ``properties`` change together with what the view shows.
+    """
+    shown = f"parquet.{_quote(source)}" if "/" in source else _quote_table(source)
+    marks = ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in (properties or {}).items())
+    marks = f"TBLPROPERTIES ({marks}) " if marks else ""
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote_table(view)} {marks}AS SELECT * FROM {shown}")
+
+
+def view_property(spark: SparkSession, view: str, name: str) -> str | None:
+    """One property of a catalog view; None if the view or the property doesn't exist."""
+    if not spark.catalog.tableExists(view):
+        return None
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {_quote_table(view)}").collect()}.get(name)

@@ -1,7 +1,7 @@
 """Table scans.
 
-Every input is one Parquet dataset per table under a data folder.  Reads are
-lazy and select columns by name, so Catalyst prunes the scan to the columns a
+Every input is one Parquet dataset per table under a data folder, or one table
+of a catalog database.  Reads are lazy and select columns by name, so Catalyst prunes the scan to the columns a
 job needs and pushes filters into the Parquet reader.
 """
 
@@ -33,25 +33,17 @@ TABLE_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(source: str, name: str) -> str:
+    """Where a table lies: its path in a data folder, or its name in a catalog database.
 
+    ``source`` is a database if it holds neither ``/`` nor ``:``.
+    """
+    return f"{source.rstrip('/')}/{name}.parquet" if "/" in source or ":" in source else f"{source}.{name}"
 
-def read_table(spark: SparkSession, data_dir: str, name: str, columns: Iterable[str] | None = None) -> DataFrame:
-    """Read one table of the data folder, keeping its declared column order."""
-    df = spark.read.parquet(table_path(data_dir, name))
+
+def read_table(spark: SparkSession, source: str, name: str, columns: Iterable[str] | None = None) -> DataFrame:
+    """Read one table of a data folder or catalog database, keeping its declared column order."""
+    place = table_path(source, name)
+    df = spark.read.parquet(place) if "/" in place else spark.table(place)
     wanted = list(columns) if columns is not None else list(TABLE_COLUMNS.get(name, df.columns))
     return df.select(*wanted)
-
-
-def read_catalog_or_path(spark: SparkSession, name_or_path: str) -> DataFrame:
-    """Read a catalog table by name, or a Parquet dataset by path."""
-    if "/" in name_or_path or ":" in name_or_path:
-        return spark.read.parquet(name_or_path)
-    return spark.table(name_or_path)
-
-
-def sql_over_view(df: DataFrame, view: str, sql: str) -> DataFrame:
-    """Expose ``df`` to SQL as a temporary view and run ``sql`` against it."""
-    df.createOrReplaceTempView(view)
-    return df.sparkSession.sql(sql)

@@ -173,44 +173,45 @@ def test_retry_rounds_against_a_walk(spark):
         ("d", 0, 1, 3, 429, None), ("d", 1, 2, 3, 429, None), ("d", 2, 3, 3, 429, None),
         ("e", 0, 1, 4, 429, None),
         ("f", 0, 1, 5, 409, "version_conflict_engine_exception"),
+        ("g", 0, 1, 6, 200, None), ("g", 1, 2, 6, 429, None), ("g", 2, 3, 6, 201, None), ("g", 3, 4, 6, 400, None),
+        ("h", 0, 1, 7, 429, None), ("h", 1, 2, 7, 429, None), ("h", 2, 3, 7, 429, None), ("h", 3, 4, 7, 200, None),
+        ("i", 0, 1, 8, None, None),
     ]
     rows = [(d, t + dt.timedelta(minutes=m), r, i, s, e) for d, m, r, i, s, e in raw]
     receipts = spark.createDataFrame(
         rows, "doc_id string, sent_at timestamp, request_id bigint, item_no int, status int, error_type string"
     )
-    got = {r.doc_id: (r.rounds, r.accepted_round, r.last_status, r.outcome) for r in plan.retry_rounds(receipts, 3).collect()}
+    got = {(r.doc_id, r.series): (r.rounds, r.last_status, r.outcome) for r in plan.retry_rounds(receipts, 3).collect()}
     assert got == {
-        "a": (2, 2, 200, "accepted"),
-        "b": (2, 2, 201, "accepted"),
-        "c": (1, None, 400, "failed"),
-        "d": (3, None, 429, "exhausted"),
-        "e": (1, None, 429, "pending"),
-        "f": (1, None, 409, "failed"),
+        ("a", 1): (2, 200, "accepted"),
+        ("b", 1): (2, 201, "accepted"),
+        ("c", 1): (1, 400, "failed"),
+        ("d", 1): (3, 429, "exhausted"),
+        ("e", 1): (1, 429, "pending"),
+        ("f", 1): (1, 409, "failed"),
+        ("g", 1): (1, 200, "accepted"), ("g", 2): (2, 201, "accepted"), ("g", 3): (1, 400, "failed"),
+        ("h", 1): (3, 429, "exhausted"), ("h", 2): (1, 200, "accepted"),
+        ("i", 1): (1, None, "failed"),
     }
 
 
 def test_retry_rounds_on_the_responses_match_a_walk(spark, sf_dir):
     receipts = jobs.bulk_receipts(spark, sf_dir).collect()
-    per_doc = {}
-    for r in receipts:
-        per_doc.setdefault(r.doc_id, []).append(r)
-    expected = {}
-    for doc, items in per_doc.items():
-        items = sorted(items, key=lambda r: (r.sent_at, r.request_id, r.item_no))[:5]
-        accepted = next((i + 1 for i, r in enumerate(items) if r.status in (200, 201)), None)
-        last = items[-1]
-        retryable = last.status == 429 or last.error_type == "document_missing_exception"
-        if accepted is not None:
+    expected, running = {}, {}
+    for r in sorted(receipts, key=lambda r: (r.sent_at, r.request_id, r.item_no)):
+        series, rounds = running.get(r.doc_id, (1, 0))
+        rounds += 1
+        if r.status in (200, 201):
             outcome = "accepted"
-        elif not retryable:
+        elif r.status != 429 and r.error_type != "document_missing_exception":
             outcome = "failed"
-        elif len(items) >= 5:
-            outcome = "exhausted"
         else:
-            outcome = "pending"
-        expected[doc] = (len(items), accepted, last.status, outcome)
-    got = {r.doc_id: (r.rounds, r.accepted_round, r.last_status, r.outcome) for r in jobs.bulk_retry_rounds(spark, sf_dir).collect()}
-    assert got == expected
+            outcome = "exhausted" if rounds == 5 else "pending"
+        expected[r.doc_id, series] = (rounds, r.sent_at, r.status, outcome)
+        running[r.doc_id] = (series, rounds) if outcome == "pending" else (series + 1, 0)
+    rows = jobs.bulk_retry_rounds(spark, sf_dir).collect()
+    assert {(r.doc_id, r.series): (r.rounds, r.last_sent_at, r.last_status, r.outcome) for r in rows} == expected
+    assert sum(r.rounds for r in rows) == len(receipts) > 0
 
 
 def test_unreadable_responses_leave_failed_receipts(spark, tmp_path):
