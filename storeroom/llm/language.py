@@ -8,7 +8,7 @@ unseen word is judged by its longest character n-grams that were seen, with
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -113,7 +113,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             out = []
             for text in texts:
                 words = _LETTERS.findall((text or "").lower())
-                if not words or not model.languages:
+                if not any(c.isalpha() for word in words for c in word) or not model.languages:  # ½ is a word without a letter
                     out.append((UNKNOWN, 0.0))
                     continue
                 total = np.zeros(len(model.languages))

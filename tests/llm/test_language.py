@@ -25,3 +25,10 @@ def test_odd_rows(spark):
     none = learn_languages(spark.createDataFrame([], "text string, lang string"))
     assert {r.lang_pred for r in predict_languages(docs.drop("score"), none).collect()} == {"und"}
     assert predict_languages(docs.limit(0), model).count() == 0
+
+
+def test_numbers_are_not_letters(spark):
+    rows = [("the cat sat on the mat", "en"), ("die katze sitzt da", "de")]
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    docs = spark.createDataFrame([("½ ² 12 _ !",), ("½ the",)], "text string")
+    assert [r.lang_pred for r in predict_languages(docs, model).collect()] == ["und", "en"]
