@@ -25,6 +25,7 @@ SAMPLES = 4  # keys taken from each walk
 SAMPLED_STEPS = 14
 ITEMS_AT_ONCE = 50_000
 BATCH_BYTES = 2_000_000
+STARTS_AT_ONCE = 8192  # walks taken together, few enough for the processor's cache
 _SIGNS = bytes(32 if i < 128 and not chr(i).isalnum() else i for i in range(256))
 _TAG_BITS = 22
 
@@ -43,7 +44,7 @@ class Walks:
 
     def __init__(self, seed: int = 17):
         rng = np.random.default_rng(seed)
-        self.moves = rng.integers(0, 2, (WALKS, STEPS, 256), dtype=np.int32)
+        self.moves = rng.integers(0, 2, (WALKS, STEPS, 256), dtype=np.int32).astype(np.intp)
         self.letters = rng.integers(1, 1 << 62, 256, dtype=np.uint64)
         self.factors = rng.integers(1, 1 << 62, (WALKS, SAMPLES), dtype=np.uint64) | np.uint64(1)
         self.sampled = np.zeros((WALKS, STEPS, SAMPLES), dtype=bool)
@@ -52,17 +53,28 @@ class Walks:
                 self.sampled[walk, rng.choice(STEPS, SAMPLED_STEPS, replace=False), sample] = True
 
     def keys(self, data: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-        """One array of keys per walk and sample; ``data`` needs STEPS spare bytes at its end."""
+        """One array of keys per walk and sample for ascending ``starts``; ``data`` needs STEPS spare bytes at its end."""
         for walk in range(WALKS):
-            at = starts.astype(np.int64)
             keys = np.zeros((SAMPLES, len(starts)), dtype=np.uint64)
-            for step in range(STEPS):
-                seen = data[at]
-                for sample in np.flatnonzero(self.sampled[walk, step]):
-                    keys[sample] = (keys[sample] + self.letters[seen]) * self.factors[walk, sample]
-                at += self.moves[walk, step][seen]
+            for low in range(0, len(starts), STARTS_AT_ONCE):
+                at = starts[low : low + STARTS_AT_ONCE]
+                near, at = data[at[0] : at[-1] + STEPS].astype(np.intp), at - at[0]
+                self._walk(walk, near, at, keys[:, low : low + STARTS_AT_ONCE])
             yield from keys
 
+    def _walk(self, walk: int, data: np.ndarray, at: np.ndarray, keys: np.ndarray) -> None:
+        """Take all steps from ``at``, adding what is seen to ``keys``; arrays are reused, which saves most of the time."""
+        seen, move, letter = np.empty_like(at), np.empty_like(at), np.empty(len(at), dtype=np.uint64)
+        for step in range(STEPS):
+            data.take(at, out=seen, mode="clip")
+            samples = np.flatnonzero(self.sampled[walk, step])
+            if len(samples):
+                self.letters.take(seen, out=letter, mode="clip")
+            for sample in samples:
+                keys[sample] += letter
+                keys[sample] *= self.factors[walk, sample]
+            at += self.moves[walk, step].take(seen, out=move, mode="clip")
+
 
 def least_edits(item: bytes, text: bytes) -> int:
     """The smallest edit distance between ``item`` and any part of ``text`` (bit-parallel columns)."""
