@@ -4,8 +4,9 @@ Pieces are dealt into regions of bounded size.  In every region several
 islands each evolve a few packings: a crossover copies whole well-filled
 sequences from one parent into the other, drops the sequences that now hold
 repeated pieces, and puts the displaced pieces back where they fit best.
-Between epochs each island's best packing moves to the next island.  Pieces of
-sequences that end up with room to spare are dealt anew, until one region is left.
+Between epochs each island's best packing moves to the next island.  Sequences
+that end up with room to spare are dealt into new regions, where the evolution
+starts from them, as long as that saves sequences.
 """
 
 from __future__ import annotations
@@ -116,31 +117,46 @@ class Packings:
         return [p for _, _, p in scored]
 
 
-def _pack_regions(pieces: DataFrame, regions: int, capacity: int, islands: int, epochs: int, size: int, births: int) -> DataFrame:
-    """(region, row, piece, length, sequence, offset, fill) after evolving every region."""
-    dealt = pieces.withColumn("region", F.pmod(F.xxhash64("row", "piece", "length", F.lit(regions)), F.lit(regions)))
+def _held_sequences(members: list[dict]) -> list[list[list[int]]]:
+    """The packing that the pieces come from, if they have one."""
+    sequences: dict[int, list[int]] = {}
+    for number, member in enumerate(members):
+        if member["held"] is not None:
+            sequences.setdefault(member["held"], []).append(number)
+    return [list(sequences.values())] if sequences else []
+
+
+def _pack_regions(
+    pieces: DataFrame, number: int, regions: int, capacity: int, islands: int, epochs: int, size: int, births: int
+) -> DataFrame:
+    """(region, row, piece, length, sequence, offset, fill) after evolving every region.
+
+    Pieces with the same ``held``, the sequence they are in so far, meet in one
+    region, so no region ends with more sequences than it got.
+    """
+    together = F.when(F.col("held").isNull(), F.xxhash64("row", "piece", "length")).otherwise(F.col("held"))
+    dealt = pieces.withColumn("region", F.pmod(F.xxhash64(together, F.lit(number)), F.lit(regions)))
     state = (
         dealt.groupBy("region")
-        .agg(F.sort_array(F.collect_list(F.struct("length", "row", "piece"))).alias("pieces"))
+        .agg(F.sort_array(F.collect_list(F.struct("length", "row", "piece", "held"))).alias("pieces"))
         .withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(islands - 1))))
-        .withColumn("population", F.lit(None).cast("array<array<array<int>>>"))
     )
-    schema = "region long, island int, pieces array<struct<length: long, row: long, piece: int>>, population array<array<array<int>>>"
+    schema = "region long, island int, pieces array<struct<length: long, row: long, piece: int, held: long>>, population array<array<array<int>>>"
 
     def evolving(epoch: int):
         def evolve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                for region, island, members, population in batch.itertuples(index=False):
+                for region, island, members, *population in batch.itertuples(index=False):
                     rng = np.random.default_rng([region, island, epoch])
                     packings = Packings([m["length"] for m in members], capacity, rng)
-                    known = [] if population is None else [[list(s) for s in p] for p in population]
+                    known = [[list(s) for s in p] for p in population[0]] if population else _held_sequences(members)
                     best = packings.evolve(known, size, births)
                     yield pd.DataFrame({"region": [region], "island": [island], "pieces": [members], "population": [best]})
 
         return evolve
 
     for epoch in range(epochs):
-        spread = state.select("region", "island", "pieces", "population").repartition("region", "island")
+        spread = state.select("region", "island", "pieces", *["population"][:epoch]).repartition("region", "island")
         state = materialize(spread.mapInPandas(evolving(epoch), schema), "packings")
         if epoch < epochs - 1 and islands > 1:  # the best packing of each island moves to the next
             elite = state.select("region", ((F.col("island") + 1) % islands).alias("island"), F.slice("population", 1, 1).alias("elite"))
@@ -160,33 +176,40 @@ def _pack_regions(pieces: DataFrame, regions: int, capacity: int, islands: int,
 
 
 def pack(
-    pieces: DataFrame, capacity: int = 4096, region_pieces: int = 2000, islands: int = 2, epochs: int = 2, size: int = 3, births: int = 6
+    pieces: DataFrame, capacity: int = 4096, region_pieces: int = 2000, islands: int = 2, epochs: int = 2, size: int = 3, births: int = 6,
+    least_saving: float = 0.001,
 ) -> DataFrame:
     """Give every piece (row, piece, length) a sequence_id and an offset in it.
 
     No sequence holds more than ``capacity`` tokens, and offsets have no gaps.
-    Full pieces take a sequence each.  The others are packed region by region;
-    all but the last region's sequences that are less than 99.5 % full are
-    broken up and dealt again.
+    Full pieces take a sequence each.  The others are packed in regions of about
+    ``region_pieces``, however many pieces there are.  Sequences that are less
+    than 99.5 % full are dealt again, until they fit in one region, cannot be
+    fewer, or a round saves no more than the share ``least_saving`` of them.
     """
     full = pieces.where(F.col("length") >= capacity)
     rounds = [full.select("row", "piece", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"))]
-    rest = pieces.where(F.col("length") < capacity).select("row", "piece", "length")
-    regions = None
+    rest = pieces.where(F.col("length") < capacity).select("row", "piece", "length", F.lit(None).cast("long").alias("held"))
+    count, dealt = rest.count(), None
     for number in range(1, 64):
-        count = rest.count()
         if not count:
             break
-        # Each round has at most half the regions of the one before, so the dealing ends.
-        regions = math.ceil(count / region_pieces) if regions is None else min(math.ceil(count / region_pieces), max(1, regions // 2))
-        packed = materialize(_pack_regions(rest, regions, capacity, islands, epochs, size, births), "packed")
-        done = F.lit(True) if regions == 1 else F.col("fill") >= int(capacity * 0.995)
+        regions = math.ceil(count / region_pieces)
         # Ids of different rounds are kept apart by their sign and top bits.
         name = -(F.lit(number).cast("long") * (1 << 57) + F.col("region") * (1 << 20) + F.col("sequence") + 1)
-        rounds.append(packed.where(done).select("row", "piece", name.alias("sequence_id"), "offset"))
-        if regions == 1:
+        packed = materialize(_pack_regions(rest, number, regions, capacity, islands, epochs, size, births), "packed").withColumn("held", name)
+        roomy = F.col("fill") < int(capacity * 0.995)
+        first = F.col("offset") == 0
+        made, left, count, tokens = packed.agg(
+            F.count_if(first), F.count_if(first & roomy), F.count_if(roomy), F.sum(F.when(roomy, F.col("length")).otherwise(0))
+        ).first()
+        settled = dealt is not None and dealt - made <= least_saving * dealt
+        last = regions == 1 or settled or left <= math.ceil(tokens / capacity) or number == 63
+        done = F.lit(True) if last else ~roomy
+        rounds.append(packed.where(done).select("row", "piece", F.col("held").alias("sequence_id"), "offset"))
+        if last:
             break
-        rest = packed.where(~done).select("row", "piece", "length")
+        rest, dealt = packed.where(roomy).select("row", "piece", "length", "held"), left
     placed = rounds[0]
     for more in rounds[1:]:
         placed = placed.union(more)

@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
+from storeroom.llm import packing
 from storeroom.llm.packing import pack, pack_documents
 from storeroom.llm.tokens import WordTokenizer
 
@@ -65,3 +66,20 @@ def test_few_sequences_over_several_regions(spark):
     assert len(placed) == len(lengths)
     used = check_packing([(placed[i].sequence_id, placed[i].offset, n) for i, n in enumerate(lengths)], 4096)
     assert used <= math.ceil(sum(lengths) / 4096) + 2
+
+
+def test_regions_stay_bounded_when_no_sequence_can_be_full(spark, monkeypatch):
+    sizes, pack_regions = [], packing._pack_regions
+
+    def watched(pieces, *rest):
+        packed = pack_regions(pieces, *rest).cache()
+        sizes.extend(r["count"] for r in packed.groupBy("region").count().collect())
+        return packed
+
+    monkeypatch.setattr(packing, "_pack_regions", watched)
+    lengths = np.random.default_rng(3).integers(1400, 2001, 3000).tolist()  # two leave room, three never fit
+    pieces = spark.createDataFrame([(i, 0, n) for i, n in enumerate(lengths)], "row long, piece int, length long")
+    placed = {r["row"]: r for r in pack(pieces, region_pieces=300).collect()}
+    assert len(placed) == len(lengths)
+    assert check_packing([(placed[i].sequence_id, placed[i].offset, n) for i, n in enumerate(lengths)], 4096) <= 1510
+    assert max(sizes) < 600
