@@ -23,13 +23,18 @@ BLOCK_TAGS = frozenset(
     " header hr html label legend li main menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul".split()
 )
 HIDDEN_TAGS = frozenset("script style noscript template head title textarea svg iframe object".split())
+HEAD_TAGS = frozenset("base basefont bgsound head html link meta noscript script style template title".split())
 OTHER_TAGS = frozenset("nav aside footer form menu dialog button select".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Words in class and id values that mark advertising, navigation, notices and reader comments.
+# After "with-" or "no-" they tell what lies beside or is missing, not what the element is.
+_MARK = r"(?:^|\s|(?<!\bwith)(?<!\bwithout)(?<!\bhas)(?<!\bno)[_-])"
 _OTHER_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|login|masthead|menu|modal|nav\w*|newsletter"
+    _MARK + r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|login|masthead|menu|modal|nav\w*|newsletter"
     r"|notice|pagination|popup|promo\w*|related|replies|reply|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
 )
+# Articles inside these are comments and teasers; inside other marked elements they are the page's own.
+_OTHER_ARTICLES = re.compile(_MARK + r"(?:comments?|disqus|related|replies|reply)(?:$|[\s_-])")
 _SPACE = re.compile(r"\s+")
 _CUT_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")  # a tag that the end of the page cuts off
 
@@ -48,6 +53,7 @@ class _Open:
     tag: str
     other: bool
     article: bool
+    other_articles: bool = False  # whether articles inside are marked too
 
 
 class BlockParser(HTMLParser):
@@ -67,7 +73,14 @@ class BlockParser(HTMLParser):
             self.blocks.append(Block(text, text.count(" ") + 1, min(1.0, self.linked / len(text)), top.article, top.other))
         self.parts, self.linked = [], 0
 
+    def _leave_head(self) -> None:
+        """The end tag of head may be left out: whatever belongs to the body ends it."""
+        if self.stack and self.stack[-1].tag == "head":
+            self._pop(len(self.stack) - 1)
+
     def handle_starttag(self, tag, attrs):
+        if tag not in HEAD_TAGS:
+            self._leave_head()
         if tag in BLOCK_TAGS:
             self.flush()
         if tag == "br":
@@ -78,9 +91,14 @@ class BlockParser(HTMLParser):
             self._pop(len(self.stack) - 1)
         above = self.stack[-1] if self.stack else _Open("", False, False)
         names = " ".join(v.lower() for k, v in attrs if k in ("class", "id", "role") and v)
-        other = above.other or tag in OTHER_TAGS or (tag == "header" and not above.article) or bool(names and _OTHER_WORDS.search(names))
+        if tag in ("html", "body"):
+            names = ""  # theirs tell of the page, which has all parts
+        article = tag in ("article", "main")
+        part = tag in OTHER_TAGS or (tag == "header" and not above.article)
+        other = (above.other_articles if article else above.other) or part or bool(names and _OTHER_WORDS.search(names))
+        other_articles = above.other_articles or part or bool(names and _OTHER_ARTICLES.search(names))
         if tag in BLOCK_TAGS or tag in HIDDEN_TAGS or tag == "a" or other != above.other:
-            self.stack.append(_Open(tag, other, above.article or tag in ("article", "main")))
+            self.stack.append(_Open(tag, other, above.article or article, other_articles))
             self.hidden += tag in HIDDEN_TAGS
             self.links += tag == "a"
 
@@ -101,6 +119,8 @@ class BlockParser(HTMLParser):
         del self.stack[at:]
 
     def handle_data(self, data):
+        if data.strip():
+            self._leave_head()
         if not self.hidden:
             self.parts.append(data)
             if self.links:
@@ -135,6 +155,8 @@ LABELLED_PAGES = [
     [("<nav><li><a>A</a></nav>", 0), (f"<article><h1>Old nets, new nets and what they cost</h1><p>Old nets.</p><p>{_LONG}</p><p>No.</p><p>So they say here.</p><p>{_LONG}</p><li>one</li><li><a>two</a></li></article>", 8), ("<footer>About us and the harbour</footer>", 0)],
     [("<div class='ad'>Nets for sale.</div>", 0), (f"<article><h1>Boats</h1><p>They came in at noon with the rain behind them.</p><p>{_LONG} {_LONG} {_LONG} {_LONG}</p><p>Then.</p><p>{_LONG} {_LONG} {_LONG} {_LONG}</p></article>", 5), ("<footer>Imprint</footer>", 0)],
     [("<div class='ad'>Cheap boats, all week, at the old harbour wall.</div>", 0), ("<article><h1>Rope</h1><p>It broke.</p></article>", 2), ("<footer>Rope and boats</footer>", 0)],
+    [("<body class='no-sidebar'><div class='content-sidebar-wrap'><nav><a>Home</a></nav>", 0), (f"<main><h1>Sails</h1><p>{_LONG}</p><p>Torn.</p></main>", 3), ("<div class='sidebar'>More about sails and ropes</div></div>", 0)],
+    [("<html><head><title>Masts</title><body><div class='with-sidebar'><nav><a>Home</a></nav>", 0), (f"<div><p>{_LONG}</p><p>{_LONG}</p></div>", 2), ("<div class='sidebar'><a>Sails</a></div></div>", 0)],
     [("<article><p>Gone.</p></article>", 1), ("<footer>Harbour news, printed weekly since the first boat came in, by the people of the harbour for the people of the harbour.</footer>", 0)],
 ]
 

@@ -1,6 +1,6 @@
 """Main text of made-up pages."""
 
-from storeroom.llm.html import extract_main_text
+from storeroom.llm.html import extract_main_text, text_blocks
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <header><h1>Site</h1></header><nav><ul><li><a href="/a">Menu</a></li></ul></nav><div class="ad">Buy this now, it is very cheap today.</div>
@@ -20,6 +20,22 @@ def test_pages(spark):
     assert found[4] == main + "\n" + ("very long words " * 20_000).strip()
 
 
+def test_open_heads_and_marked_wrappers(spark):
+    text = "Rain fell on the harbour all morning and the boats stayed in while the crews mended their nets."
+    article = f"<article><h1>Rain</h1><p>{text}</p></article>"
+    pages = [
+        f"<html><head><title>T</title><meta charset='utf-8'><body>{article}",
+        f"<head><script>var a;</script>{article}",
+        f"<head><title>T</title></head><body class='has-banner cookies'><div class='content-sidebar-wrap'>{article}<div class='sidebar'>Old news</div></div>",
+        f"<div class='with-sidebar'>{article}</div>",
+        f"<div id='no-comments'>{article}</div>",
+    ]
+    found = extract_main_text(spark.createDataFrame(list(enumerate(pages)), "page_id int, html string")).collect()
+    assert {r.page_id: r.text for r in found} == dict.fromkeys(range(len(pages)), f"Rain\n{text}")
+    assert [b.text for b in text_blocks("<head><title>T</title> Plain text")] == ["Plain text"]
+    assert [b.marked for b in text_blocks("<div class='no-sidebar'><p>a</p><div class='sidebar'>b</div></div>")] == [False, True]
+
+
 def test_every_article_block_is_kept(spark, sf_dir):
     import re
     from html import unescape
