@@ -61,14 +61,15 @@ class TemplateIndex:
 
     def search(self, text: str, least_coverage: float) -> list[tuple[str, int, int, float]]:
         """(license, start, stop, coverage) of every notice, in code points."""
-        plain = " ".join(_WORD.findall(text.lower())).encode()
+        joined = " ".join(_WORD.findall(text)).lower()  # split first: lower-casing İ adds a sign that would end a word
+        plain = joined.encode()
         keys, places = _fingerprints(plain)
         some = np.flatnonzero(self.marked[keys >> np.uint64(64 - _TAG_BITS)])
         hits = [(int(places[i]), p) for i in some for p in self.postings.get(int(keys[i]), ())]
         if not hits:
             return []
         words = _words(text)
-        lower = [m[0].lower() for m in words]
+        lower = joined.split(" ")
         counted, at, number = {}, 0, 0
         for place in sorted({place for place, _ in hits}):
             number += plain.count(b" ", at, place + 1)

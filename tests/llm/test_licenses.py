@@ -1,6 +1,6 @@
 """License notices planted in made-up prose."""
 
-from storeroom.llm.licenses import TEMPLATES, align, find_licenses
+from storeroom.llm.licenses import TEMPLATES, TemplateIndex, align, find_licenses
 
 
 def test_alignment():
@@ -22,3 +22,9 @@ def test_planted_notices(spark):
     found = find_licenses(docs).collect()
     assert {(r.doc_id, r.license, r.start, r.stop) for r in found} == expected and len(found) == len(expected)
     assert find_licenses(docs.limit(0)).count() == 0
+
+
+def test_notice_after_turkish_capitals():
+    before = "İSTANBUL VE İZMİR İÇİN " * 20
+    text = before + "Released under the MIT License."
+    assert TemplateIndex(TEMPLATES).search(text, 0.8) == [("MIT", len(before), len(text) - 1, 1.0)]
