@@ -28,3 +28,25 @@ def test_notice_after_turkish_capitals():
     before = "İSTANBUL VE İZMİR İÇİN " * 20
     text = before + "Released under the MIT License."
     assert TemplateIndex(TEMPLATES).search(text, 0.8) == [("MIT", len(before), len(text) - 1, 1.0)]
+
+
+def test_versions_and_variants_are_told_apart():
+    index = TemplateIndex(TEMPLATES)
+    named = lambda text: [name.split(" (")[0] for name, *_ in index.search(text, 0.8)]
+    assert named("Licensed under CC BY 4.0") == ["CC-BY-4.0"]
+    assert named("Licensed under CC BY-NC-SA 3.0.") == ["CC-BY-NC-SA-3.0"]
+    assert named("This work is licensed under the GNU General Public License, version 2") == ["GPL-2.0"]
+    assert named("This work is licensed under the GNU General Public License, version 9") == []
+    assert named("This work is licensed under the GNU Lesser General Public License, version 2.1") == ["LGPL-2.1"]
+    assert named("Licensed under the Apache License, Version 1.1") == ["Apache-1.1"]
+    assert named("Released under the XYZ License") == []
+    assert named("// SPDX-License-Identifier: MPL-2.0") == ["MPL-2.0"]
+
+
+def test_changed_full_text():
+    text = TEMPLATES["Apache-2.0 (full text)"].split()
+    for at in range(30, len(text), 11):
+        text[at] = "changed"
+    text.insert(700, "and twenty more words " * 5)
+    (name, start, stop, coverage), = TemplateIndex(TEMPLATES).search("Before. " + " ".join(text) + " After.", 0.8)
+    assert (name, start, stop) == ("Apache-2.0 (full text)", 8, 8 + len(" ".join(text))) and 0.8 < coverage < 0.95
