@@ -3,6 +3,7 @@
 Every tree splits the vectors again and again at the median of a random
 projection; vectors near a split go to both sides.  Vectors that share a leaf
 of any tree are compared, and the links found are united into components.
+Trees are added until a pair at the threshold is likely to share a leaf.
 Since linked vectors always share a component, links are then counted exactly
 within each component.
 """
@@ -63,6 +64,44 @@ class Tree:
             node = np.concatenate([node[left] * 2, node[right] * 2 + 1])
         return rows, node
 
+    def shared(self, sample: np.ndarray, threshold: float) -> np.ndarray:
+        """For every sampled vector, the chance to share a leaf with another at ``threshold``.
+
+        Projections within a node are taken as normal.  Where a node's vectors
+        are on average closer than the threshold, links join them anyway.
+        """
+        projected = sample @ self.directions
+        node, chance = np.zeros(len(sample), dtype=np.int64), np.ones(len(sample))
+        for level, band in enumerate(self.bands):
+            value, inside = projected[:, level], node >> self.shift[level]
+            size = np.maximum(np.bincount(inside, minlength=len(band)), 1)
+            mean = (np.bincount(inside, value, len(band)) / size)[inside]
+            variance = np.maximum(np.bincount(inside, (value - mean) ** 2, len(band)) / size, 1e-12)[inside]
+            low, high = band[inside].T
+            alike = 1 - (1 - threshold) / variance  # correlation of the two projections
+            loose = alike > 0
+            alike = np.clip(alike, 0, 1 - 1e-9)
+            expected, spread = mean + alike * (value - mean), np.sqrt(variance * (1 - alike**2))
+            far = np.where(value < low, (expected - high) / spread, np.where(value > high, (low - expected) / spread, -np.inf))
+            chance[loose] *= 1 - _normal_share(far[loose])
+            node = node * 2 + (value > (low + high) / 2)
+        return chance
+
+
+def _normal_share(limits: np.ndarray) -> np.ndarray:
+    """The share of a normal distribution below each limit."""
+    return np.array([(1 + math.erf(x)) / 2 for x in (limits / math.sqrt(2)).tolist()])
+
+
+def grow_forest(sample: np.ndarray, depth: int, spill: float, least_trees: int, threshold: float, recall: float) -> list[Tree]:
+    """As many trees as pairs at ``threshold`` need to share a leaf of one with the chance ``recall``."""
+    forest: list[Tree] = []
+    missed = np.ones(len(sample))
+    while len(forest) < least_trees or missed.mean() > 1 - recall:
+        forest.append(Tree(sample, depth, spill, len(forest)))
+        missed *= 1 - forest[-1].shared(sample, threshold)
+    return forest
+
 
 def _unit(column: pd.Series) -> np.ndarray:
     vectors = np.stack(column.to_numpy()).astype(np.float64)
@@ -89,7 +128,7 @@ def _links_in_leaf(ids: np.ndarray, vectors: np.ndarray, threshold: float) -> tu
     return a, b
 
 
-def forest_links(vectors: DataFrame, threshold: float, trees: int, leaf_rows: int, spill: float) -> DataFrame:
+def forest_links(vectors: DataFrame, threshold: float, trees: int, leaf_rows: int, spill: float, recall: float) -> DataFrame:
     """Links (a, b) between the ids of ``vectors`` (id, vector) that share a leaf and reach the threshold."""
     depth = max(0, math.ceil(math.log2(max(1, vectors.count() / leaf_rows))))
     sampled = vectors.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("vector").toPandas()["vector"]
@@ -97,7 +136,7 @@ def forest_links(vectors: DataFrame, threshold: float, trees: int, leaf_rows: in
     for vector in sampled:
         by_size.setdefault(len(vector), []).append(vector)
     samples = {size: _unit(pd.Series(rows)) for size, rows in by_size.items()}
-    forests = {size: [Tree(s, depth, spill, t) for t in range(trees)] for size, s in samples.items()}
+    forests = {size: grow_forest(s, depth, spill, trees, threshold, recall) for size, s in samples.items()}
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -166,7 +205,7 @@ def link_counts(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.9, trees: int = 12, leaf_rows: int = 500, spill: float = 0.08
+    vectors: DataFrame, threshold: float = 0.9, trees: int = 12, leaf_rows: int = 500, spill: float = 0.08, recall: float = 0.99
 ) -> DataFrame:
     """Link vectors (vec_id, embedding) whose cosine reaches ``threshold`` and group what is linked.
 
@@ -175,6 +214,8 @@ def near_duplicate_vectors(
     own.  Vectors that are null, empty, zero or hold a null or non-finite
     number, and rows without vec_id, are linked with nothing; so are vectors
     of different sizes.  Equal vectors are compared once, for all their rows.
+    At least ``trees`` trees are grown, and more where a pair just at the
+    threshold would else be compared with a chance below ``recall``.
     """
     known = vectors.select("vec_id", "embedding")
     usable = F.expr(
@@ -185,7 +226,7 @@ def near_duplicate_vectors(
     distinct = materialize(
         valid.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors"
     )
-    links = forest_links(distinct.select("id", F.col("embedding").alias("vector")), threshold, trees, leaf_rows, spill)
+    links = forest_links(distinct.select("id", F.col("embedding").alias("vector")), threshold, trees, leaf_rows, spill, recall)
     components = connected_components(links)
     members = distinct.join(components, distinct["id"] == components["node"]).select(
         "id", F.col("embedding").alias("vector"), "copies", "component"

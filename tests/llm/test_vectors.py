@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from storeroom.llm.vectors import near_duplicate_vectors
+from storeroom.llm.vectors import grow_forest, near_duplicate_vectors
 from tests.llm.test_components import plain_components
 
 
@@ -40,3 +40,26 @@ def test_links_match_all_pairs(spark):
     assert sum(same) >= 0.97 * len(same)
     assert all(r.kept == (r.vec_id is not None and r.vec_id == r.component_id) for r in found)
     assert near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_enough_trees_for_deep_forests_of_similar_vectors():
+    rng = np.random.default_rng(5)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    centre = np.eye(1, 64)
+    apart = lambda n: unit(np.hstack([np.zeros((n, 1)), rng.standard_normal((n, 63))]))
+    others = np.sqrt(0.7) * centre + np.sqrt(0.3) * apart(10_000)  # mean cosine 0.7
+    one, turn = apart(500), apart(500)
+    turn = unit(turn - (turn * one).sum(axis=1, keepdims=True) * one)
+    near = 2 / 3 * one + np.sqrt(5) / 3 * turn
+    a, b = (np.sqrt(0.7) * centre + np.sqrt(0.3) * v for v in (one, near))
+    assert np.allclose((a * b).sum(axis=1), 0.9)
+
+    def met(forest):
+        found = np.zeros(500, dtype=bool)
+        for tree in forest:
+            leaves = [set(zip(*(x.tolist() for x in tree.leaves(v)))) for v in (a, b)]
+            found[[row for row, _ in leaves[0] & leaves[1]]] = True
+        return found.mean()
+
+    forest = grow_forest(others, 14, 0.08, 12, 0.9, 0.99)
+    assert met(forest[:12]) < 0.9 and met(forest) > 0.975
