@@ -31,14 +31,16 @@ NODE = (
 )
 
 
-def conversations_from_turns(turns: DataFrame) -> DataFrame:
+def conversations_from_turns(turns: DataFrame, *kept: str) -> DataFrame:
     """(conv_id, turns) from rows (conv_id, turn, role, text): in order of turn, null first, then of role and text.
 
-    Null roles and texts become empty; rows without a conv_id belong to no conversation.
+    Null roles and texts become empty; rows without a conv_id belong to no
+    conversation.  ``kept`` names columns that all rows of a conversation have
+    in common, which come first in the result.
     """
     said = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    ordered = turns.where("conv_id IS NOT NULL").groupBy("conv_id").agg(F.sort_array(F.collect_list(said)).alias("turns"))
-    return ordered.select("conv_id", F.transform("turns", lambda t: F.struct(t["role"], t["text"])).alias("turns"))
+    ordered = turns.where("conv_id IS NOT NULL").groupBy(*kept, "conv_id").agg(F.sort_array(F.collect_list(said)).alias("turns"))
+    return ordered.select(*kept, "conv_id", F.transform("turns", lambda t: F.struct(t["role"], t["text"])).alias("turns"))
 
 
 def _paths(conversations: DataFrame) -> DataFrame:
