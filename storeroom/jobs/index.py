@@ -17,10 +17,19 @@ from storeroom.functions.documents import action_header, action_text, update_bod
 from storeroom.plans.customer_report import customer_report_backfill, report_documents
 from storeroom.session import intermediate_tables, materialize, new_run_folder, remove_run_folder, shared_folder
 from storeroom.sources.bulk import NdjsonFileTransport, batch_actions, deliver
-from storeroom.sources.catalog import point_view, publish_version, view_property
-from storeroom.sources.tables import read_table
+from storeroom.sources.buckets import (
+    BucketedVersion,
+    buckets_for,
+    merged_buckets,
+    publish_buckets,
+    published_version,
+    write_buckets,
+)
+from storeroom.sources.catalog import publish_version, view_property
+from storeroom.sources.tables import read_table, table_path
 
-LOADED_DAY = "loaded_day"  # the view property that says which day a caught-up index stands at
+# Properties of an index view: the day it stands at, and the index table it started from.
+LOADED_DAY, INDEX_SOURCE = "loaded_day", "index_source"
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,21 +144,40 @@ def conflict_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted
 
 
+def _load_day(
+    start: DataFrame, view: str, source: str, current: BucketedVersion | None, accepted: DataFrame, folder: str, day: str
+) -> BucketedVersion:
+    """Merge a day's documents into version ``current`` of the index and publish the result under ``view``.
+
+    Without a current version, the index starts from the rows of ``start``, which lie in table ``source``.
+    """
+    merge = lambda index, changes: plan.upsert(index, changes, "doc_id", plan.DOCUMENT_FIELDS)
+    if current is None:
+        buckets = buckets_for(start.count())
+        folders = write_buckets(merge(start, accepted), "doc_id", buckets, f"{folder}/buckets")
+    else:
+        buckets = current.buckets
+        folders = merged_buckets(start.sparkSession, current, accepted, "doc_id", merge, f"{folder}/buckets")
+    return publish_buckets(start, view, buckets, folders, f"{folder}/table", {LOADED_DAY: day, INDEX_SOURCE: source})
+
+
 def customer_index_upsert(
     spark: SparkSession, data_dir: str, view: str = "customer_index", run_date: str = RUN_DATE, as_of: str = AS_OF
 ) -> DataFrame:
     """Merge the day's documents into the index and publish the new index version.
 
-    The new version is written under the shared folder and ``view`` is
-    pointed at it; rejected (conflicting) ids are written beside it.
+    The first load of a data folder starts from its index table, later ones from
+    the version that ``view`` shows, of which they rewrite only the buckets that hold the
+    day's documents.  Rejected (conflicting) ids are written beside them.
     """
     folder = new_run_folder(spark, "customer-index")
     with intermediate_tables(spark):
         report = materialize(customers.report(spark, data_dir, run_date, as_of), "upsert-report")
         accepted, rejected = plan.split_conflicts(report)
-        merged = plan.upsert(_index(spark, data_dir), accepted, "doc_id", plan.DOCUMENT_FIELDS)
         rejected.write.mode("errorifexists").parquet(f"{folder}/rejected")
-        return publish_version(merged, f"{folder}/version", [view])
+        source = table_path(data_dir, "index_documents")
+        current = published_version(spark, view) if view_property(spark, view, INDEX_SOURCE) == source else None
+        return _load_day(_index(spark, data_dir), view, source, current, accepted, folder, run_date).rows(spark)
 
 
 def customer_index_catch_up(
@@ -157,12 +185,12 @@ def customer_index_catch_up(
 ) -> DataFrame:
     """Load every day of the work orders in order, each into the index version that the day before published.
 
-    The documents of all days are built together; then each day is merged,
-    written as a new version and published under ``view``, which also carries
-    the day it stands at.  With ``resume`` a stopped run goes on after that
-    day, from that version; otherwise it starts from the index table.
-    Conflicting ids are listed per day under ``rejected``.  Of the versions
-    that a run wrote, the last two stay.
+    The documents of all days are built together; then each day is merged into
+    the buckets that hold its documents and published under ``view``, which also
+    carries the day it stands at.  With ``resume`` a stopped run goes on after
+    that day, from that version; otherwise it starts from the index table.
+    Conflicting ids are listed per day under ``rejected``.  Buckets that a run
+    wrote go once neither of the last two versions needs them.
     """
     folder = new_run_folder(spark, "catch-up")
     reached = view_property(spark, view, LOADED_DAY) if resume else None
@@ -177,18 +205,20 @@ def customer_index_catch_up(
         accepted.write.partitionBy("run_date").parquet(f"{folder}/changes")
         rejected.write.parquet(f"{folder}/rejected")
     changes = spark.read.schema(accepted.schema).parquet(f"{folder}/changes")
-    current = spark.table(view) if reached else _index(spark, data_dir)
+    current = published_version(spark, view) if reached else None
+    start, source = _index(spark, data_dir), table_path(data_dir, "index_documents")
     if not days and not reached:
-        return publish_version(current, f"{folder}/unchanged", [view])
-    versions: list[str] = []
+        return _load_day(start, view, source, None, changes.drop("run_date"), f"{folder}/unchanged", "").rows(spark)
+    written: set[str] = set()
     for day in days:
-        merged = plan.upsert(current, changes.where(F.col("run_date") == day).drop("run_date"), "doc_id", plan.DOCUMENT_FIELDS)
-        versions.append(f"{folder}/{day}")
-        current = publish_version(merged, versions[-1], [])
-        point_view(spark, view, versions[-1], {LOADED_DAY: day})
-        if len(versions) > 2:
-            remove_run_folder(spark, versions.pop(0))
-    return current
+        before = current
+        accepted = changes.where(F.col("run_date") == day).drop("run_date")
+        current = _load_day(start, view, source, current, accepted, f"{folder}/{day}", day)
+        written |= {f for f in current.folders.values() if f.startswith(f"{folder}/")}
+        for stale in written - set(current.folders.values()) - set(before.folders.values() if before else ()):
+            remove_run_folder(spark, stale)
+            written.discard(stale)
+    return current.rows(spark)
 
 
 def index_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

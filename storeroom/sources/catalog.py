@@ -29,16 +29,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from storeroom.session import file_system
 
 
-def _quote(name: str) -> str:
+def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _quote_table(name: str) -> str:
+def quote_table(name: str) -> str:
     """``table`` or ``database.table``, quoted part by part."""
-    return ".".join(map(_quote, name.split(".")))
+    return ".".join(map(quote, name.split(".")))
 
 
-def _literal(value: str) -> str:
+def literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -50,11 +50,11 @@ def ensure_partitioned_table(
     An existing table keeps the folder that the catalog names.
     """
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_quote_table(table)} ({schema}) USING parquet "
-        f"PARTITIONED BY ({_quote(partition_column)}) LOCATION {_literal(location)}"
+        f"CREATE TABLE IF NOT EXISTS {quote_table(table)} ({schema}) USING parquet "
+        f"PARTITIONED BY ({quote(partition_column)}) LOCATION {literal(location)}"
     )
     if path_exists(spark, table_location(spark, table)):
-        spark.sql(f"ALTER TABLE {_quote_table(table)} RECOVER PARTITIONS")
+        spark.sql(f"ALTER TABLE {quote_table(table)} RECOVER PARTITIONS")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -65,7 +65,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def table_location(spark: SparkSession, table: str) -> str:
     """The folder that the catalog names for ``table``."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote_table(table)}").where("col_name = 'Location'")
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_table(table)}").where("col_name = 'Location'")
     return rows.first()["data_type"]
 
 
@@ -92,9 +92,9 @@ def replace_partitions(df: DataFrame, table: str, partition_column: str, values:
     written = {value: int(counter.get[value]) for value in values}
     for value in (v for v, n in written.items() if n == 0):
         overwrite_partition(df.where(F.lit(False)), table, partition_column, value)
-    specs = " ".join(f"PARTITION ({_quote(partition_column)} = {_literal(v)})" for v, n in written.items() if n)
+    specs = " ".join(f"PARTITION ({quote(partition_column)} = {literal(v)})" for v, n in written.items() if n)
     if specs:
-        spark.sql(f"ALTER TABLE {_quote_table(table)} ADD IF NOT EXISTS {specs}")
+        spark.sql(f"ALTER TABLE {quote_table(table)} ADD IF NOT EXISTS {specs}")
     spark.catalog.refreshTable(table)
     return written
 
@@ -111,8 +111,8 @@ def overwrite_partition(df: DataFrame, table: str, partition_column: str, value:
     df.select(*data_columns).createOrReplaceTempView(view)
     try:
         spark.sql(
-            f"INSERT OVERWRITE TABLE {_quote_table(table)} PARTITION ({_quote(partition_column)} = {_literal(value)}) "
-            f"SELECT {', '.join(_quote(c) for c in data_columns)} FROM {_quote(view)}"
+            f"INSERT OVERWRITE TABLE {quote_table(table)} PARTITION ({quote(partition_column)} = {literal(value)}) "
+            f"SELECT {', '.join(quote(c) for c in data_columns)} FROM {quote(view)}"
         )
     finally:
         spark.catalog.dropTempView(view)
@@ -127,7 +127,7 @@ def drop_partitions(spark: SparkSession, table: str, partition_column: str, valu
     existing = set(partition_values(spark, table, partition_column))
     dropped = []
     nothing = ", ".join(
-        f"CAST(NULL AS {f.dataType.simpleString()}) AS {_quote(f.name)}"
+        f"CAST(NULL AS {f.dataType.simpleString()}) AS {quote(f.name)}"
         for f in spark.table(table).schema.fields
         if f.name != partition_column
     )
@@ -135,20 +135,20 @@ def drop_partitions(spark: SparkSession, table: str, partition_column: str, valu
         if value not in existing or value in dropped:
             continue
         spark.sql(
-            f"INSERT OVERWRITE TABLE {_quote_table(table)} PARTITION ({_quote(partition_column)} = {_literal(value)}) "
+            f"INSERT OVERWRITE TABLE {quote_table(table)} PARTITION ({quote(partition_column)} = {literal(value)}) "
             f"SELECT {nothing} WHERE false"
         )
         dropped.append(value)
     if dropped:
-        specs = ", ".join(f"PARTITION ({_quote(partition_column)} = {_literal(v)})" for v in dropped)
-        spark.sql(f"ALTER TABLE {_quote_table(table)} DROP IF EXISTS {specs}")
+        specs = ", ".join(f"PARTITION ({quote(partition_column)} = {literal(v)})" for v in dropped)
+        spark.sql(f"ALTER TABLE {quote_table(table)} DROP IF EXISTS {specs}")
     return dropped
 
 
 def partition_values(spark: SparkSession, table: str, partition_column: str) -> list[str]:
     """Values of the table's partitions: a list bounded by the number of partitions, not rows."""
     prefix = f"{partition_column}="
-    rows = spark.sql(f"SHOW PARTITIONS {_quote_table(table)}").collect()
+    rows = spark.sql(f"SHOW PARTITIONS {quote_table(table)}").collect()
     return [r[0][len(prefix):] for r in rows if r[0].startswith(prefix)]
 
 
@@ -162,19 +162,22 @@ def publish_version(df: DataFrame, version_path: str, views: Iterable[str]) -> D
     return version
 
 
-def point_view(spark: SparkSession, view: str, source: str, properties: dict[str, str] | None = None) -> None:
+def point_view(
+    spark: SparkSession, view: str, source: str, properties: dict[str, str] | None = None, columns: Sequence[str] | None = None
+) -> None:
     """Make the catalog view ``view`` show the Parquet table at a path, or another catalog table, for later sessions too.
 
-    ``properties`` change together with what the view shows.
+    ``properties`` change together with what the view shows.  It shows all
+    columns, or only the given ones.
     """
-    shown = f"parquet.{_quote(source)}" if "/" in source else _quote_table(source)
-    marks = ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in (properties or {}).items())
+    shown = f"parquet.{quote(source)}" if "/" in source else quote_table(source)
+    marks = ", ".join(f"{literal(k)} = {literal(v)}" for k, v in (properties or {}).items())
     marks = f"TBLPROPERTIES ({marks}) " if marks else ""
-    spark.sql(f"CREATE OR REPLACE VIEW {_quote_table(view)} {marks}AS SELECT * FROM {shown}")
+    spark.sql(f"CREATE OR REPLACE VIEW {quote_table(view)} {marks}AS SELECT {', '.join(map(quote, columns)) if columns else '*'} FROM {shown}")
 
 
 def view_property(spark: SparkSession, view: str, name: str) -> str | None:
     """One property of a catalog view; None if the view or the property doesn't exist."""
     if not spark.catalog.tableExists(view):
         return None
-    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {_quote_table(view)}").collect()}.get(name)
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quote_table(view)}").collect()}.get(name)
