@@ -1,7 +1,7 @@
 """Command line for the daily jobs.
 
     spark-submit storeroom/cli.py cancelled-orders --data DIR [--run-date yyyyMMdd]
-    spark-submit storeroom/cli.py customer-load --data DIR [--run-date ...] [--as-of ...] [--bulk-url URL]
+    spark-submit storeroom/cli.py customer-load --data DIR [--run-date ...] [--as-of ...] [--bulk-url URL [--log DIR]]
     spark-submit storeroom/cli.py studies-migration --data DIR
     spark-submit storeroom/cli.py retention --data DIR --as-of yyyy-MM-dd [--apply]
 
@@ -30,6 +30,7 @@ def _cancelled_orders(spark, args) -> None:
 def _customer_load(spark, args) -> None:
     from storeroom.jobs.defaults import DOC_TYPE, MAX_ACTIONS
     from storeroom.plans import customer_report, index_load
+    from storeroom.plans.logged_load import LoadStopped, load_documents
     from storeroom.session import materialize
     from storeroom.sources.bulk import HttpBulkTransport, NdjsonFileTransport, batch_actions, deliver
     from storeroom.sources.tables import read_table
@@ -47,12 +48,13 @@ def _customer_load(spark, args) -> None:
         log = deliver(batch_actions(actions, MAX_ACTIONS), NdjsonFileTransport(f"{folder}/files"), f"{folder}/deliveries")
         print(f"{log.count()} files written to {folder}/files, not acknowledged by any index")
         return
+    log = args.log or f"{folder}/log"
     transport = HttpBulkTransport(args.bulk_url, args.index, DOC_TYPE)
-    receipts_for = index_load.transport_receipts(transport, f"{folder}/deliveries", MAX_ACTIONS)
-    actions, receipts = index_load.two_pass_load(documents, receipts_for)
-    receipts.write.parquet(f"{folder}/receipts")
-    index_load.action_counts(actions).show()
-    print(f"receipts written to {folder}/receipts")
+    try:
+        outcomes = load_documents(documents, transport, log)
+    except LoadStopped as stopped:
+        sys.exit(f"{stopped}; go on with --log {log}")
+    outcomes.groupBy("action", "status", "given_up").count().show()
 
 
 def _studies(spark, args) -> None:
@@ -95,6 +97,7 @@ def main(argv: list[str] | None = None) -> None:
     load = sub.choices["customer-load"]
     load.add_argument("--bulk-url", default=None)
     load.add_argument("--index", default="customers")
+    load.add_argument("--log", default=None, help="log folder of a stopped load, to go on with it")
     keep = sub.choices["retention"]
     keep.add_argument("--archive-days", type=int, default=None)
     keep.add_argument("--purge-days", type=int, default=None)

@@ -13,10 +13,11 @@ from storeroom.jobs import customers
 from storeroom.jobs.defaults import AS_OF, DOC_TYPE, MAX_ACTIONS, RETRY_ROUNDS, RUN_DATE
 from storeroom.plans import index_load as plan
 from storeroom.functions.dates import is_valid_day_key
-from storeroom.functions.documents import action_header, action_text, update_body
+from storeroom.functions.documents import action_header, action_text, document, update_body
 from storeroom.plans.customer_report import customer_report_backfill, report_documents
+from storeroom.plans.logged_load import load_documents
 from storeroom.session import intermediate_tables, materialize, new_run_folder, remove_run_folder, shared_folder
-from storeroom.sources.bulk import NdjsonFileTransport, batch_actions, deliver
+from storeroom.sources.bulk import NdjsonFileTransport, Transport, batch_actions, deliver
 from storeroom.sources.buckets import (
     BucketedVersion,
     buckets_for,
@@ -84,7 +85,7 @@ def retry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.retry_candidates(_receipts(spark, data_dir))
 
 
-def bulk_retry_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def bulk_resend_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's series of resends and how they ended."""
     return plan.retry_rounds(_receipts(spark, data_dir), RETRY_ROUNDS)
 
@@ -258,6 +259,26 @@ def customer_index_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return actions
 
 
+def logged_index_load(spark: SparkSession, data_dir: str, transport: Transport, log: str, **options) -> DataFrame:
+    """Send the day's documents to a live index, and return how each action went.
+
+    ``log`` is the folder of this load; after a stop, call again with it.  The
+    options are those of ``storeroom.plans.logged_load.load_documents``.
+    """
+    with intermediate_tables(spark):
+        documents = materialize(report_documents(conflict_free_documents(spark, data_dir)), "load-documents")
+        return load_documents(documents, transport, log, **options)
+
+
+def resend_until_accepted(spark: SparkSession, data_dir: str, transport: Transport, log: str, **options) -> DataFrame:
+    """Send the actions that a load left missing, rejected or unanswered again, round after round; see ``logged_index_load``."""
+    requests = read_table(spark, data_dir, "bulk_requests")
+    with intermediate_tables(spark):
+        again = plan.actions_to_resend(plan.last_sent_actions(requests, _receipts(spark, data_dir)))
+        documents = materialize(again.select("doc_id", "action", document().alias("doc")), "resend-documents")
+        return load_documents(documents, transport, log, first=F.col("action"), **options)
+
+
 def load_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actions sent by each pass of the two-pass load."""
     accepted, _ = plan.split_conflicts(customers.report(spark, data_dir))

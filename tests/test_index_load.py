@@ -209,7 +209,7 @@ def test_retry_rounds_on_the_responses_match_a_walk(spark, sf_dir):
             outcome = "exhausted" if rounds == 5 else "pending"
         expected[r.doc_id, series] = (rounds, r.sent_at, r.status, outcome)
         running[r.doc_id] = (series, rounds) if outcome == "pending" else (series + 1, 0)
-    rows = jobs.bulk_retry_rounds(spark, sf_dir).collect()
+    rows = jobs.bulk_resend_series(spark, sf_dir).collect()
     assert {(r.doc_id, r.series): (r.rounds, r.last_sent_at, r.last_status, r.outcome) for r in rows} == expected
     assert sum(r.rounds for r in rows) == len(receipts) > 0
 
