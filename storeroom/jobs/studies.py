@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from storeroom.functions.mappings import Field, cast_failure_counts
 from storeroom.plans import studies as plan
 from storeroom.session import new_run_folder
 from storeroom.sources.tables import read_table, table_path
@@ -35,6 +37,23 @@ def studies_keyword_overflow(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.keyword_overflow(_studies(spark, data_dir))
 
 
+# Mappings under which the customer work area would be indexed.
+CUSTOMER_MAPPING = (
+    Field("customer_id", "long"), Field("name", keyword=plan.KEYWORD_IGNORE_ABOVE), Field("is_enabled", "boolean"), Field("updated_on", "date"),
+)
+ORDER_MAPPING = (Field("customer_id", "long"), Field("is_active", "boolean"), Field("updated_on", "date"))
+
+
+def mapping_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(table_name, field, given, failed): what would be lost if each table were indexed under its mapping."""
+    tables = {"studies": plan.STUDY_MAPPING, "work_customers": CUSTOMER_MAPPING, "work_orders": ORDER_MAPPING}
+    counts = [
+        cast_failure_counts(read_table(spark, data_dir, table), mapping).select(F.lit(table).alias("table_name"), "*")
+        for table, mapping in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def migrate_studies(
     spark: SparkSession, data_dir: str, aliases: Sequence[str] = plan.STUDY_ALIASES
 ) -> tuple[plan.MigrationAudit, str]:

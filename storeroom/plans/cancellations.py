@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from storeroom.functions.dates import DAY_KEY_FORMAT, local_date, parse_day_key, parse_sale_date, to_date
 from storeroom.operators.chains import follow_links
 from storeroom.operators.dedup import greatest_first, latest_per_key, row_digest
+from storeroom.operators.skew import HEAVY_ROWS, heavy_keys
 from storeroom.session import materialize
 
 # Type codes that mark a sale as cancelled.  Compared exactly: case and
@@ -55,11 +56,7 @@ def latest_sales(sales: DataFrame, calendar: bool = False) -> DataFrame:
 
 def latest_products(products: DataFrame) -> DataFrame:
     """The latest load of every (sale, product): greatest load day text, then model, then barcode."""
-    return latest_per_key(
-        products.select(*PRODUCT_COLUMNS),
-        ["sale_id", "product_id"],
-        greatest_first("load_date", "model", "barcode"),
-    )
+    return _latest_loads(products.select(*PRODUCT_COLUMNS))
 
 
 def blank_placeholder_dates(latest: DataFrame, sentinel: str = PLACEHOLDER_SALE_DATE) -> DataFrame:
@@ -90,6 +87,7 @@ def cancelled_order_lines(
     products: DataFrame,
     codes: Sequence[str] = CANCELLATION_CODES,
     calendar: bool = False,
+    heavy_rows: int = HEAVY_ROWS,
 ) -> DataFrame:
     """Current cancellations joined to their latest product loads, with the sale's type code.
 
@@ -100,11 +98,26 @@ def cancelled_order_lines(
     loads of cancelled sales, computes the cancellations once, and the
     window reuses the join's sale-id partitioning instead of shuffling
     again.
+
+    Sales with more than ``heavy_rows`` loads would make such a task very
+    long.  There are few of them, so their loads are spread by product,
+    reduced to the latest ones and joined to a copy of their cancellations in
+    every task.
     """
     cancelled = cancelled_sales(sales, codes, calendar).drop("client_id")
     loads = products.select(*PRODUCT_COLUMNS)
-    joined = cancelled.join(loads, cancelled["cancelled_sale_id"] == loads["sale_id"], "inner")
-    return latest_per_key(joined, ["sale_id", "product_id"], greatest_first("load_date", "model", "barcode"))
+    heavy = heavy_keys(loads, "sale_id", heavy_rows)
+    if not heavy:
+        return _latest_loads(cancelled.join(loads, cancelled["cancelled_sale_id"] == loads["sale_id"]))
+    is_heavy = F.col("sale_id").isin(heavy)
+    usual, latest = loads.where(~is_heavy), _latest_loads(loads.where(is_heavy))
+    few = F.broadcast(cancelled.where(F.col("cancelled_sale_id").isin(heavy)))  # at most one row per heavy sale
+    lines = _latest_loads(cancelled.join(usual, cancelled["cancelled_sale_id"] == usual["sale_id"]))
+    return lines.unionByName(latest.join(few, few["cancelled_sale_id"] == latest["sale_id"]))
+
+
+def _latest_loads(loads: DataFrame) -> DataFrame:
+    return latest_per_key(loads, ["sale_id", "product_id"], greatest_first("load_date", "model", "barcode"))
 
 
 def cancelled_orders(

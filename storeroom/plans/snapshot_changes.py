@@ -29,16 +29,15 @@ def day_diff(snapshots: DataFrame, old_day: str, new_day: str) -> DataFrame:
 def history(snapshots: DataFrame) -> DataFrame:
     """One row per distinct content and unbroken series of runs that hold it.
 
-    Runs are numbered over the distinct run dates, which a calendar bounds;
-    within one content, a run's number less its rank is constant as long as no
+    Runs are numbered over the distinct run dates, which a calendar bounds, the
+    last one getting number 0; within one content, a run's number less its rank is constant as long as no
     run is missed.
     """
     dates = snapshots.select("run_date").distinct()
     runs = dates.select(
         "run_date",
-        F.row_number().over(Window.orderBy("run_date")).alias("run"),
-        (F.col("run_date") == F.max("run_date").over(Window.partitionBy(F.lit(0)))).alias("is_last"),
-    )
+        (1 - F.row_number().over(Window.orderBy(F.desc("run_date")))).alias("run"),
+    ).withColumn("is_last", F.col("run") == 0)
     held = snapshots.select("run_date", *CONTENT).distinct().join(runs, "run_date")
     series = F.col("run") - F.row_number().over(Window.partitionBy(*CONTENT).orderBy("run"))
     return (

@@ -10,51 +10,37 @@ keep showing the version they showed before.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
-from storeroom.sources.catalog import point_view
+from storeroom.functions.mappings import Field, cast_failed
+from storeroom.functions.mappings import conform as conform_to
+from storeroom.sources.catalog import literal, point_view, quote_table, view_property, view_text
 
 # Longest text the keyword twin of a field keeps.
 KEYWORD_IGNORE_ABOVE = 256
 # Aliases readers use to reach the study index.
 STUDY_ALIASES = ("studies", "studies_back_office")
+FOLLOWS = "follows"  # the view property that names the pointer an alias shows
 # Fields the new version carries.
 MIGRATED_FIELDS = ("name", "quantity", "updated_on")
-# Optional minus sign and digits, surrounded by optional white space.
-_INTEGER_TEXT = "^\\s*(-?[0-9]+)\\s*$"
+# The new mapping of the study index.
+STUDY_MAPPING = (
+    Field("name", keyword=KEYWORD_IGNORE_ABOVE),
+    Field("quantity", "long"),
+    Field("updated_on", keyword=KEYWORD_IGNORE_ABOVE),
+)
 
 
-def integer_value(text: Column | str) -> Column:
-    """The bigint value of integer text, else NULL (decimals, words, overflow)."""
-    c = F.col(text) if isinstance(text, str) else text
-    digits = F.regexp_extract(c, _INTEGER_TEXT, 1)
-    return F.when(c.rlike(_INTEGER_TEXT), digits.try_cast("bigint"))
-
-
-def keyword_twin(text: Column | str, ignore_above: int = KEYWORD_IGNORE_ABOVE) -> Column:
-    """The text itself when at most ``ignore_above`` characters long, else NULL."""
-    c = F.col(text) if isinstance(text, str) else text
-    return F.when(F.char_length(c) <= F.lit(ignore_above), c)
-
-
-def conform(studies: DataFrame, keywords: Sequence[str] = ("name", "updated_on")) -> DataFrame:
+def conform(studies: DataFrame) -> DataFrame:
     """Studies under the new mapping: typed quantity, keyword twins, other fields kept."""
-    quantity = integer_value("quantity")
-    out = studies.select(
-        "doc_id",
-        "name",
-        keyword_twin("name").alias("name_keyword") if "name" in keywords else F.lit(None).cast("string").alias("name_keyword"),
-        quantity.alias("quantity"),
-        (F.col("quantity").isNotNull() & quantity.isNull()).alias("cast_failed"),
-        "updated_on",
-        keyword_twin("updated_on").alias("updated_on_keyword") if "updated_on" in keywords else F.lit(None).cast("string").alias("updated_on_keyword"),
-        "legacy_code",
-        "tags",
+    return conform_to(studies, STUDY_MAPPING).select(
+        "doc_id", "name", "name_keyword", "quantity", (F.size("failed_casts") > 0).alias("cast_failed"),
+        "updated_on", "updated_on_keyword", "legacy_code", "tags",
     )
-    return out
 
 
 def reindex_projection(studies: DataFrame, fields: Sequence[str] = MIGRATED_FIELDS) -> DataFrame:
@@ -71,8 +57,7 @@ def migrated_version(studies: DataFrame) -> DataFrame:
 
 def cast_failures(studies: DataFrame) -> DataFrame:
     """Documents whose quantity text does not fit the integer type, with the raw text."""
-    failed = F.col("quantity").isNotNull() & integer_value("quantity").isNull()
-    return studies.where(failed).select("doc_id", "quantity")
+    return studies.where(cast_failed(Field("quantity", "long"))).select("doc_id", "quantity")
 
 
 def keyword_overflow(studies: DataFrame, fields: Sequence[str] = ("name", "updated_on")) -> DataFrame:
@@ -101,6 +86,28 @@ class MigrationAudit:
         return "new" if self.switched else "source"
 
 
+def follow_pointer(spark: SparkSession, aliases: Sequence[str], source: str) -> str:
+    """Make all ``aliases`` show one pointer view, and return its name; moving it moves them all in one statement.
+
+    A new pointer shows what the first alias showed before, or ``source`` if
+    there was no such alias.
+    """
+    pointer = f"{aliases[0]}_current"
+    if not spark.catalog.tableExists(pointer):
+        if spark.catalog.tableExists(aliases[0]):
+            spark.sql(f"CREATE VIEW {quote_table(pointer)} AS {view_text(spark, aliases[0])}")
+        else:
+            point_view(spark, pointer, source)
+    for alias in aliases:
+        if view_property(spark, alias, FOLLOWS) != pointer:
+            # Versions differ in their columns, so the alias takes over those of whatever the pointer shows.
+            spark.sql(
+                f"CREATE OR REPLACE VIEW {quote_table(alias)} TBLPROPERTIES ({literal(FOLLOWS)} = {literal(pointer)}) "
+                f"WITH SCHEMA EVOLUTION AS SELECT * FROM {quote_table(pointer)}"
+            )
+    return pointer
+
+
 def migrate(
     spark: SparkSession,
     studies: DataFrame,
@@ -110,25 +117,24 @@ def migrate(
 ) -> MigrationAudit:
     """Write the new version, check it, and move ``aliases`` to it only if every check passes.
 
+    The source is read once: its rows and failed casts are counted while the
+    version is written.  All aliases move together, as they show one pointer view.
     Aliases that do not exist yet first show the source, the version they
     showed before the migration.
     """
-    for alias in aliases:
-        if not spark.catalog.tableExists(alias):
-            point_view(spark, alias, source_path)
-    migrated_version(studies).write.mode("errorifexists").parquet(version_path)
-    checks = studies.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("quantity").isNotNull() & integer_value("quantity").isNull(), F.lit(1))).alias("quantity"),
-    ).first()
-    new_rows = spark.read.parquet(version_path).count()
-    failed = {"quantity": int(checks["quantity"])}
-    ok = new_rows == checks["rows"] and not any(failed.values())
-    audit = MigrationAudit(int(checks["rows"]), int(new_rows), failed, ok)
+    pointer = follow_pointer(spark, aliases, source_path)
+    typed = [field for field in STUDY_MAPPING if field.type != "text"]
+    counts = Observation(f"migration_{uuid.uuid4().hex}")
+    counted = studies.observe(
+        counts, F.count(F.lit(1)).alias("rows"), *[F.count_if(cast_failed(field)).alias(f"failed_{field.name}") for field in typed]
+    )
+    migrated_version(counted).write.mode("errorifexists").parquet(version_path)
+    new_rows, source_rows = spark.read.parquet(version_path).count(), int(counts.get["rows"])
+    failed = {field.name: int(counts.get[f"failed_{field.name}"]) for field in typed}
+    audit = MigrationAudit(source_rows, new_rows, failed, new_rows == source_rows and not any(failed.values()))
     write_audit(spark, audit, f"{version_path.rstrip('/')}_audit")
-    if ok:
-        for alias in aliases:
-            point_view(spark, alias, version_path)
+    if audit.switched:
+        point_view(spark, pointer, version_path)
     return audit
 
 

@@ -37,3 +37,38 @@ WITH checks AS (SELECT count(*) FILTER (WHERE cast_failed) AS failed FROM ({STUD
 SELECT alias, CASE WHEN failed = 0 THEN 'new' ELSE 'source' END AS target
 FROM checks, (VALUES ('studies'), ('studies_back_office')) AS a(alias)
 """
+
+
+def _failures(table: str, field: str, fits: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{field}' AS field, count({field}) AS given, "
+        f"count(*) FILTER ({field} IS NOT NULL AND NOT coalesce({fits}, false)) AS failed FROM {table}"
+    )
+
+
+def _long(field: str) -> str:
+    return f"regexp_full_match({field}, '\\s*-?[0-9]+\\s*') AND try_cast(trim({field}) AS BIGINT) IS NOT NULL"
+
+
+def _boolean(field: str) -> str:
+    return f"lower(trim({field})) IN ('true', 'false')"
+
+
+def _date(field: str) -> str:
+    return f"regexp_full_match({field}, '[0-9]{{8}}') AND try_strptime({field}, '%Y%m%d') IS NOT NULL"
+
+
+MAPPING_CAST_FAILURES_SQL = "\nUNION ALL\n".join(
+    [
+        _failures("studies", "name", "true"),
+        _failures("studies", "quantity", _long("quantity")),
+        _failures("studies", "updated_on", "true"),
+        _failures("work_customers", "customer_id", _long("customer_id")),
+        _failures("work_customers", "name", "true"),
+        _failures("work_customers", "is_enabled", _boolean("is_enabled")),
+        _failures("work_customers", "updated_on", _date("updated_on")),
+        _failures("work_orders", "customer_id", _long("customer_id")),
+        _failures("work_orders", "is_active", _boolean("is_active")),
+        _failures("work_orders", "updated_on", _date("updated_on")),
+    ]
+)

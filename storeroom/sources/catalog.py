@@ -43,17 +43,20 @@ def literal(value: str) -> str:
 
 
 def ensure_partitioned_table(
-    spark: SparkSession, table: str, schema: str, partition_column: str, location: str
+    spark: SparkSession, table: str, schema: str, partition_column: str, location: str | None
 ) -> None:
-    """Create ``table`` over ``location`` unless the catalog has it already, and load its existing partitions.
+    """Create ``table`` unless the catalog has it already, with the partitions that ``location`` holds.
 
+    Without a location the catalog chooses the folder and manages its files.
     An existing table keeps the folder that the catalog names.
     """
+    if spark.catalog.tableExists(table):
+        return
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {quote_table(table)} ({schema}) USING parquet "
-        f"PARTITIONED BY ({quote(partition_column)}) LOCATION {literal(location)}"
+        f"CREATE TABLE {quote_table(table)} ({schema}) USING parquet PARTITIONED BY ({quote(partition_column)})"
+        + (f" LOCATION {literal(location)}" if location else "")
     )
-    if path_exists(spark, table_location(spark, table)):
+    if location and path_exists(spark, location):
         spark.sql(f"ALTER TABLE {quote_table(table)} RECOVER PARTITIONS")
 
 
@@ -63,10 +66,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(jvm_path)
 
 
+def _described(spark: SparkSession, table: str, what: str) -> str:
+    """One entry of what the catalog tells about ``table``."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_table(table)}").where(F.col("col_name") == what)
+    return rows.tail(1)[0]["data_type"]  # columns come first, and one may have that name
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     """The folder that the catalog names for ``table``."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_table(table)}").where("col_name = 'Location'")
-    return rows.first()["data_type"]
+    return _described(spark, table, "Location")
 
 
 def replace_partition(df: DataFrame, table: str, partition_column: str, value: str) -> int:
@@ -121,27 +129,21 @@ def overwrite_partition(df: DataFrame, table: str, partition_column: str, value:
 def drop_partitions(spark: SparkSession, table: str, partition_column: str, values: Iterable[str]) -> list[str]:
     """Drop the named partitions, files included; absent ones are skipped silently.
 
-    The files are removed with an empty static overwrite of each partition,
-    then the catalog entry is dropped.  Returns the values that existed.
+    One statement drops them all.  The catalog removes the files of a table
+    that it manages.  Those of an external table it would leave, so each such
+    partition is first emptied by a static overwrite.  Returns the values that
+    existed.
     """
     existing = set(partition_values(spark, table, partition_column))
-    dropped = []
-    nothing = ", ".join(
-        f"CAST(NULL AS {f.dataType.simpleString()}) AS {quote(f.name)}"
-        for f in spark.table(table).schema.fields
-        if f.name != partition_column
-    )
-    for value in values:
-        if value not in existing or value in dropped:
-            continue
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {quote_table(table)} PARTITION ({quote(partition_column)} = {literal(value)}) "
-            f"SELECT {nothing} WHERE false"
-        )
-        dropped.append(value)
-    if dropped:
-        specs = ", ".join(f"PARTITION ({quote(partition_column)} = {literal(v)})" for v in dropped)
-        spark.sql(f"ALTER TABLE {quote_table(table)} DROP IF EXISTS {specs}")
+    dropped = [value for value in dict.fromkeys(values) if value in existing]
+    if not dropped:
+        return []
+    if _described(spark, table, "Type") != "MANAGED":
+        nothing = spark.createDataFrame([], spark.table(table).drop(partition_column).schema)
+        for value in dropped:
+            overwrite_partition(nothing, table, partition_column, value)
+    specs = ", ".join(f"PARTITION ({quote(partition_column)} = {literal(v)})" for v in dropped)
+    spark.sql(f"ALTER TABLE {quote_table(table)} DROP IF EXISTS {specs}")
     return dropped
 
 
@@ -181,3 +183,8 @@ def view_property(spark: SparkSession, view: str, name: str) -> str | None:
     if not spark.catalog.tableExists(view):
         return None
     return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quote_table(view)}").collect()}.get(name)
+
+
+def view_text(spark: SparkSession, view: str) -> str:
+    """The query behind a catalog view."""
+    return _described(spark, view, "View Text")

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from storeroom.jobs import sales as jobs
 from storeroom.plans import cancellations as plan
 from storeroom.plans import cancellations_sql as ref
+from storeroom.sources.tables import read_table
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -93,3 +95,31 @@ def test_latest_sales_ignores_input_order(spark):
     a = plan.latest_sales(spark.createDataFrame(rows, SALE_SCHEMA)).collect()
     b = plan.latest_sales(spark.createDataFrame(list(reversed(rows)), SALE_SCHEMA).repartition(3)).collect()
     assert a == b and a[0].original_sale_id == "6" and a[0].client_id == "c1"
+
+
+def test_a_sale_with_half_of_all_loads_is_spread_over_tasks(spark, sf_dir):
+    sales = read_table(spark, sf_dir, "stage_sales")
+    products = read_table(spark, sf_dir, "stage_products")
+    sale = plan.cancelled_sales(sales).agg(F.min("cancelled_sale_id")).first()[0]
+    more = products.limit(1).crossJoin(spark.range(products.count())).select(
+        F.lit(sale).alias("sale_id"), F.concat(F.lit("9"), (F.col("id") % 5000).cast("string")).alias("product_id"),
+        "barcode", "model", F.lit("20240101").alias("load_date"),
+    )
+    skewed = products.unionByName(more)
+    expected = plan.cancelled_order_lines(sales, skewed)
+    spread = plan.cancelled_order_lines(sales, skewed, heavy_rows=1000)
+    text = lambda lines: sorted(map(str, lines.select(sorted(lines.columns)).collect()))
+    assert text(spread) == text(expected)
+    # As with large tables: no join by broadcast, and no small partitions put together.
+    large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in large}
+    for name, value in large.items():
+        spark.conf.set(name, value)
+    try:
+        expected = plan.cancelled_order_lines(sales, skewed)
+        spread = plan.cancelled_order_lines(sales, skewed, heavy_rows=1000)
+        tasks = lambda lines: lines.where(F.col("sale_id") == sale).select(F.spark_partition_id()).distinct().count()
+        assert tasks(expected) == 1 and tasks(spread) > 4
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
