@@ -3,7 +3,8 @@
     spark-submit storeroom/cli.py cancelled-orders --data DIR [--run-date yyyyMMdd]
     spark-submit storeroom/cli.py customer-load --data DIR [--run-date ...] [--as-of ...] [--bulk-url URL [--log DIR]]
     spark-submit storeroom/cli.py studies-migration --data DIR
-    spark-submit storeroom/cli.py retention --data DIR --as-of yyyy-MM-dd [--apply]
+    spark-submit storeroom/cli.py retention --data DIR --as-of yyyy-MM-dd [--apply [--remover module:function]]
+    spark-submit storeroom/cli.py retention --landing DIR --backup-root DIR --as-of yyyy-MM-dd [--apply ...]
 
 (ship the package with ``--py-files``, or run ``python -m storeroom.cli`` locally).
 
@@ -14,6 +15,7 @@ under the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import argparse
+import importlib
 import sys
 
 from storeroom.functions.dates import default_run_date, validate_run_date
@@ -70,17 +72,23 @@ def _studies(spark, args) -> None:
 
 def _retention(spark, args) -> None:
     from storeroom.jobs.defaults import ARCHIVE_DAYS, BACKUP_ROOT, PURGE_DAYS, PURGE_LIMIT
+    from storeroom.jobs.retention import stored_retention_plan
     from storeroom.plans import retention
     from storeroom.sources.tables import read_table
 
-    plan = retention.retention_plan(
-        read_table(spark, args.data, "landing_files"), read_table(spark, args.data, "backup_dirs"),
-        args.as_of, args.archive_days or ARCHIVE_DAYS, args.purge_days or PURGE_DAYS,
-        args.backup_root or BACKUP_ROOT, PURGE_LIMIT,
-    )
+    days, root = (args.archive_days or ARCHIVE_DAYS, args.purge_days or PURGE_DAYS), args.backup_root or BACKUP_ROOT
+    if args.landing:
+        plan = stored_retention_plan(spark, args.landing, root, args.as_of, *days)
+    else:
+        plan = retention.retention_plan(
+            read_table(spark, args.data, "landing_files"), read_table(spark, args.data, "backup_dirs"), args.as_of, *days, root, PURGE_LIMIT
+        )
     if args.apply:
-        # Expired folders are reported; their removal is left to the storage's own tooling.
-        log = retention.apply_plan(plan, f"{new_run_folder(spark, 'retention')}/status")
+        remover = None
+        if args.remover:
+            module, _, name = args.remover.partition(":")
+            remover = getattr(importlib.import_module(module), name)
+        log = retention.apply_plan(plan, f"{new_run_folder(spark, 'retention')}/status", remover)
         log.groupBy("action", "status").count().show()
     else:
         plan.groupBy("action").count().show()
@@ -91,7 +99,7 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="job", required=True)
     for name in ("cancelled-orders", "customer-load", "studies-migration", "retention"):
         p = sub.add_parser(name)
-        p.add_argument("--data", required=True, help="folder holding one Parquet dataset per table")
+        p.add_argument("--data", required=name != "retention", help="folder holding one Parquet dataset per table")
         p.add_argument("--run-date", default=None)
         p.add_argument("--as-of", default=None)
     load = sub.choices["customer-load"]
@@ -102,13 +110,17 @@ def main(argv: list[str] | None = None) -> None:
     keep.add_argument("--archive-days", type=int, default=None)
     keep.add_argument("--purge-days", type=int, default=None)
     keep.add_argument("--backup-root", default=None)
+    keep.add_argument("--landing", default=None, help="landing folder to list, in place of the listings in --data")
     keep.add_argument("--apply", action="store_true")
+    keep.add_argument("--remover", default=None, help="module:function that deletes an expired folder, given its path")
     args = parser.parse_args(argv)
     args.run_date = validate_run_date(args.run_date or default_run_date())
     if args.as_of is None:
         args.as_of = default_run_date() if args.job == "customer-load" else None
     if args.job == "retention" and not args.as_of:
         parser.error("retention needs --as-of")
+    if args.job == "retention" and not (args.data or args.landing):
+        parser.error("retention needs --data or --landing")
     spark = build_session()
     jobs = {
         "cancelled-orders": _cancelled_orders,
