@@ -179,7 +179,9 @@ def _find_block(docs: DataFrame, index: ItemIndex, least_similarity: float) -> D
                         {"doc_id": ids, "item_id": item, "edits": edits, "similarity": 1 - np.array(edits) / np.array(size)}
                     )
 
-    return docs.select("doc_id", "text").mapInPandas(search, "doc_id long, item_id long, edits int, similarity double")
+    # Ids travel as text, as pandas would turn a column with nulls into floats.
+    found = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(search, "doc_id string, item_id long, edits int, similarity double")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def _search(index: ItemIndex, short, texts: list[bytes], least_similarity: float) -> list[tuple[int, int, int, int]]:

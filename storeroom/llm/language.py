@@ -8,15 +8,17 @@ unseen word is judged by its longest character n-grams that were seen, with
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from storeroom.llm.columns import unused
+
 UNKNOWN = "und"
 LONGEST_GRAM = 5
 TRAINING_ROWS = 1_000  # labelled texts per language the frequencies are taken from
@@ -96,13 +98,9 @@ def learn_languages(
     return LanguageModel(languages, rows, np.log(scores))
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with columns lang_pred and score (0 to 1, the share of belief in that language).
-
-    Texts that are null or hold no letter get ``und`` and score 0, and so does
-    every text if the model learned no language.  Whole texts are read.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def language_predictor(spark: SparkSession, model: LanguageModel) -> Callable[[Column | str], Column]:
+    """A function from a text column to a struct (lang_pred, score); see ``predict_languages``."""
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -133,8 +131,19 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 out.append((model.languages[best], float(belief[best] / belief.sum())))
             yield pd.DataFrame(out, columns=["lang_pred", "score"])
 
-    found = docs.withColumn("_language", predict("text"))
-    return found.withColumns({"lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score")}).drop("_language")
+    return predict
+
+
+def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` with columns lang_pred and score (0 to 1, the share of belief in that language).
+
+    Texts that are null or hold no letter get ``und`` and score 0, and so does
+    every text if the model learned no language.  Whole texts are read.  Columns
+    that had these names are replaced.
+    """
+    language = unused(docs, "language")
+    found = docs.withColumn(language, language_predictor(docs.sparkSession, model)("text"))
+    return found.withColumns({"lang_pred": F.col(f"{language}.lang_pred"), "score": F.col(f"{language}.score")}).drop(language)
 
 
 def held_out(doc_id: str = "doc_id"):

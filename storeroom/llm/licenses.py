@@ -271,7 +271,11 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, leas
                 ids = batch["doc_id"].iloc[list(at)].to_numpy()
                 yield pd.DataFrame({"doc_id": ids, "license": names, "start": starts, "stop": stops, "coverage": coverage})
 
-    return docs.select("doc_id", "text").mapInPandas(scan, "doc_id long, license string, start int, stop int, coverage double")
+    # Ids travel as text, as pandas would turn a column with nulls into floats.
+    found = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        scan, "doc_id string, license string, start int, stop int, coverage double"
+    )
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

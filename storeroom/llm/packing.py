@@ -27,7 +27,7 @@ from storeroom.session import materialize
 
 END_ID = 1  # closes every document
 BATCH_CHARS = 4_000_000
-PIECE = "row long, doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE = "row long, doc_id string, piece int, start long, length long, ids_crc32 long"
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
@@ -48,7 +48,9 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> Dat
                 frame = pd.DataFrame(rows, columns=["at", "piece", "start", "length", "ids_crc32"])
                 yield part[["row", "doc_id"]].join(frame.set_index("at"))
 
-    return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInPandas(encode, PIECE)
+    # Ids travel as text, as pandas would turn a column with nulls into floats.
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string"), "text")
+    return rows.mapInPandas(encode, PIECE).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 class Packings:

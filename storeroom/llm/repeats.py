@@ -175,9 +175,11 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True)
             frame.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield frame
 
-    return rows.join(per_doc, "doc", "left").select("doc_id", "bytes", "spans").mapInPandas(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    # Ids travel as text, as pandas would turn a column with nulls into floats.
+    kept = rows.join(per_doc, "doc", "left").select(F.col("doc_id").cast("string"), "bytes", "spans").mapInPandas(
+        cut, "doc_id string, n_bytes long, n_removed long, n_spans long, kept binary"
     )
+    return kept.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

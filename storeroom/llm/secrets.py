@@ -17,6 +17,8 @@ from re import _parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeroom.llm.columns import unused
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -119,25 +121,27 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
     )
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with a column ``secrets``: structs (start, order, stop, kind) by start, then by the rules' order.
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, column: str = "secrets") -> DataFrame:
+    """``docs`` with a new last column of structs (start, order, stop, kind) by start, then by the rules' order.
 
     Offsets count code points from 0, the stop is exclusive, and spans of
     different rules may overlap.  Null and empty texts have none.  Rows keep
-    all their columns, repeated rows included.
+    all their columns, repeated rows included.  The new column is called
+    ``column``; if ``docs`` has one of that name, underscores come before it.
     """
     key = F.xxhash64("text")
     texts = docs.where("text IS NOT NULL").select(key.alias("doc"), "text")
-    named = candidates(texts, rules).select(F.col("doc").alias("_doc"), F.col("kinds").alias("_kinds"))
+    doc, kinds, spans = (unused(docs, name) for name in ("doc", "kinds", column))
+    named = candidates(texts, rules).select(F.col("doc").alias(doc), F.col("kinds").alias(kinds))
     none = F.array().cast("array<struct<start:int,order:int,stop:int,kind:string>>")
     found = []
     for order, rule in enumerate(rules):
         indexed = trigram_query(rule.pattern) is not None
         # A long enough run is looked for first, so that most texts are passed over quickly.
-        worth = F.array_contains("_kinds", rule.kind) if indexed else F.col("text").rlike(_long_enough(rule))
+        worth = F.array_contains(kinds, rule.kind) if indexed else F.col("text").rlike(_long_enough(rule))
         found.append(F.when(worth, _spans(F.col("text"), rule, order)).otherwise(none))
-    joined = docs.join(named, F.xxhash64(docs["text"]) == named["_doc"], "left")
-    return joined.withColumn("secrets", F.array_sort(F.concat(*found))).drop("_doc", "_kinds")
+    joined = docs.join(named, F.xxhash64(docs["text"]) == named[doc], "left")
+    return joined.withColumn(spans, F.array_sort(F.concat(*found))).drop(doc, kinds)
 
 
 def _long_enough(rule: Rule) -> str:
@@ -145,8 +149,8 @@ def _long_enough(rule: Rule) -> str:
     return f"{rule.pattern[:-1]}{{{rule.least}}}" if rule.group == 0 and rule.pattern.endswith("]+") and rule.pattern[0] == "[" else rule.pattern
 
 
-def redact(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every span of ``secrets`` in ``text`` replaced by ``mask`` and ``secrets`` dropped."""
+def redact(docs: DataFrame, mask: str = "[SECRET]", column: str = "secrets") -> DataFrame:
+    """``docs`` with every span of ``column`` in ``text`` replaced by ``mask`` and that column dropped."""
     text = F.col("text")
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
 
@@ -155,9 +159,9 @@ def redact(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
         out = F.when(span["start"] >= state["at"], F.concat(state["out"], before, F.lit(mask))).otherwise(state["out"])
         return F.struct(out.alias("out"), F.greatest(state["at"], span["stop"]).alias("at"))
 
-    done = F.aggregate("secrets", start, step)
+    done = F.aggregate(column, start, step)
     clean = F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-    return docs.withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(text)).drop("secrets")
+    return docs.withColumn("text", F.when(F.size(column) > 0, clean).otherwise(text)).drop(column)
 
 
 def spans_text(spans: Column) -> Column:
