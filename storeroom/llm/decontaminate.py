@@ -2,9 +2,10 @@
 
 A CGK random walk reads a window character by character and, by chance, stays
 on some of them; windows at a small edit distance then mostly show the same
-characters at the same steps.  Sampling some steps gives a key, and several
-samples of several walks make it likely that one key survives the edits.
-Document windows whose key belongs to an item are verified by exact edit distance.
+characters at the same steps.  Sampling some steps gives a key.  Every word of
+an item starts a window, so even where a fifth of the letters changed, some
+windows keep some of their keys.  Places of a document where two keys agree on
+where an item would begin are verified by exact edit distance.
 """
 
 from __future__ import annotations
@@ -18,12 +19,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WINDOW = 64  # bytes a walk reads on average; shorter items are looked for exactly
+# With these, over nine in ten items of 85 bytes or more are found with a fifth of their letters changed; longer windows lose more.
+WINDOW = 24  # bytes a walk reads on average; shorter items are looked for exactly
 STEPS = 2 * WINDOW  # half of the steps stay on their character
-WALKS = 2
-SAMPLES = 4  # keys taken from each walk
-SAMPLED_STEPS = 14
+WALKS = 4
+SAMPLES = 6  # keys taken from each walk
+SAMPLED_STEPS = 15
 ITEMS_AT_ONCE = 50_000
+FEW_WINDOWS = 16  # items with fewer windows need only one key to agree
+PLACE = 32  # bytes within which keys agree on where an item begins
 BATCH_BYTES = 2_000_000
 STARTS_AT_ONCE = 8192  # walks taken together, few enough for the processor's cache
 _SIGNS = bytes(32 if i < 128 and not chr(i).isalnum() else i for i in range(256))
@@ -112,6 +116,7 @@ class ItemIndex:
         owner = np.searchsorted(ends, starts, side="right") - 1
         whole = (starts + WINDOW < ends[owner + 1]) | (starts == ends[owner]) if len(starts) else np.array([], dtype=bool)
         starts, owner = starts[whole], owner[whole]
+        self.votes = np.where(np.bincount(owner, minlength=len(self.long)) < FEW_WINDOWS, 1, 2)
         self.tables = []
         for keys in self.walks.keys(data, starts):
             order = np.argsort(keys)
@@ -127,14 +132,20 @@ class ItemIndex:
         return found
 
     def candidates(self, data: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(item number, likely start of the item) for every key that meets an item's."""
+        """(item number, start) where enough keys agree that the item begins at or within ``PLACE`` bytes of the start."""
         starts = _word_starts(data[:-STEPS])
+        places = []
         for (marked, known, owner, offset), keys in zip(self.tables, self.walks.keys(data, starts)):
             some = np.flatnonzero(marked[keys >> np.uint64(64 - _TAG_BITS)])
             low, high = (np.searchsorted(known, keys[some], side) for side in ("left", "right"))
-            for i in np.flatnonzero(high > low):
-                for j in range(low[i], high[i]):
-                    yield int(owner[j]), int(starts[some[i]] - offset[j])
+            times = high - low
+            entry = np.arange(times.sum()) + np.repeat(low - np.cumsum(times) + times, times)
+            begin = np.maximum(np.repeat(starts[some], times) - offset[entry], 0)
+            places.append(owner[entry] << 40 | begin // PLACE)
+        # Neighbouring places overlap by half, so that keys on either side of a border agree as well.
+        found, votes = np.unique(np.concatenate([p + i for p in places for i in (0, 1)]), return_counts=True)
+        for place in found[votes >= self.votes[found >> 40]].tolist():
+            yield place >> 40, (place & (1 << 40) - 1) * PLACE
 
 
 def find_items(docs: DataFrame, items: DataFrame, least_similarity: float = 0.8) -> DataFrame:
@@ -142,7 +153,7 @@ def find_items(docs: DataFrame, items: DataFrame, least_similarity: float = 0.8)
 
     Similarity is one minus the edit distance over the item's length, both
     taken after lower-casing and joining signs and white space.  Items shorter
-    than 64 bytes must occur exactly, as whole words; items without letters or
+    than 24 bytes must occur exactly, as whole words; items without letters or
     digits, null texts and null items match nothing.  Items are held in blocks of
     bounded number, each compared with all documents.  Rows that share a
     doc_id give one row each.
@@ -189,18 +200,13 @@ def _search(index: ItemIndex, short, texts: list[bytes], least_similarity: float
     gap = b" " + bytes(STEPS)
     joined = b" " + b"".join(t + gap for t in texts)
     begins = np.cumsum([1] + [len(t) + len(gap) for t in texts])
-    tried: dict[tuple[int, int], set[int]] = {}
     best: dict[tuple[int, int], int] = {}
     if index.long:
         for item, start in index.candidates(np.frombuffer(joined + bytes(STEPS), dtype=np.uint8)):
             text = index.long[item][1]
             row = int(np.searchsorted(begins, start + len(text) // 2, side="right")) - 1
             row = min(max(row, 0), len(texts) - 1)
-            near = start // 16
-            if near in tried.setdefault((row, item), set()):
-                continue
-            tried[row, item].add(near)
-            slack = int(len(text) * (1 - least_similarity)) + 16
+            slack = int(len(text) * (1 - least_similarity)) + PLACE
             inside = max(0, start - int(begins[row]) - slack)
             edits = least_edits(text, texts[row][inside : max(0, start - int(begins[row])) + len(text) + slack])
             if edits <= (1 - least_similarity) * len(text):

@@ -2,7 +2,7 @@
 
 import random
 
-from storeroom.llm.decontaminate import find_items, least_edits
+from storeroom.llm.decontaminate import find_items, least_edits, normalized
 
 
 def plain_edits(item, text):
@@ -48,3 +48,31 @@ def test_planted_items(spark):
     assert {(r.doc_id, r.item_id) for r in found} == expected and len(found) == len(expected)
     assert find_items(docs.limit(0), table).count() == 0
     assert find_items(docs, table.limit(0)).count() == 0
+
+
+def edited(rng, text, share):
+    """``text`` with a share of its letters dropped, changed or followed by another one."""
+    at = set(rng.sample(range(len(text)), int(len(text) * share)))
+    change = lambda c: rng.choice(["", rng.choice("etaoin"), c + rng.choice("etaoin")])
+    return "".join(change(c) if i in at else c for i, c in enumerate(text))
+
+
+def test_edits_up_to_the_threshold_against_an_exhaustive_search(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 9))) for _ in range(3000)]
+    prose = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    items = [(i, prose(rng.randint(15, 60))) for i in range(50)]
+    texts = [f"{prose(20)} {edited(rng, items[i % 50][1], (i % 20) / 100)} {prose(20)}" for i in range(200)]
+    leaks = set()
+    for doc, text in enumerate(texts):
+        for item, passage in items:
+            if least_edits(normalized(passage), normalized(text)) <= 0.2 * len(normalized(passage)):
+                leaks.add((doc, item))
+    found = find_items(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    found = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert found <= leaks and len(leaks) > 190
+    assert len(found) >= 0.97 * len(leaks)
+    dense = {(doc, item) for doc, item in leaks if doc % 20 >= 17}  # 17 to 19 letters in a hundred
+    assert len(found & dense) >= 0.9 * len(dense)
