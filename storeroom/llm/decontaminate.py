@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 # With these, over nine in ten items of 85 bytes or more are found with a fifth of their letters changed; longer windows lose more.
 WINDOW = 24  # bytes a walk reads on average; shorter items are looked for exactly
 STEPS = 2 * WINDOW  # half of the steps stay on their character
-WALKS = 4
+WALKS = 3
 SAMPLES = 6  # keys taken from each walk
 SAMPLED_STEPS = 15
 ITEMS_AT_ONCE = 50_000
@@ -49,8 +49,7 @@ class Walks:
     def __init__(self, seed: int = 17):
         rng = np.random.default_rng(seed)
         self.moves = rng.integers(0, 2, (WALKS, STEPS, 256), dtype=np.int32).astype(np.intp)
-        self.letters = rng.integers(1, 1 << 62, 256, dtype=np.uint64)
-        self.factors = rng.integers(1, 1 << 62, (WALKS, SAMPLES), dtype=np.uint64) | np.uint64(1)
+        self.letters = rng.integers(0, 1 << 64, (STEPS, 256), dtype=np.uint64)  # a key is the sum of what its steps show
         self.sampled = np.zeros((WALKS, STEPS, SAMPLES), dtype=bool)
         for walk in range(WALKS):
             for sample in range(SAMPLES):
@@ -73,10 +72,9 @@ class Walks:
             data.take(at, out=seen, mode="clip")
             samples = np.flatnonzero(self.sampled[walk, step])
             if len(samples):
-                self.letters.take(seen, out=letter, mode="clip")
+                self.letters[step].take(seen, out=letter, mode="clip")
             for sample in samples:
                 keys[sample] += letter
-                keys[sample] *= self.factors[walk, sample]
             at += self.moves[walk, step].take(seen, out=move, mode="clip")
 
 
