@@ -7,6 +7,8 @@ return what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from storeroom.jobs import customers
@@ -14,6 +16,7 @@ from storeroom.jobs.defaults import AS_OF, DOC_TYPE, MAX_ACTIONS, RETRY_ROUNDS,
 from storeroom.plans import index_load as plan
 from storeroom.functions.dates import is_valid_day_key
 from storeroom.functions.documents import action_header, action_text, document, update_body
+from storeroom.plans.cancellations import cancelled_orders, cancelled_sales
 from storeroom.plans.customer_report import customer_report_backfill, report_documents
 from storeroom.plans.logged_load import load_documents
 from storeroom.session import intermediate_tables, materialize, new_run_folder, remove_run_folder, shared_folder
@@ -108,6 +111,26 @@ def bulk_resend(spark: SparkSession, data_dir: str) -> DataFrame:
     return again
 
 
+def failed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose last write failed for good, with the error and the content sent."""
+    last = plan.last_sent_actions(read_table(spark, data_dir, "bulk_requests"), _receipts(spark, data_dir))
+    return plan.failed_documents(last, _index(spark, data_dir))
+
+
+def customer_index_cancellations(spark: SparkSession, data_dir: str, view: str = "customer_index_cancellations") -> DataFrame:
+    """Write an index version that tells what each customer cancelled, and point ``view`` at it.
+
+    Clients with cancelled lines but no document are listed beside it.
+    """
+    folder = new_run_folder(spark, "index-cancellations")
+    sales, products = (read_table(spark, data_dir, name) for name in ("stage_sales", "stage_products"))
+    documents, unknown = plan.with_cancellations(
+        _index(spark, data_dir), cancelled_orders(sales, products, RUN_DATE), cancelled_sales(sales)
+    )
+    unknown.write.parquet(f"{folder}/unknown-clients")
+    return publish_version(documents, f"{folder}/version", [view])
+
+
 def documents_to_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day's documents the index reported missing: the second-pass insert set."""
     missing = plan.missing_document_ids(_receipts(spark, data_dir))
@@ -181,6 +204,14 @@ def customer_index_upsert(
         return _load_day(_index(spark, data_dir), view, source, current, accepted, folder, run_date).rows(spark)
 
 
+def customer_documents(spark: SparkSession, customer_ids: Sequence[str], view: str = "customer_index") -> DataFrame:
+    """The documents that ``view`` shows for a few customers, as one looks them up when a customer calls."""
+    version = published_version(spark, view)
+    if version is None:
+        raise ValueError(f"{view} shows no customer index")
+    return version.find(spark, "doc_id", [customer_id[::-1] for customer_id in customer_ids])
+
+
 def customer_index_catch_up(
     spark: SparkSession, data_dir: str, view: str = "customer_index_caught_up", resume: bool = False
 ) -> DataFrame:

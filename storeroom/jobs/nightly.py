@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from storeroom.jobs.defaults import AS_OF, RUN_DATE
 from storeroom.jobs.index import customer_index_upsert
+from storeroom.jobs.readiness import missing_inputs
 from storeroom.jobs.snapshots import SNAPSHOT_TABLE, run_snapshot
 from storeroom.jobs.studies import migrate_studies
 from storeroom.plans.studies import STUDY_ALIASES
@@ -13,13 +14,18 @@ from storeroom.session import shared_folder
 from storeroom.sources.tables import read_table
 
 
-def nightly_run(spark: SparkSession, source: str, target: str, run_date: str = RUN_DATE, as_of: str = AS_OF) -> DataFrame:
+def nightly_run(
+    spark: SparkSession, source: str, target: str, run_date: str = RUN_DATE, as_of: str = AS_OF, needs_inputs: bool = False
+) -> DataFrame:
     """Run the snapshot, index and study jobs over database ``source`` and publish into database ``target``.
 
     Each job publishes only when it is complete, so one that fails leaves its
     names as they were.  Returns (job, role, table_name, rows): the rows of
     every table read, and those a new session finds under every published name.
+    With ``needs_inputs`` it refuses to start if an input got no rows for the run date.
     """
+    if needs_inputs and (missing := missing_inputs(spark, source, run_date)):
+        raise RuntimeError(f"no rows arrived for {run_date} in {', '.join(missing)}")
     location = f"{shared_folder(spark)}/storeroom/tables/{target}/{SNAPSHOT_TABLE}"
     run_snapshot(spark, source, f"{target}.{SNAPSHOT_TABLE}", location, run_date)
     customer_index_upsert(spark, source, f"{target}.customer_index", run_date, as_of)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storeroom.jobs.defaults import RUN_DATE
 from storeroom.plans import cancellations as plan
-from storeroom.plans import products, snapshot_changes
+from storeroom.plans import products, sale_audits, snapshot_changes
+from storeroom.session import new_run_folder
 from storeroom.sources.tables import read_table
 
 
@@ -108,3 +109,22 @@ def snapshot_day_diff(spark: SparkSession, data_dir: str, old_day: str = RUN_DAT
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept snapshots of cancelled orders folded into validity periods."""
     return snapshot_changes.history(read_table(spark, data_dir, "order_snapshots"))
+
+
+def cancellation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every sale that was ever staged as cancelled."""
+    return sale_audits.cancellation_outcomes(_sales(spark, data_dir), _products(spark, data_dir))
+
+
+def cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many current cancellations name each reason."""
+    return sale_audits.cancellation_reasons(plan.cancelled_sales(_sales(spark, data_dir)))
+
+
+def typed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales stage with typed values; rows without faults are written as a table, the others in raw form beside it."""
+    folder = new_run_folder(spark, "typed-sales")
+    typed, raw = sale_audits.typed_sales(_sales(spark, data_dir))
+    typed.where("size(faults) = 0").drop("faults").write.parquet(f"{folder}/typed")
+    raw.write.parquet(f"{folder}/quarantine")
+    return typed

@@ -184,7 +184,7 @@ def last_sent_actions(requests: DataFrame, receipts: DataFrame) -> DataFrame:
     Log rows that repeat give equal actions, of which one is kept.
     """
     last = latest_per_key(sent_actions(requests), ["doc_id"], greatest_first("sent_at", "request_id", "item_no"))
-    answers = receipts.select("request_id", "item_no", "status", "error_type", F.lit(True).alias("answered"))
+    answers = receipts.select("request_id", "item_no", "status", "error_type", "reason", F.lit(True).alias("answered"))
     return last.join(answers, ["request_id", "item_no"], "left").withColumn("answered", F.coalesce("answered", F.lit(False)))
 
 
@@ -206,9 +206,39 @@ def actions_to_resend(last_sent: DataFrame) -> DataFrame:
 def failed_for_good(last_sent: DataFrame) -> DataFrame:
     """Last actions refused for a reason that sending them again would not mend."""
     refused = F.col("answered") & ~F.coalesce(F.col("status").isin(list(ACKNOWLEDGED)), F.lit(False))
-    return last_sent.where(refused & resend_cause().isNull()).select("doc_id", "action", "status", "error_type")
+    return last_sent.where(refused & resend_cause().isNull()).select(
+        "doc_id", "action", "status", "error_type", "reason", *DOCUMENT_FIELDS
+    )
+
+
+def failed_documents(last_sent: DataFrame, index: DataFrame) -> DataFrame:
+    """``failed_for_good`` with the day of the state that the index still shows, NULL if it holds no such document.
+
+    The index is only read for the failed documents' ids.
+    """
+    failed = failed_for_good(last_sent)
+    shown = keep_ids(index.select("doc_id", F.col("updated_on").alias("index_updated_on")), "doc_id", failed)
+    return failed.join(shown, "doc_id", "left")
 
 
+def with_cancellations(index: DataFrame, lines: DataFrame, cancelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(documents, unknown)``: the index with each customer's cancelled products, and cancelling clients without a document.
+
+    ``lines`` are the snapshot's rows and ``cancelled`` the current cancellations
+    with their clients.  Each document gets cancelled_count, its customer's
+    cancelled sales, and cancelled, an array of (qtd, product_id).
+    """
+    sold = lines.select("cancelled_sale_id", "product_id").join(cancelled.select("cancelled_sale_id", "client_id"), "cancelled_sale_id")
+    sold = sold.where("client_id IS NOT NULL")
+    products = sold.groupBy("client_id", "product_id").agg(F.countDistinct("cancelled_sale_id").alias("qtd"))
+    nested = products.groupBy("client_id").agg(F.sort_array(F.collect_list(F.struct("qtd", "product_id"))).alias("cancelled"))
+    clients = sold.groupBy("client_id").agg(F.countDistinct("cancelled_sale_id").alias("cancelled_count")).join(nested, "client_id")
+    documents = index.join(clients, F.col("customer_id") == F.col("client_id"), "left").select(
+        *index.columns, F.coalesce("cancelled_count", F.lit(0)).alias("cancelled_count"),
+        F.coalesce("cancelled", F.array().cast(nested.schema["cancelled"].dataType)).alias("cancelled"),
+    )
+    return documents, clients.select("client_id").join(index, F.col("customer_id") == F.col("client_id"), "left_anti")
+
 def retry_rounds(receipts: DataFrame, max_rounds: int) -> DataFrame:
     """Each document's resends, split into series that end when nothing more is to be sent.
 

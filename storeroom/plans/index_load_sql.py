@@ -5,6 +5,7 @@ DataFrame plan in ``index_load`` returns; the tests compare the two.  JSON
 text columns are compared after parsing.
 """
 
+from storeroom.plans.cancellations_sql import CANCELLED_ORDERS_SNAPSHOT_SQL, CANCELLED_SALES_SQL
 from storeroom.plans.customer_report_sql import CUSTOMER_REPORT_BACKFILL_SQL, CUSTOMER_REPORT_SQL
 
 BULK_RECEIPTS_SQL = """
@@ -225,3 +226,31 @@ last AS (
   QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY sent_at DESC, request_id DESC, item_no DESC) = 1)
 {_MERGED}
 """
+
+
+FAILED_DOCUMENTS_SQL = f"""
+WITH sent AS (
+  SELECT r.request_id, r.sent_at, i.n - 1 AS item_no, r.actions[i.n] AS a
+  FROM (SELECT DISTINCT request_id, sent_at, actions FROM bulk_requests) r, LATERAL (SELECT unnest(range(1, len(r.actions) + 1)) AS n) i
+),
+last AS (
+  SELECT * FROM sent WHERE a.doc_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY a.doc_id ORDER BY sent_at DESC, request_id DESC, item_no DESC) = 1
+)
+SELECT a.doc_id, a.action, b.status, b.error_type, b.reason, a.name, a.customer_id, a.is_enabled, a.summary, a.updated_on,
+       d.updated_on AS index_updated_on
+FROM last JOIN ({BULK_RECEIPTS_SQL}) b USING (request_id, item_no) LEFT JOIN index_documents d ON d.doc_id = a.doc_id
+WHERE b.status NOT IN (200, 201, 429) AND NOT (a.action = 'update' AND b.error_type IS NOT DISTINCT FROM 'document_missing_exception')
+"""
+
+CUSTOMER_INDEX_CANCELLATIONS_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT s.client_id, l.cancelled_sale_id, l.product_id
+  FROM ({CANCELLED_ORDERS_SNAPSHOT_SQL}) l JOIN ({CANCELLED_SALES_SQL}) s USING (cancelled_sale_id) WHERE s.client_id IS NOT NULL
+),
+products AS (SELECT client_id, product_id, count(*) AS qtd FROM lines GROUP BY ALL),
+nested AS (SELECT client_id, list(struct_pack(qtd := qtd, product_id := product_id) ORDER BY qtd, product_id) AS cancelled FROM products GROUP BY 1),
+sales AS (SELECT client_id, count(DISTINCT cancelled_sale_id) AS n FROM lines GROUP BY 1)
+SELECT d.*, coalesce(s.n, 0) AS cancelled_count, coalesce(n.cancelled, []) AS cancelled
+FROM index_documents d LEFT JOIN sales s ON s.client_id = d.customer_id LEFT JOIN nested n ON n.client_id = d.customer_id
+"""

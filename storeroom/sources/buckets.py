@@ -11,8 +11,9 @@ look for a few keys skip the rest of a bucket.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -38,6 +39,13 @@ class BucketedVersion:
     def rows(self, spark: SparkSession) -> DataFrame:
         return spark.table(self.table).drop(BUCKET)
 
+    def find(self, spark: SparkSession, key: str, values: Sequence[str]) -> DataFrame:
+        """The rows with these keys; reads only their buckets, and in them only row groups whose Bloom filter holds a key."""
+        wanted = spark.createDataFrame([(v,) for v in values], [key]) if values else self.rows(spark).select(key).limit(0)
+        buckets = [r[0] for r in wanted.select(bucket_of(key, self.buckets)).distinct().collect()]
+        any_of = reduce(Column.__or__, [F.col(key) == v for v in values], F.lit(False))
+        return spark.table(self.table).where(F.col(BUCKET).isin(buckets) & any_of).drop(BUCKET)
+
 
 def buckets_for(rows: int) -> int:
     """How many buckets a new table gets; the number then stays."""

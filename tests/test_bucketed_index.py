@@ -55,3 +55,32 @@ def test_another_folder_starts_from_its_own_index(spark, small_dir, sf_dir):
     rows = index.customer_index_upsert(spark, sf_dir, "index_of_two")
     assert rows.count() >= read_table(spark, sf_dir, "index_documents").count()
     assert rows.where(F.col("doc_id").isNull()).count() == 0
+
+
+def rows_scanned(df):
+    """Rows that the Parquet reader handed on, before Spark filtered them."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    return plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def test_a_few_documents_are_found_without_reading_the_rest(spark, tmp_path):
+    rows = spark.range(0, 40_000, 2).selectExpr("format_string('%06d', id) AS doc_id", "'n' AS name")
+    folders = write_buckets(rows, "doc_id", 4, f"{tmp_path}/buckets")
+    version = publish_buckets(rows, "looked_up", 4, folders, f"{tmp_path}/table")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = version.find(spark, "doc_id", ["000010", "000012", "000011"])
+        assert sorted(r.doc_id for r in found.collect()) == ["000010", "000012"]
+        assert 0 < rows_scanned(version.find(spark, "doc_id", ["000010"])) < 6_000
+        assert rows_scanned(version.find(spark, "doc_id", ["000011"])) == 0  # between others, but in no Bloom filter
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert version.find(spark, "doc_id", []).count() == 0
+
+
+def test_documents_of_customers(spark, small_dir):
+    index.customer_index_upsert(spark, small_dir, "index_for_calls")
+    some = read_table(spark, small_dir, "index_documents").select("customer_id").limit(3).collect()
+    found = index.customer_documents(spark, [r[0] for r in some], "index_for_calls")
+    assert sorted(r.customer_id for r in found.collect()) == sorted(r[0] for r in some)
