@@ -11,7 +11,7 @@ import numpy as np
 _POSITION_BITS = np.uint64(31)  # texts stay below 2 GB, Spark's limit for one value
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_VALUES = np.random.default_rng(20240115).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BYTE_VALUES, OTHER_VALUES = np.random.default_rng(20240115).integers(0, 1 << 63, (2, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -34,18 +34,21 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class RollingHash:
-    """Hashes of any slices of one byte string, after one pass over it."""
+    """Hashes of any slices of one byte string, after one pass over it.
+
+    Hashes with ``OTHER_VALUES`` for the bytes are independent of the usual ones.
+    """
 
     powers = _powers(_BASE, 1 << 16)
     inverses = _powers(_BASE_INVERSE, 1 << 16)
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, data: np.ndarray, values: np.ndarray = _BYTE_VALUES):
         n = len(data) + 1
         if n > len(RollingHash.powers):
             size = 1 << (n - 1).bit_length()
             RollingHash.powers, RollingHash.inverses = _powers(_BASE, size), _powers(_BASE_INVERSE, size)
         self.sums = np.zeros(n, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * RollingHash.powers[: n - 1], out=self.sums[1:])
+        np.cumsum(values[data] * RollingHash.powers[: n - 1], out=self.sums[1:])
 
     def slices(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * RollingHash.inverses[starts])
