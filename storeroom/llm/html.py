@@ -9,6 +9,7 @@ labelled table tells main text from the rest.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -35,6 +36,7 @@ _OTHER_WORDS = re.compile(
 )
 # Articles inside these are comments and teasers; inside other marked elements they are the page's own.
 _OTHER_ARTICLES = re.compile(_MARK + r"(?:comments?|disqus|related|replies|reply)(?:$|[\s_-])")
+_NEW_WORD = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")  # as in siteFooter
 _SPACE = re.compile(r"\s+")
 _CUT_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")  # a tag that the end of the page cuts off
 
@@ -63,6 +65,7 @@ class BlockParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.stack: list[_Open] = []
+        self.open_tags: Counter[str] = Counter()
         self.parts: list[str] = []
         self.linked = self.hidden = self.links = 0
 
@@ -89,8 +92,10 @@ class BlockParser(HTMLParser):
             return
         if tag == "p" and self.stack and self.stack[-1].tag == "p":
             self._pop(len(self.stack) - 1)
+        if tag == "a":
+            self.handle_endtag("a")  # links don't nest
         above = self.stack[-1] if self.stack else _Open("", False, False)
-        names = " ".join(v.lower() for k, v in attrs if k in ("class", "id", "role") and v)
+        names = " ".join(_NEW_WORD.sub("-", v).lower() for k, v in attrs if k in ("class", "id", "role") and v)
         if tag in ("html", "body"):
             names = ""  # theirs tell of the page, which has all parts
         article = tag in ("article", "main")
@@ -99,12 +104,15 @@ class BlockParser(HTMLParser):
         other_articles = above.other_articles or part or bool(names and _OTHER_ARTICLES.search(names))
         if tag in BLOCK_TAGS or tag in HIDDEN_TAGS or tag == "a" or other != above.other:
             self.stack.append(_Open(tag, other, above.article or article, other_articles))
+            self.open_tags[tag] += 1
             self.hidden += tag in HIDDEN_TAGS
             self.links += tag == "a"
 
     def handle_endtag(self, tag):
         if tag in BLOCK_TAGS:
             self.flush()
+        if not self.open_tags[tag]:
+            return  # a stray end tag
         for at in range(len(self.stack) - 1, -1, -1):
             if self.stack[at].tag == tag:
                 self._pop(at)
@@ -114,6 +122,7 @@ class BlockParser(HTMLParser):
 
     def _pop(self, at: int) -> None:
         for gone in self.stack[at:]:
+            self.open_tags[gone.tag] -= 1
             self.hidden -= gone.tag in HIDDEN_TAGS
             self.links -= gone.tag == "a"
         del self.stack[at:]
@@ -136,10 +145,14 @@ def text_blocks(html: str | None) -> list[Block]:
 
 
 def block_features(blocks: list[Block]) -> list[list[float]]:
-    """Own, previous and next word count and link density, then article and mark."""
+    """Own, previous and next word count and link density, then place and mark.
+
+    The place is 1 in an article, -1 outside the article of a page that has one, and 0 on other pages.
+    """
+    outside = -float(any(b.in_article and not b.marked for b in blocks))
     sizes = [(0.0, 0.0)] + [(float(min(b.words, 100)), b.link_density) for b in blocks] + [(0.0, 0.0)]
     return [
-        [*sizes[i + 1], *sizes[i], *sizes[i + 2], float(b.in_article), float(b.marked)] for i, b in enumerate(blocks)
+        [*sizes[i + 1], *sizes[i], *sizes[i + 2], 1.0 if b.in_article else outside, float(b.marked)] for i, b in enumerate(blocks)
     ]
 
 
@@ -157,6 +170,7 @@ LABELLED_PAGES = [
     [("<div class='ad'>Cheap boats, all week, at the old harbour wall.</div>", 0), ("<article><h1>Rope</h1><p>It broke.</p></article>", 2), ("<footer>Rope and boats</footer>", 0)],
     [("<body class='no-sidebar'><div class='content-sidebar-wrap'><nav><a>Home</a></nav>", 0), (f"<main><h1>Sails</h1><p>{_LONG}</p><p>Torn.</p></main>", 3), ("<div class='sidebar'>More about sails and ropes</div></div>", 0)],
     [("<html><head><title>Masts</title><body><div class='with-sidebar'><nav><a>Home</a></nav>", 0), (f"<div><p>{_LONG}</p><p>{_LONG}</p></div>", 2), ("<div class='sidebar'><a>Sails</a></div></div>", 0)],
+    [(f"<article><h1>Oars</h1><p>{_LONG}</p><p>Lost.</p></article>", 3), (f"<ol><li>{_LONG}</li><li>So it was.</li><li>{_LONG} {_LONG}</li></ol>", 0)],
     [("<article><p>Gone.</p></article>", 1), ("<footer>Harbour news, printed weekly since the first boat came in, by the people of the harbour for the people of the harbour.</footer>", 0)],
 ]
 

@@ -40,6 +40,8 @@ RULES = (
 BASE_KINDS = ("assign", "access", "hex")
 _ANYTHING = "\0"
 _MOST_ALTERNATIVES = 64
+_RUN = 128
+SPANS = "array<struct<start:int,order:int,stop:int,kind:string>>"
 
 
 def _alternatives(parts) -> set[str]:
@@ -99,26 +101,43 @@ def candidates(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return met.count().where("count >= needed").groupBy("doc").agg(F.collect_set("kind").alias("kinds"))
 
 
+def _named(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed only once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _in_runs(items: Column) -> Column:
+    """An array cut into arrays of ``_RUN`` items, at least one."""
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(_RUN))
+    return F.transform(firsts, lambda first: F.slice(items, first, _RUN))
+
+
 def _spans(text: Column, rule: Rule, order: int) -> Column:
-    """Matches of one rule as structs (start, order, stop, kind), in code points."""
-    pattern = F.lit(rule.pattern)
+    """Matches of one rule as structs (start, order, stop, kind), in code points.
+
+    Appending to an array copies it, so places are added up in runs of matches,
+    and texts with many thousand matches take little more than their share of time.
+    """
     between = F.split(text, rule.pattern, -1)
-    matches = F.regexp_extract_all(text, pattern, F.lit(0))
-    pairs = F.arrays_zip(F.slice(between, 1, F.size(matches)).alias("gap"), matches.alias("match"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,stop:int,match:string>>").alias("found"))
+    matches = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
+    pairs = _named(matches, lambda m: F.arrays_zip(F.slice(between, 1, F.size(m)).alias("gap"), m.alias("match")))
+    runs = _named(pairs, _in_runs)
+    length = lambda pair: F.length(pair["gap"]) + F.length(pair["match"])
 
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        stop = begin + F.length(pair["match"])
+    def next_run(state: Column, run: Column) -> Column:
+        size = F.aggregate(run, F.lit(0), lambda total, pair: total + length(pair))
+        return F.struct((state["at"] + size).alias("at"), F.concat(state["begins"], F.array(state["at"])).alias("begins"))
+
+    def next_match(state: Column, pair: Column) -> Column:
+        stop = state["at"] + length(pair)
         value = F.regexp_extract(pair["match"], rule.pattern, rule.group) if rule.group else pair["match"]
-        one = F.struct(begin.alias("start"), stop.alias("stop"), pair["match"].alias("match"))
+        one = F.struct((stop - F.length(pair["match"])).alias("start"), F.lit(order).alias("order"), stop.alias("stop"), F.lit(rule.kind).alias("kind"))
         found = F.when(F.length(value) >= rule.least, F.concat(state["found"], F.array(one))).otherwise(state["found"])
         return F.struct(stop.alias("at"), found.alias("found"))
 
-    found = F.aggregate(pairs, start, step)["found"]
-    return F.transform(
-        found, lambda s: F.struct(s["start"].alias("start"), F.lit(order).alias("order"), s["stop"].alias("stop"), F.lit(rule.kind).alias("kind"))
-    )
+    no_begins = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("begins"))
+    found_in = lambda run, begin: F.aggregate(run, F.struct(begin.alias("at"), F.array().cast(SPANS).alias("found")), next_match)["found"]
+    return _named(runs, lambda r: F.flatten(F.zip_with(r, F.aggregate(r, no_begins, next_run)["begins"], found_in)))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, column: str = "secrets") -> DataFrame:
@@ -133,7 +152,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, column: str =
     texts = docs.where("text IS NOT NULL").select(key.alias("doc"), "text")
     doc, kinds, spans = (unused(docs, name) for name in ("doc", "kinds", column))
     named = candidates(texts, rules).select(F.col("doc").alias(doc), F.col("kinds").alias(kinds))
-    none = F.array().cast("array<struct<start:int,order:int,stop:int,kind:string>>")
+    none = F.array().cast(SPANS)
     found = []
     for order, rule in enumerate(rules):
         indexed = trigram_query(rule.pattern) is not None
@@ -152,15 +171,25 @@ def _long_enough(rule: Rule) -> str:
 def redact(docs: DataFrame, mask: str = "[SECRET]", column: str = "secrets") -> DataFrame:
     """``docs`` with every span of ``column`` in ``text`` replaced by ``mask`` and that column dropped."""
     text = F.col("text")
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
 
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        out = F.when(span["start"] >= state["at"], F.concat(state["out"], before, F.lit(mask))).otherwise(state["out"])
-        return F.struct(out.alias("out"), F.greatest(state["at"], span["stop"]).alias("at"))
+    def next_run(state: Column, run: Column) -> Column:
+        stop = F.greatest(state["at"], F.array_max(F.transform(run, lambda span: span["stop"])))
+        one = F.struct(state["at"].alias("begin"), F.substring(text, state["at"] + 1, stop - state["at"]).alias("text"), run.alias("spans"))
+        return F.struct(stop.alias("at"), F.concat(state["parts"], F.array(one)).alias("parts"))
+
+    def masked(part: Column) -> Column:
+        def step(state: Column, span: Column) -> Column:
+            before = F.substring(part["text"], state["at"] - part["begin"] + 1, span["start"] - state["at"])
+            out = F.when(span["start"] >= state["at"], F.concat(state["out"], before, F.lit(mask))).otherwise(state["out"])
+            return F.struct(out.alias("out"), F.greatest(state["at"], span["stop"]).alias("at"))
 
-    done = F.aggregate(column, start, step)
-    clean = F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
+        return F.aggregate(part["spans"], F.struct(F.lit("").alias("out"), part["begin"].alias("at")), step)["out"]
+
+    none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<struct<begin:int,text:string,spans:{SPANS}>>").alias("parts"))
+    clean = _named(
+        F.aggregate(_in_runs(F.col(column)), none, next_run),
+        lambda done: F.concat(F.array_join(F.transform(done["parts"], masked), ""), F.substring(text, done["at"] + 1, F.length(text))),
+    )
     return docs.withColumn("text", F.when(F.size(column) > 0, clean).otherwise(text)).drop(column)
 
 

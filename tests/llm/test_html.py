@@ -36,6 +36,28 @@ def test_open_heads_and_marked_wrappers(spark):
     assert [b.marked for b in text_blocks("<div class='no-sidebar'><p>a</p><div class='sidebar'>b</div></div>")] == [False, True]
 
 
+def test_joined_class_names_and_comments_in_plain_lists(spark):
+    text = "Rain fell on the harbour all morning and the boats stayed in while the crews mended their nets."
+    article = f"<article><h1>Rain</h1><p>{text}</p><ul><li>{text}</li></ul></article>"
+    comment = "I read this twice and have to say that my own boat never leaked like that in all these years."
+    pages = [
+        f"<div class='siteHeader navBar'><p>{comment}</p></div>{article}<div class='siteFooter'><p>{comment}</p></div>",
+        f"<div class='noSidebar'>{article}</div><ol><li>{comment}</li><li>Me too.</li><li>{comment} {comment}</li></ol>",
+        f"{article}<h3>3 voices</h3><ul><li><p>{comment}</p></li></ul>",
+    ]
+    found = extract_main_text(spark.createDataFrame(list(enumerate(pages)), "page_id int, html string")).collect()
+    assert {r.page_id: r.text for r in found} == dict.fromkeys(range(3), f"Rain\n{text}\n{text}")
+
+
+def test_stray_end_tags_take_no_longer_with_many_open_ones():
+    from time import process_time
+
+    page = "<div>" * 40_000 + "</section></b>" * 40_000 + "end"
+    begin = process_time()
+    assert [b.text for b in text_blocks(page)] == ["end"]
+    assert process_time() - begin < 10
+
+
 def test_every_article_block_is_kept(spark, sf_dir):
     import re
     from html import unescape

@@ -49,3 +49,17 @@ def test_redaction(spark):
     found = redact(find_secrets(spark.createDataFrame(rows, "doc_id long, text string")))
     assert {r.doc_id: r.text for r in found.collect()} == {1: "é [SECRET] end", 2: "clean", 3: None, 4: "[SECRET]"}
     assert found.columns == ["doc_id", "text"]
+
+
+def test_texts_with_many_secrets(spark):
+    rng = random.Random(4)
+    parts = [rng.choice(["é ", "no secret ", ""]) + "token=" + "".join(rng.choices("0123456789abcdefXYZ", k=rng.randrange(4, 40))) + " " for _ in range(3_000)]
+    text = "".join(parts)
+    found = find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    assert [f"{s.kind}:{s.start}:{s.stop}" for s in found.first().secrets] == plain_spans(text)
+    clean, at = "", 0
+    for start, stop in sorted((int(s.split(":")[1]), int(s.split(":")[2])) for s in plain_spans(text)):
+        if start >= at:
+            clean += text[at:start] + "[SECRET]"
+        at = max(at, stop)
+    assert redact(found).first().text == clean + text[at:]
