@@ -56,6 +56,20 @@ def test_backfill_leaves_other_days_alone(spark, small_dir):
     assert spark.table(table).where("run_date >= '20240108'").select("run_date").distinct().count() == 2
 
 
+def test_backfill_keeps_rows_that_days_share_once(spark):
+    from storeroom.plans.cancellations import cancelled_order_spans, cancelled_orders_on
+
+    loaded = F.timestamp_seconds(F.lit(1704200000))  # 2 January 2024
+    sales = spark.range(50).select(
+        F.col("id").cast("string").alias("sale_id"), *[F.lit("x").alias(c) for c in ("client_id", "original_sale_id", "remark")],
+        F.lit("OP05").alias("type_code"), F.lit("01.01.2024").alias("sale_date"), loaded.alias("loaded_at"),
+    )
+    products = sales.select("sale_id", *[F.lit("p").alias(c) for c in ("product_id", "barcode", "model")], F.lit("20240103").alias("load_date"))
+    spans = cancelled_order_spans(sales, products, "20240101", "20240131")
+    assert spans.count() == 50  # not one copy for each of 29 days
+    assert [cancelled_orders_on(spans, day).count() for day in ("20240102", "20240103", "20240131")] == [0, 50, 50]
+
+
 def test_export_files_are_the_same_after_a_rerun(spark, small_dir):
     from storeroom.session import shared_folder
 
