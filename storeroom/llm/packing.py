@@ -27,11 +27,12 @@ from storeroom.session import materialize
 
 END_ID = 1  # closes every document
 BATCH_CHARS = 4_000_000
-PIECE = "row long, doc_id string, piece int, start long, length long, ids_crc32 long"
+POOL_REGIONS = 1 << 24  # region numbers kept for each pool
+PIECE = "row long, doc_id string, pool string, piece int, start long, length long, ids_crc32 long"
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
-    """Token count and checksum of every document, cut into pieces of at most ``capacity`` ids."""
+def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, apart: str | None = None) -> DataFrame:
+    """Token count and checksum of every document, cut into pieces of at most ``capacity`` ids; ``pool`` is its column ``apart``."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = WordTokenizer(tokenizer_path)
@@ -46,10 +47,11 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> Dat
                         cut = own[at : at + capacity]
                         rows.append((row, piece, at, len(cut), zlib.crc32(cut.tobytes())))
                 frame = pd.DataFrame(rows, columns=["at", "piece", "start", "length", "ids_crc32"])
-                yield part[["row", "doc_id"]].join(frame.set_index("at"))
+                yield part[["row", "doc_id", "pool"]].join(frame.set_index("at"))
 
+    pool = (F.col(apart) if apart else F.lit(None)).cast("string")
     # Ids travel as text, as pandas would turn a column with nulls into floats.
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string"), "text")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string"), pool.alias("pool"), "text")
     return rows.mapInPandas(encode, PIECE).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
@@ -129,15 +131,18 @@ def _held_sequences(members: list[dict]) -> list[list[list[int]]]:
 
 
 def _pack_regions(
-    pieces: DataFrame, number: int, regions: int, capacity: int, islands: int, epochs: int, size: int, births: int
+    pieces: DataFrame, number: int, regions: list[int], capacity: int, islands: int, epochs: int, size: int, births: int
 ) -> DataFrame:
     """(region, row, piece, length, sequence, offset, fill) after evolving every region.
 
     Pieces with the same ``held``, the sequence they are in so far, meet in one
-    region, so no region ends with more sequences than it got.
+    region, so no region ends with more sequences than it got.  ``regions`` says
+    how many regions each pool has; the pool's number leads those of its regions.
     """
     together = F.when(F.col("held").isNull(), F.xxhash64("row", "piece", "length")).otherwise(F.col("held"))
-    dealt = pieces.withColumn("region", F.pmod(F.xxhash64(together, F.lit(number)), F.lit(regions)))
+    of_pool = F.array(*[F.lit(n).cast("long") for n in regions])[F.col("pool")]
+    region = F.col("pool") * POOL_REGIONS + F.pmod(F.xxhash64(together, F.lit(number)), of_pool)
+    dealt = pieces.withColumn("region", region)
     state = (
         dealt.groupBy("region")
         .agg(F.sort_array(F.collect_list(F.struct("length", "row", "piece", "held"))).alias("pieces"))
@@ -188,48 +193,59 @@ def pack(
     ``region_pieces``, however many pieces there are.  Sequences that are less
     than 99.5 % full are dealt again, until they fit in one region, cannot be
     fewer, or a round saves no more than the share ``least_saving`` of them.
+    Pieces with different values of a column ``pool``, of which there should be
+    few, never share a sequence.
     """
+    pool = F.col("pool") if "pool" in pieces.columns else F.lit(None).cast("string")
+    pieces = pieces.withColumn("pool", pool)
     full = pieces.where(F.col("length") >= capacity)
     rounds = [full.select("row", "piece", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"))]
-    rest = pieces.where(F.col("length") < capacity).select("row", "piece", "length", F.lit(None).cast("long").alias("held"))
-    count, dealt = rest.count(), None
+    short = pieces.where(F.col("length") < capacity)
+    sizes = {r[0]: r[1] for r in short.groupBy("pool").count().collect()}
+    names = [None, *sorted(sizes.keys() - {None})]
+    place = F.coalesce(F.array_position(F.array(*map(F.lit, names[1:])).cast("array<string>"), F.col("pool")), F.lit(0)).cast("int")
+    rest = short.select("row", "piece", "length", F.lit(None).cast("long").alias("held"), place.alias("pool"))
+    counts, dealt = [sizes.get(name, 0) for name in names], None
     for number in range(1, 64):
-        if not count:
+        if not any(counts):
             break
-        regions = math.ceil(count / region_pieces)
+        regions = [max(1, math.ceil(count / region_pieces)) for count in counts]
         # Ids of different rounds are kept apart by their sign and top bits.
         name = -(F.lit(number).cast("long") * (1 << 57) + F.col("region") * (1 << 20) + F.col("sequence") + 1)
         packed = materialize(_pack_regions(rest, number, regions, capacity, islands, epochs, size, births), "packed").withColumn("held", name)
+        packed = packed.withColumn("pool", F.floor(F.col("region") / POOL_REGIONS).cast("int"))
         roomy = F.col("fill") < int(capacity * 0.995)
         first = F.col("offset") == 0
-        made, left, count, tokens = packed.agg(
-            F.count_if(first), F.count_if(first & roomy), F.count_if(roomy), F.sum(F.when(roomy, F.col("length")).otherwise(0))
+        made, left, tokens, *counts = packed.agg(
+            F.count_if(first), F.count_if(first & roomy), F.sum(F.when(roomy, F.col("length")).otherwise(0)),
+            *[F.count_if(roomy & (F.col("pool") == i)) for i in range(len(names))],
         ).first()
         settled = dealt is not None and dealt - made <= least_saving * dealt
-        last = regions == 1 or settled or left <= math.ceil(tokens / capacity) or number == 63
+        last = max(regions) == 1 or settled or left <= math.ceil(tokens / capacity) or number == 63
         done = F.lit(True) if last else ~roomy
         rounds.append(packed.where(done).select("row", "piece", F.col("held").alias("sequence_id"), "offset"))
         if last:
             break
-        rest, dealt = packed.where(roomy).select("row", "piece", "length", "held"), left
+        rest, dealt = packed.where(roomy).select("row", "piece", "length", "held", "pool"), left
     placed = rounds[0]
     for more in rounds[1:]:
         placed = placed.union(more)
     return placed
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, apart: str | None = None) -> DataFrame:
     """Tokenize and pack whole documents; one row per piece.
 
     Returns (doc_id, piece, start, length, ids_crc32, sequence_id, offset).
     Null and empty texts hold only the closing id.  Only documents longer than
     ``capacity`` are cut.  Rows are told apart by a number of their own, so
-    doc_id may repeat or be null.
+    doc_id may repeat or be null.  Documents that differ in column ``apart``
+    never share a sequence; that column is returned as well.
     """
-    rows = materialize(tokenized_pieces(docs, tokenizer_path, capacity), "pieces")
+    rows = materialize(tokenized_pieces(docs, tokenizer_path, capacity, apart), "pieces")
     placed = pack(rows, capacity)
     return rows.join(placed, ["row", "piece"]).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *([F.col("pool").alias(apart)] if apart else [])
     )
 
 
