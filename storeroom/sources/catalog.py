@@ -178,9 +178,14 @@ def point_view(
     columns, or only the given ones.
     """
     shown = f"parquet.{quote(source)}" if "/" in source else quote_table(source)
+    define_view(spark, view, f"SELECT {', '.join(map(quote, columns)) if columns else '*'} FROM {shown}", properties)
+
+
+def define_view(spark: SparkSession, view: str, query: str, properties: dict[str, str] | None = None) -> None:
+    """Make the catalog view ``view`` show the rows of a query, for later sessions too; ``properties`` change with it."""
     marks = ", ".join(f"{literal(k)} = {literal(v)}" for k, v in (properties or {}).items())
     marks = f"TBLPROPERTIES ({marks}) " if marks else ""
-    spark.sql(f"CREATE OR REPLACE VIEW {quote_table(view)} {marks}AS SELECT {', '.join(map(quote, columns)) if columns else '*'} FROM {shown}")
+    spark.sql(f"CREATE OR REPLACE VIEW {quote_table(view)} {marks}AS {query}")
 
 
 def view_property(spark: SparkSession, view: str, name: str) -> str | None:

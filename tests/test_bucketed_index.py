@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 from storeroom.jobs import customers, index
 from storeroom.plans import index_load as plan
 from storeroom.sources import buckets
-from storeroom.sources.buckets import bucket_of, merged_buckets, publish_buckets, published_version, write_buckets
+from storeroom.sources.buckets import (
+    bucket_of,
+    merged_buckets,
+    publish_buckets,
+    publish_layers,
+    published_version,
+    write_buckets,
+)
 from storeroom.sources.tables import read_table
 
 
@@ -84,3 +91,32 @@ def test_documents_of_customers(spark, small_dir):
     some = read_table(spark, small_dir, "index_documents").select("customer_id").limit(3).collect()
     found = index.customer_documents(spark, [r[0] for r in some], "index_for_calls")
     assert sorted(r.customer_id for r in found.collect()) == sorted(r[0] for r in some)
+
+
+def test_layers_are_merged_by_readers_and_taken_in_by_the_next_rewrite(spark, tmp_path):
+    rows = spark.createDataFrame([(str(i), "old", "s") for i in range(100)], "doc_id string, name string, segment string")
+    first = publish_buckets(rows, "layered", 4, write_buckets(rows, "doc_id", 4, f"{tmp_path}/first"), f"{tmp_path}/table")
+    days = {"20240102": [("7", "b"), ("new", "b")], "20240103": [("7", None), ("8", "c")], "20240104": [("9", "too late")]}
+    changes = {day: spark.createDataFrame(found, "doc_id string, name string") for day, found in days.items()}
+    for day, found in changes.items():
+        found.withColumn("day", F.lit(day)).write.mode("append").partitionBy("day").parquet(f"{tmp_path}/changes")
+    publish_layers(spark, "layered", first, "doc_id", f"{tmp_path}/changes", ("day", "20240102", "20240103"))
+    merge = lambda held, changed: plan.upsert(held, changed, "doc_id", ["name"])
+    expected = merge(merge(rows, changes["20240102"]), changes["20240103"])
+    shown = published_version(spark, "layered")
+    assert as_text(spark.newSession().table("layered")) == as_text(shown.rows(spark)) == as_text(expected)
+    assert {tuple(r) for r in shown.find(spark, "doc_id", ["7", "new", "1"]).collect()} == {("7", None, "s"), ("new", "b", None), ("1", "old", "s")}
+    after = merged_buckets(spark, shown, changes["20240104"], "doc_id", merge, f"{tmp_path}/second")
+    publish_buckets(rows, "layered", 4, after, f"{tmp_path}/second/table")
+    assert published_version(spark, "layered").merged is None
+    assert as_text(spark.table("layered")) == as_text(merge(expected, changes["20240104"]))
+
+
+def test_catching_up_rewrites_the_index_a_few_times_and_not_daily(spark, small_dir, monkeypatch):
+    rewrites, write = [], buckets.write_buckets
+    counted = lambda *args: rewrites.append(args[-1]) or write(*args)
+    monkeypatch.setattr(buckets, "write_buckets", counted)
+    monkeypatch.setattr(index, "write_buckets", counted)
+    index.customer_index_catch_up(spark, small_dir, "index_caught_up_in_layers")
+    days = read_table(spark, small_dir, "work_orders").select("updated_on").distinct().count()
+    assert days > 20 and 0 < len(rewrites) <= days // 2
