@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storeroom.jobs import sales as jobs
+from storeroom.operators.skew import heavy_keys
 from storeroom.plans import cancellations as plan
 from storeroom.plans import cancellations_sql as ref
 from storeroom.sources.tables import read_table
@@ -123,3 +124,33 @@ def test_a_sale_with_half_of_all_loads_is_spread_over_tasks(spark, sf_dir):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_loads_are_not_sorted_for_the_join(spark, capsys):
+    sales = spark.range(20).selectExpr(
+        "concat('s', id) AS sale_id", "'c' AS client_id", "'' AS original_sale_id", "'OP05' AS type_code",
+        "'01.01.2024' AS sale_date", "'' AS remark", "timestamp'2024-01-01' AS loaded_at",
+    )
+    products = spark.range(90).selectExpr(
+        "concat('s', id % 30) AS sale_id", "concat('p', id % 45) AS product_id", "'' AS barcode", "concat('m', id) AS model",
+        "'20240101' AS load_date",
+    )
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = plan.cancelled_order_lines(sales, products)
+        lines.explain()
+        got = {(r.sale_id, r.product_id): r.model for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    text = capsys.readouterr().out
+    assert "ShuffledHashJoin" in text and text.count("Exchange") == 2
+    loads = sorted((f"s{i % 30}", f"p{i % 45}", f"m{i}") for i in range(90) if i % 30 < 20)
+    assert got == {(sale, product): model for sale, product, model in loads}
+
+
+def test_heavy_keys_are_those_with_more_rows_than_the_limit(spark):
+    key = "CASE WHEN id % 3 = 0 THEN 'a' WHEN id % 3 = 2 THEN 'c' || id WHEN id < 900 THEN 'b' END AS k"
+    rows = spark.range(3000).selectExpr(key)
+    assert sorted(heavy_keys(rows, "k", 299)) == ["a", "b"]
+    assert heavy_keys(rows, "k", 300) == ["a"] and heavy_keys(rows, "k", 1000) == [] and heavy_keys(rows, "k", 3000) == []
